@@ -165,3 +165,21 @@ def _macro_points(class0: DataFrame, class1: DataFrame) -> DataFrame:
         "fpr",
         ((interp("t0", "p0") + interp("t1", "p1")) / 2.0).alias("tpr"),
     )
+
+
+def training_metrics(rows: DataFrame, split_col: str = "split") -> DataFrame:
+    """The hold-out record of a training run as ``(metric, value)`` rows.
+
+    balanced_accuracy, auc, precision and recall suffixed ``_train`` and
+    ``_test``, then the four test confusion counts.
+    """
+    ratios = classification_metrics(rows, split_col=split_col)
+    aucs = roc_auc(rows, split_col=split_col).select(
+        F.concat(F.lit("auc_"), F.col(split_col)).alias("metric"), F.col("auc").alias("value")
+    )
+    names = {"tp": "true_positive", "tn": "true_negative", "fp": "false_positive", "fn": "false_negative"}
+    cell_name = F.create_map(*[x for k, v in names.items() for x in (F.lit(k), F.lit(v))])
+    counts = confusion_counts(rows.filter(F.col(split_col) == "test")).select(
+        cell_name[F.col("cell")].alias("metric"), F.col("rows").cast("double").alias("value")
+    )
+    return ratios.unionByName(aucs).unionByName(counts)
