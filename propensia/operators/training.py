@@ -38,7 +38,15 @@ def _fit(train: DataFrame, features: list[str], estimator) -> PipelineModel:
     return pipeline.fit(train)
 
 
-def logistic_regression(reg_param: float, elastic_net_param: float, target_col: str = "target", standardization: bool = True) -> LogisticRegression:
+def logistic_regression(
+    reg_param: float,
+    elastic_net_param: float,
+    target_col: str = "target",
+    standardization: bool = True,
+    max_iter: int = 200,
+    tol: float = 1e-8,
+) -> LogisticRegression:
+    """MLlib logistic regression; the exact ``C`` form tightens ``max_iter`` and ``tol``."""
     return LogisticRegression(
         featuresCol=FEATURES_COL,
         labelCol=target_col,
@@ -47,8 +55,8 @@ def logistic_regression(reg_param: float, elastic_net_param: float, target_col:
         regParam=float(reg_param),
         elasticNetParam=float(elastic_net_param),
         standardization=standardization,
-        maxIter=1000,
-        tol=1e-12,
+        maxIter=max_iter,
+        tol=tol,
     )
 
 
@@ -68,7 +76,9 @@ def fit_logistic_c(
     n = train.count()
     if n == 0:
         raise ValueError("No training rows")
-    estimator = logistic_regression(1.0 / (C * n), 1.0 if penalty == "l1" else 0.0, target_col, standardization=False)
+    estimator = logistic_regression(
+        1.0 / (C * n), 1.0 if penalty == "l1" else 0.0, target_col, standardization=False, max_iter=1000, tol=1e-12
+    )
     return _fit(_labelled(train, features, target_col), features, estimator)
 
 
