@@ -61,3 +61,60 @@ def write_evaluation(
     spark.createDataFrame([(run_id, json.dumps(matrix))], "run_id string, confusion_matrix string").coalesce(1).write.mode(
         "overwrite"
     ).json(f"{path}/confusion/run_id={run_id}")
+
+
+PART_COL = "part"
+COMMITS = "_commits"
+
+
+def committed_parts(spark, path: str) -> set[int]:
+    """Parts of a resumable table whose write has completed (none if the table is new)."""
+    try:
+        log = spark.read.parquet(f"{path}/{COMMITS}")
+    except Exception:  # nothing committed yet
+        return set()
+    return {int(r[0]) for r in log.select(PART_COL).distinct().collect()}
+
+
+def publish_in_parts(
+    scores: DataFrame, path: str, key: str, n_parts: int = 16, max_parts: int | None = None
+) -> list[int]:
+    """Write ``scores`` as ``n_parts`` hash parts of ``key``, resuming after a stop.
+
+    Each part is one Spark job writing ``<path>/part=<k>``; only after it
+    finishes is ``k`` appended to the ``_commits`` log.  A rerun with the
+    same input skips committed parts and rewrites (overwrites) any part
+    whose write was cut short, so every row lands exactly once.  The input
+    must be deterministic (scores and deciles recomputed by a rerun are the
+    same); it is persisted for the run so parts read one computation.
+    ``max_parts`` bounds how many parts this run writes.  Returns the parts
+    written by this run.
+    """
+    from pyspark import StorageLevel
+
+    spark = scores.sparkSession
+    done = committed_parts(spark, path)
+    todo = [k for k in range(n_parts) if k not in done]
+    if max_parts is not None:
+        todo = todo[:max_parts]
+    if not todo:
+        return []
+    keyed = scores.withColumn(PART_COL, F.pmod(F.xxhash64(F.col(key)), F.lit(n_parts)).cast("int"))
+    keyed = keyed.persist(StorageLevel.MEMORY_AND_DISK)
+    written = []
+    try:
+        for k in todo:
+            keyed.filter(F.col(PART_COL) == k).drop(PART_COL).write.mode("overwrite").parquet(f"{path}/{PART_COL}={k}")
+            spark.createDataFrame([(k,)], f"{PART_COL} int").write.mode("append").parquet(f"{path}/{COMMITS}")
+            written.append(k)
+    finally:
+        keyed.unpersist()
+    return written
+
+
+def read_published(spark, path: str) -> DataFrame:
+    """The committed parts of a resumable table, without the part column."""
+    parts = sorted(committed_parts(spark, path))
+    if not parts:
+        raise ValueError(f"No committed part under {path!r}")
+    return spark.read.option("basePath", path).parquet(*[f"{path}/{PART_COL}={k}" for k in parts]).drop(PART_COL)
