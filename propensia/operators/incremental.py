@@ -26,6 +26,7 @@ from __future__ import annotations
 
 from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F
+from pyspark.sql.types import IntegerType, StructField, StructType
 
 from propensia.functions.rule_model import RuleModel
 from propensia.session import bounded_collect, scratch_path
@@ -74,15 +75,16 @@ def _replace_buckets(spark: SparkSession, path: str, rebuilt: DataFrame, buckets
     """
     staging = scratch_path(spark, "bucket-staging")
     rebuilt.write.mode("overwrite").partitionBy(BUCKET_COL).parquet(staging)
-    staged = spark.read.parquet(staging)
+    staged = spark.read.schema(rebuilt.schema).parquet(staging)
     present = {int(r[0]) for r in staged.select(BUCKET_COL).distinct().collect()}
     empty = [b for b in buckets if b not in present]
     if empty:
-        width = len(staged.columns) - 1
-        blanks = spark.createDataFrame([tuple([None] * width) + (b,) for b in empty], staged.drop(BUCKET_COL).schema.add(BUCKET_COL, "int"))
-        staged = staged.unionByName(blanks.select(*staged.columns))
+        fields = [f for f in staged.schema.fields if f.name != BUCKET_COL]
+        schema = StructType([*fields, StructField(BUCKET_COL, IntegerType())])
+        blanks = spark.createDataFrame([tuple([None] * len(fields)) + (b,) for b in empty], schema)
+        staged = staged.unionByName(blanks)
     (
-        staged.select(*spark.read.parquet(path).columns)
+        staged.select(*rebuilt.columns)
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy(BUCKET_COL)
@@ -196,7 +198,7 @@ def merge_customer_versions(
         )
         member_stage = scratch_path(spark, "member-staging")
         members.write.mode("overwrite").parquet(member_stage)
-        rebuilt_members = spark.read.parquet(member_stage)
+        rebuilt_members = spark.read.schema(members.schema).parquet(member_stage)
         rebuilt_households = households_of(rebuilt_members).withColumn(BUCKET_COL, household_bucket(n_buckets))
         _replace_buckets(spark, households_path, rebuilt_households, buckets, "household_id")
         _replace_buckets(spark, members_path, rebuilt_members, buckets, "individual_id")

@@ -275,15 +275,20 @@ def fill_across(
         b = Bucketizer(splits=edges, inputCol=order_col, outputCol="_fb").transform(df)
     else:
         b = df.withColumn("_fb", F.lit(0.0))
-    if direction == "forward":
+    forward = direction == "forward"
+
+    def pick(c):
+        return F.last(c, ignorenulls=True) if forward else F.first(c, ignorenulls=True)
+
+    def bucket_edge(c):
+        known = F.when(F.col(c).isNotNull(), F.col(order_col))
+        return F.max_by(c, known) if forward else F.min_by(c, known)
+
+    if forward:
         w = Window.partitionBy("_fb").orderBy(order_col).rowsBetween(Window.unboundedPreceding, -1)
-        pick = lambda c: F.last(c, ignorenulls=True)
-        bucket_edge = lambda c: F.max_by(c, F.when(F.col(c).isNotNull(), F.col(order_col)))
         carry_w = Window.orderBy("_fb").rowsBetween(Window.unboundedPreceding, -1)
     else:
         w = Window.partitionBy("_fb").orderBy(order_col).rowsBetween(1, Window.unboundedFollowing)
-        pick = lambda c: F.first(c, ignorenulls=True)
-        bucket_edge = lambda c: F.min_by(c, F.when(F.col(c).isNotNull(), F.col(order_col)))
         carry_w = Window.orderBy("_fb").rowsBetween(1, Window.unboundedFollowing)
     per_bucket = b.groupBy("_fb").agg(*[bucket_edge(c).alias(c) for c in value_cols])
     carry = per_bucket.select("_fb", *[pick(c).over(carry_w).alias(f"_carry_{c}") for c in value_cols])
