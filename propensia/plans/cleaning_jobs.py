@@ -171,3 +171,67 @@ def merge_into_table(spark: SparkSession, path: str, updates: DataFrame, key: st
 def wave_counts(survey: DataFrame) -> DataFrame:
     """Submissions per survey wave and channel, repeated deliveries once."""
     return dedupe(survey).groupBy("wave", "channel").agg(F.count(F.lit(1)).alias("submissions"))
+
+
+# Reference SQL (DuckDB, tables as views under their own names).
+
+# Repeated deliveries are exact copies: any one row per response id.
+DEDUPE_SURVEY_RESPONSES_SQL = """
+select * from survey_responses qualify row_number() over (partition by response_id) = 1
+"""
+
+# Current customers per normalised country and how many ever answered.
+SURVEY_COVERAGE_SQL = """
+with cur as (
+  select * from customer_features
+  qualify row_number() over (partition by individual_id order by updated_at desc) = 1
+)
+select lower(trim(country)) as country, count(*) as customers,
+       count(*) filter (where individual_id in (select individual_id from survey_responses
+                                                where individual_id is not null)) as respondents,
+       respondents / customers as share
+from cur group by 1
+"""
+
+# The labelled 'no'/product_interest table with its hashed stratified split
+# (a common prefix: follow it with the final select).
+LABELLED_SPLIT_SQL = """
+with cur as (
+  select * from customer_features
+  qualify row_number() over (partition by individual_id order by updated_at desc) = 1
+), ans as (
+  select answer, case when polarity = 'positive' then 1 else 0 end as cls
+  from target_definitions where target_name = 'product_interest'
+), sv as (
+  select distinct response_id, individual_id, product_interest
+  from survey_responses where country = 'no' and individual_id is not null
+), lab as (
+  select c.individual_id, any_value(c.n_orders) as n_orders,
+         any_value(c.n_support_contacts) as n_support_contacts, any_value(c.age) as age,
+         min(a.cls) as target
+  from sv join ans a on sv.product_interest = a.answer
+  join cur c on c.individual_id = sv.individual_id and lower(trim(c.country)) = 'no'
+  group by c.individual_id having min(a.cls) = max(a.cls)
+), cnt as (
+  select target, count(*) as n, n // 5 as fl, n % 5 as rem from lab group by target
+), quota as (
+  select target, fl + case when row_number() over (order by rem desc, target)
+      <= (select ceil(sum(n) / 5.0) - sum(fl) from cnt) then 1 else 0 end as q
+  from cnt
+), split as (
+  select lab.*, case when row_number() over (partition by lab.target
+      order by md5('42:' || lab.individual_id), lab.individual_id) <= quota.q then 'test' else 'train' end as split
+  from lab join quota using (target)
+)
+"""
+
+STRATIFIED_SPLIT_SQL = LABELLED_SPLIT_SQL + """
+select individual_id, target, split from split
+"""
+
+SPLIT_SUMMARY_SQL = LABELLED_SPLIT_SQL + """
+select split, count(*) as rows, sum(target) as positives, sum(target) / count(*) as target_rate
+from split group by split
+union all
+select 'all', count(*), sum(target), sum(target) / count(*) from split
+"""

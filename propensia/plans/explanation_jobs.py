@@ -18,6 +18,7 @@ from propensia.operators import imputation, training
 from propensia.operators.features import numeric_features, to_double_features
 from propensia.operators.shapley import AdditiveModel, background_sample, explain, summary
 from propensia.plans import inputs
+from propensia.plans.cleaning_jobs import LABELLED_SPLIT_SQL
 
 
 def _rule_attributions(spark: SparkSession, data_dir: str, output: str) -> DataFrame:
@@ -70,38 +71,8 @@ def shap_values_many_features(spark: SparkSession, data_dir: str, output: str =
 
 
 # Reference SQL (DuckDB, tables as views under their own names): the labelled
-# 'no'/product_interest split, the hashed 100-row background and the exact
+# split of cleaning_jobs, the hashed 100-row background and the exact
 # attributions by brute force over every coalition, test row and background row.
-LABELLED_SPLIT_SQL = """
-with cur as (
-  select * from customer_features
-  qualify row_number() over (partition by individual_id order by updated_at desc) = 1
-), ans as (
-  select answer, case when polarity = 'positive' then 1 else 0 end as cls
-  from target_definitions where target_name = 'product_interest'
-), sv as (
-  select distinct response_id, individual_id, product_interest
-  from survey_responses where country = 'no' and individual_id is not null
-), lab as (
-  select c.individual_id, any_value(c.n_orders) as n_orders,
-         any_value(c.n_support_contacts) as n_support_contacts, any_value(c.age) as age,
-         min(a.cls) as target
-  from sv join ans a on sv.product_interest = a.answer
-  join cur c on c.individual_id = sv.individual_id and lower(trim(c.country)) = 'no'
-  group by c.individual_id having min(a.cls) = max(a.cls)
-), cnt as (
-  select target, count(*) as n, n // 5 as fl, n % 5 as rem from lab group by target
-), quota as (
-  select target, fl + case when row_number() over (order by rem desc, target)
-      <= (select ceil(sum(n) / 5.0) - sum(fl) from cnt) then 1 else 0 end as q
-  from cnt
-), split as (
-  select lab.*, case when row_number() over (partition by lab.target
-      order by md5('42:' || lab.individual_id), lab.individual_id) <= quota.q then 'test' else 'train' end as split
-  from lab join quota using (target)
-)
-"""
-
 _SHAP_SQL = """, x as (
   select individual_id, coalesce(n_orders, 0)::double as x1,
          coalesce(n_support_contacts, 0)::double as x2, coalesce(age, 45)::double as x3, split

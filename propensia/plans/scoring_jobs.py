@@ -146,3 +146,31 @@ def publish_household_scores(spark: SparkSession, data_dir: str, path: str | Non
     target = path or scratch_path(spark, "household-scores")
     write_scores(score_households(spark, data_dir), target)
     return spark.read.parquet(target).select("household_id", "score", F.col("decile").cast("int"))
+
+
+# Reference SQL (DuckDB, tables as views under their own names): the
+# engagement rule over every customer's latest version.
+RULE_SCORES_SQL = """
+with cur as (
+  select * from customer_features
+  qualify row_number() over (partition by individual_id order by updated_at desc) = 1
+)
+select individual_id, household_id,
+       -0.5 + 0.3 * ln(1 + coalesce(n_orders, 0)) + 0.25 * coalesce(n_support_contacts, 0)
+            - 0.01 * coalesce(age, 45) as margin,
+       round(1 / (1 + exp(-margin)), 6) as score
+from cur
+"""
+
+SCORE_PROBABILITY_SQL = f"""
+select individual_id, household_id, score from ({RULE_SCORES_SQL})
+"""
+
+SCORE_PREDICTION_SQL = f"""
+select individual_id, case when margin > 0 then 1 else 0 end as prediction from ({RULE_SCORES_SQL})
+"""
+
+HOUSEHOLD_MAX_SQL = f"""
+select household_id, max(score) as score, count(*) as members
+from ({RULE_SCORES_SQL}) where household_id is not null group by household_id
+"""
