@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, functions as F
+from pyspark.sql import DataFrame, Window, functions as F
 from pyspark.sql.types import DoubleType, FloatType
 
 from propensia.config import check_country
@@ -23,17 +23,18 @@ def nan_to_null(df: DataFrame, columns: list[str] | None = None) -> DataFrame:
 def current_rows(customers: DataFrame, key: str = "individual_id", version: str = "updated_at") -> DataFrame:
     """Keep each individual's latest version.
 
-    One hash aggregation on the key with map-side partial aggregation, so
-    repeated deliveries and hot keys collapse before the shuffle.  Rows equal
-    in key and version are copies, so whichever of them ``max_by`` keeps is
-    the same row.
+    ``row_number() = 1`` per key in descending version order.  Spark plans
+    this as a group limit on both sides of the shuffle, so repeated
+    deliveries and hot keys collapse to one row per task before the
+    exchange, and, unlike packing the row into an aggregate, it lets column
+    pruning reach the scan: a caller that uses four columns reads four.
+    Rows equal in key and version are copies, so whichever of them is kept
+    is the same row.
     """
-    cols = customers.columns
-    return (
-        customers.groupBy(key)
-        .agg(F.max_by(F.struct(*[F.col(c) for c in cols]), F.col(version)).alias("_row"))
-        .select(*[F.col(f"_row.{c}").alias(c) for c in cols])
-    )
+    latest = Window.partitionBy(key).orderBy(F.col(version).desc())
+    return customers.withColumn("_version_rank", F.row_number().over(latest)).filter(
+        F.col("_version_rank") == 1
+    ).drop("_version_rank")
 
 
 def normalised_country() -> F.Column:
