@@ -74,7 +74,8 @@ def _replace_buckets(spark: SparkSession, path: str, rebuilt: DataFrame, buckets
     bucket without rows gets a NULL-key placeholder so its old files go too.
     """
     staging = scratch_path(spark, "bucket-staging")
-    rebuilt.write.mode("overwrite").partitionBy(BUCKET_COL).parquet(staging)
+    # One task per bucket, so each bucket is one file rather than one per task.
+    rebuilt.repartition(BUCKET_COL).write.mode("overwrite").partitionBy(BUCKET_COL).parquet(staging)
     staged = spark.read.schema(rebuilt.schema).parquet(staging)
     present = {int(r[0]) for r in staged.select(BUCKET_COL).distinct().collect()}
     empty = [b for b in buckets if b not in present]
@@ -104,7 +105,7 @@ def upsert_rows(spark: SparkSession, path: str, rows: DataFrame, keys: list[str]
         try:
             old = spark.read.parquet(path)
         except Exception:  # no table yet: the first batch creates it
-            new.write.mode("overwrite").partitionBy(BUCKET_COL).parquet(path)
+            new.repartition(BUCKET_COL).write.mode("overwrite").partitionBy(BUCKET_COL).parquet(path)
             return
         buckets = _touched(new, n_buckets)
         if not buckets:
