@@ -12,7 +12,7 @@ from dataclasses import dataclass, field
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.pandas.types import to_arrow_schema
@@ -31,20 +31,18 @@ class Settings:
     stretches_per_text: int = 4
     stretch: int = 64
     units: int = 8
-    steps: int = 300
+    steps: int = 150
     batch: int = 256
     rate: float = 0.02
     seed: int = 7
 
 
-def squash(x: np.ndarray) -> np.ndarray:
-    """x / (1 + |x|): shaped like tanh, but much cheaper."""
-    return x / (1 + np.abs(x))
-
-
 @dataclass
 class Reader:
-    """One direction of the network: three gates for each unit, with values per byte."""
+    """One direction of the network: three gates for each unit, with values per byte.
+
+    Gates use x / (1 + |x|), which is shaped like tanh but much cheaper.
+    """
 
     of_byte: np.ndarray  # gates x 256
     of_state: np.ndarray  # gates x units
@@ -170,8 +168,16 @@ def fit_language_model(labelled: DataFrame, text_col: str = "text", lang_col: st
     counts = known.groupBy("lang").count()
     share = F.pmod(F.xxhash64("text"), F.lit(1_000_000)) / 1_000_000
     places = F.sequence(F.lit(0), F.lit(settings.stretches_per_text - 1))
-    start = lambda k: (F.pmod(F.xxhash64("text", k), F.greatest(F.length("text") - settings.stretch, F.lit(1))) + 1).cast("int")
-    some = known.join(counts, "lang").where(share * F.col("count") < 2 * settings.texts_per_language).select("lang", F.xxhash64("text").alias("draw"), F.transform(places, lambda k: F.substring("text", start(k), F.lit(settings.stretch))).alias("stretches"))
+
+    def stretch(k: Column) -> Column:
+        start = F.pmod(F.xxhash64("text", k), F.greatest(F.length("text") - settings.stretch, F.lit(1))) + 1
+        return F.substring("text", start.cast("int"), F.lit(settings.stretch))
+
+    some = (
+        known.join(counts, "lang")
+        .where(share * F.col("count") < 2 * settings.texts_per_language)
+        .select("lang", F.xxhash64("text").alias("draw"), F.transform(places, stretch).alias("stretches"))
+    )
     found: dict[str, list[list[str]]] = {}
     for row in some.orderBy("draw").toLocalIterator():
         own = found.setdefault(row.lang, [])

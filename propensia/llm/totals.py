@@ -8,11 +8,13 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 #: Schema of the rows that tasks emit: which vector, who emits it, and its packed values.
 BLOCK_SCHEMA = "block int, part int, packed binary"
+BLOCK_TYPES = pa.schema([("block", pa.int32()), ("part", pa.int32()), ("packed", pa.binary())])
 BLOCK = 1 << 16
 
 
