@@ -46,28 +46,21 @@ def widespread_lines(lines: DataFrame, min_sites: int) -> DataFrame:
 def remove_widespread_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", site_col: str = "source", min_sites: int = 10, min_length: int = 12) -> DataFrame:
     """Take boilerplate lines out of every text but the one that has them first.
 
-    Returns ``<id_col>, <text_col>, n_removed`` for every row.  Lines are compared without
-    outer spaces and letter case; those under ``min_length`` characters always stay, since
-    short ones repeat by chance.  The copy with the smallest id (then the earliest line)
-    stays, so no text is lost from the whole table.  A null text stays null; a null site
-    is no site.  Ids must not repeat with different texts.
+    Returns the columns of ``docs`` with the text replaced.  Lines are compared without outer
+    spaces and letter case; those under ``min_length`` characters always stay, since short ones
+    repeat by chance.  The copy with the smallest id (then the earliest line) stays, so no text
+    is lost from the whole table.  A null text stays null; a null site is no site.  Ids must not
+    repeat with different texts.
     """
     lines = materialise(hashed_lines(docs, id_col, text_col, site_col, min_length), "lines")
-    spread = widespread_lines(lines, min_sites)
     gone = (
-        lines.join(spread, "line")
+        lines.join(widespread_lines(lines, min_sites), "line")
         .where(F.struct("id", "place") != F.col("first"))
         .groupBy("id")
         .agg(F.collect_set("place").alias("places"))
-        .select(F.col("id").alias("gone_id"), "places")
-    )
-    rest = F.array_join(F.filter(F.split("text", "\n"), lambda line, place: ~F.array_contains("places", place)), "\n")
-    return (
-        docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
-        .join(gone, F.col("id") == F.col("gone_id"), "left")
-        .select(
-            F.col("id").alias(id_col),
-            F.when(F.col("places").isNull(), F.col("text")).otherwise(rest).alias(text_col),
-            F.when(F.col("places").isNull(), 0).otherwise(F.size("places")).alias("n_removed"),
-        )
+        .alias("gone")
     )
+    own, places = F.col(f"docs.`{text_col}`"), F.col("gone.places")
+    rest = F.array_join(F.filter(F.split(own, "\n"), lambda line, place: ~F.array_contains(places, place)), "\n")
+    text = F.when(places.isNull(), own).otherwise(rest).alias(text_col)
+    return docs.alias("docs").join(gone, F.col(f"docs.`{id_col}`") == F.col("gone.id"), "left").select(*(text if c == text_col else F.col(f"docs.`{c}`") for c in docs.columns))

@@ -135,6 +135,7 @@ def pack_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     parts = pieces.where(F.col("length") < capacity)
     blocks = parts.count() // BLOCK + 1
     dealt = parts.withColumn("block", F.pmod(F.xxhash64("row"), F.lit(blocks)))
+    names = dealt.columns
     schema = dealt.withColumns({"bin": F.lit(0).cast("long"), "offset": F.lit(0).cast("long"), "island": F.lit(0)}).schema
 
     def placed(table: pa.Table, packing: Packing, sizes: list[int], island: int) -> pa.Table:
@@ -143,7 +144,7 @@ def pack_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
             ends = np.cumsum([sizes[i] for i in items])
             bins[items], offsets[items] = b, ends - [sizes[i] for i in items]
         columns = {"bin": bins, "offset": offsets, "island": np.full(len(sizes), island, np.int32)}
-        return pa.table({**{c: table[c] for c in dealt.columns}, **columns})
+        return pa.table({**{c: table[c] for c in names}, **columns})
 
     def settle(key: tuple, table: pa.Table) -> pa.Table:
         table = table.sort_by("row")
@@ -162,7 +163,7 @@ def pack_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
             guests.append((bins, [capacity - sum(sizes[i] for i in b) for b in bins]))
         return placed(table[:count], evolve(sizes, capacity, ISLANDS, guests), sizes, ISLANDS)
 
-    names, own = dealt.columns, F.explode(F.array(*map(F.lit, range(ISLANDS)))).alias("island")
+    own = F.explode(F.array(*map(F.lit, range(ISLANDS)))).alias("island")
     islands = dealt.select(*names, own).groupBy("block", "island").applyInArrow(settle, schema)
     packed = islands.groupBy("block").applyInArrow(meet, schema)
     columns = [F.col("id").alias(id_col), "piece", "start", "length", "ids_crc32"]

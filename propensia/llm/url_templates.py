@@ -52,9 +52,8 @@ def path_templates(paths: DataFrame) -> DataFrame:
     Level by level, segments under a branch of a host become ``*`` if there are too many of
     them, or if their share of blocked URLs doesn't differ from that of their siblings.
     """
-    tree = paths.withColumns({"parts": F.split("path", "/"), "template": F.lit("")})
-    branch = ["host", "template"]
-    for level in range(LEVELS):
+    tree, branch = materialise(paths.withColumns({"parts": F.split("path", "/", LEVELS), "template": F.lit("")}), "url-tree"), ["host", "template"]
+    for level in range(tree.agg(F.max(F.size("parts"))).first()[0] or 0):
         here = tree.withColumn("part", F.get("parts", F.lit(level)))
         children = here.where("part is not null").groupBy(*branch, "part").agg(F.sum("labelled").alias("n"), F.sum("blocked").alias("k"))
         parents = children.groupBy(*branch).agg(F.count("*").alias("names"), F.sum("n").alias("all_n"), F.sum("k").alias("all_k"))
@@ -63,7 +62,8 @@ def path_templates(paths: DataFrame) -> DataFrame:
         error = F.sqrt(share * (1 - share) * (1 / F.col("n") + 1 / rest))
         similar = (F.col("n") > 0) & (rest > 0) & F.when((F.col("n") > 0) & (rest > 0), gap <= APART * error).otherwise(False)
         named = children.join(parents, branch).select(*branch, "part", F.when((F.col("names") > NAMES) | similar, F.lit("*")).otherwise(F.col("part")).alias("name"))
-        tree = here.join(named, [*branch, "part"], "left").withColumn("template", F.when(F.col("part").isNull(), F.col("template")).otherwise(F.concat_ws("/", "template", "name"))).drop("part", "name")
+        template = F.when(F.col("part").isNull(), F.col("template")).otherwise(F.concat_ws("/", "template", "name"))
+        tree = materialise(here.join(named, [*branch, "part"], "left").withColumn("template", template).drop("part", "name"), "url-tree")
     return tree.select("host", "path", "template", "labelled", "blocked")
 
 
@@ -98,7 +98,7 @@ def judge_urls(pages: DataFrame, rules: Sequence[Rule], id_col: str = "page_id",
     labelled = F.col("found").isNotNull().cast("long")
     blocked = F.coalesce(F.col("found.verdict") == "block", F.lit(False)).cast("long")
     paths = judged.groupBy("host", F.col("shaped").alias("path")).agg(F.sum(labelled).alias("labelled"), F.sum(blocked).alias("blocked"))
-    templates = materialise(path_templates(materialise(paths, "url-paths")), "url-templates")
+    templates = path_templates(paths)
     known = templates.join(blocked_share(templates), ["host", "template"]).select("host", F.col("path").alias("shaped"), "template", "share")
     return judged.join(known, ["host", "shaped"], "left").select(
         F.col("id").alias(id_col),
