@@ -93,7 +93,27 @@ def _can_match(percent: int, size_a: Column, place_a: Column, size_b: Column, pl
     return (shorter * 100 >= longer * percent) & (rest * (100 + percent) >= (size_a + size_b) * percent)
 
 
-def _verified(pairs: DataFrame, sets: DataFrame, profiles: DataFrame, percent: int) -> DataFrame:
+def _sets(docs: DataFrame, wanted: DataFrame, n: int) -> DataFrame:
+    """``id, ngrams``: whole sets of documents whose id is in ``wanted``, by a bit filter in each task."""
+    bits = 1 << 23
+    place = F.pmod(F.xxhash64("id"), F.lit(bits)).cast("int")
+    used = np.zeros(bits, bool)
+    used[[r[0] for r in wanted.select(place.alias("place")).distinct().toLocalIterator()]] = True
+    shared = docs.sparkSession.sparkContext.broadcast(np.packbits(used))
+    schema = T.StructType([docs.schema["id"], T.StructField("ngrams", T.BinaryType())])
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        kinds, packed = to_arrow_schema(schema), shared.value
+        for batch in batches:
+            at = batch.column(2).to_numpy()
+            batch = batch.filter(pa.array((packed[at >> 3] >> (7 - (at & 7))) & 1 == 1))
+            if batch.num_rows:
+                yield pa.record_batch([batch.column(0), pa.array([found.tobytes() for found in ngram_sets(batch.column(1), n)], kinds.field(1).type)], schema=kinds)
+
+    return docs.select("id", "text", place.alias("place")).mapInArrow(run, schema)
+
+
+def _verified(pairs: DataFrame, docs: DataFrame, profiles: DataFrame, n: int, percent: int) -> DataFrame:
     """Of distinct pairs ``a, b``, those whose sets are similar enough; each is compared once."""
 
     def side(name: str) -> DataFrame:
@@ -101,6 +121,8 @@ def _verified(pairs: DataFrame, sets: DataFrame, profiles: DataFrame, percent: i
 
     apart = F.aggregate(F.zip_with("ranges_a", "ranges_b", lambda x, y: F.abs(x - y)), F.lit(0), lambda x, y: x + y)
     likely = pairs.join(side("a"), "a").join(side("b"), "b").where(apart * (100 + percent) <= (F.col("size_a") + F.col("size_b")) * (100 - percent)).select("a", "b")
+    likely = materialise(likely, "likely-pairs")
+    sets = materialise(_sets(docs, likely.select(F.col("a").alias("id")).union(likely.select("b")), n), "ngram-sets")
     both = likely.join(sets.select(F.col("id").alias("a"), F.col("ngrams").alias("ngrams_a")), "a").join(sets.select(F.col("id").alias("b"), F.col("ngrams").alias("ngrams_b")), "b").select("a", "b", "ngrams_a", "ngrams_b")
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -115,26 +137,6 @@ def _verified(pairs: DataFrame, sets: DataFrame, profiles: DataFrame, percent: i
     return both.mapInArrow(run, likely.schema)
 
 
-def _sets(docs: DataFrame, wanted: DataFrame, n: int) -> DataFrame:
-    """``id, ngrams``: whole sets of documents whose id is in ``wanted``, by a bit filter in each task."""
-    bits = 1 << 23
-    place = F.pmod(F.xxhash64("id"), F.lit(bits)).cast("int")
-    used = np.zeros(bits, bool)
-    used[[r[0] for r in wanted.select(place.alias("place")).distinct().toLocalIterator()]] = True
-    shared = docs.sparkSession.sparkContext.broadcast(np.packbits(used))
-    schema = T.StructType([docs.schema["id"], T.StructField("ngrams", T.BinaryType())])
-
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        kinds, packed = to_arrow_schema(schema), shared.value
-        for batch in batches:
-            at = batch.column(2).to_numpy()
-            batch = batch.filter(pa.array((packed[at >> 3] >> (7 - (at & 7))) & 1 == 1))
-            if batch.num_rows:
-                yield pa.record_batch([batch.column(0), pa.array([found.tobytes() for found in ngram_sets(batch.column(1), n)], kinds.field(1).type)], schema=kinds)
-
-    return docs.select("id", "text", place.alias("place")).mapInArrow(run, schema)
-
-
 def similar_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", n: int = 5, percent: int = 80) -> DataFrame:
     """Group documents whose word n-gram sets have a Jaccard similarity of ``percent`` / 100 or more.
 
@@ -162,11 +164,10 @@ def similar_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     crowded = entries.groupBy("gram").count().where("count > 1").select("gram")
     entries = materialise(entries.join(crowded, "gram"), "shared-prefixes")
 
-    sets = materialise(_sets(docs, entries, n), "ngram-sets")
     centre = entries.groupBy("gram").agg(F.min(F.struct("place", "size", "id")).alias("centre"))
     near = entries.join(centre, "gram").where((F.col("id") != F.col("centre.id")) & _can_match(percent, F.col("size"), F.col("place"), F.col("centre.size"), F.col("centre.place")))
     tried = materialise(near.select(F.least("id", "centre.id").alias("a"), F.greatest("id", "centre.id").alias("b")).distinct(), "central-pairs")
-    links = materialise(_verified(tried, sets, chosen, percent), "central-links")
+    links = materialise(_verified(tried, docs, chosen, n, percent), "central-links")
     groups = connected_components(links)
 
     known = entries.join(groups, F.col("id") == F.col("node"), "left").select("gram", "id", "size", "place", F.coalesce("component", "id").alias("group"))
@@ -186,7 +187,7 @@ def similar_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
         .distinct()
         .join(tried, ["a", "b"], "left_anti")
     )
-    more = _verified(materialise(rest, "remaining-pairs"), sets, chosen, percent)
+    more = _verified(rest, docs, chosen, n, percent)
     groups = connected_components(links.unionByName(more))
 
     found = alike.join(groups, F.col("first") == F.col("node"), "left").select(F.col("id").alias("member"), F.coalesce("component", "first").alias("component"))

@@ -7,6 +7,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 
 from propensia.session import scratch_path
@@ -87,15 +88,13 @@ def split_words(texts: list[bytes], separators: np.ndarray = WHITE_SPACE) -> Wor
 
 def slices(column: pa.Array) -> Iterator[tuple[int, list[bytes]]]:
     """Texts of a string column as UTF-8 in slices of bounded size, each with its first row; null is empty."""
-    first, size, held = 0, 0, []
-    for row, text in enumerate(column.cast(pa.large_binary()).to_pylist()):
-        held.append(text or b"")
-        size += len(held[-1])
-        if size >= SLICE:
-            yield first, held
-            first, size, held = row + 1, 0, []
-    if held:
-        yield first, held
+    ends = np.cumsum(pc.fill_null(pc.binary_length(column), 0).to_numpy(zero_copy_only=False), dtype=np.int64)
+    first = 0
+    while first < len(column):
+        before = ends[first - 1] if first else 0
+        last = max(first + 1, int(np.searchsorted(ends, before + SLICE, "right")))
+        yield first, [text or b"" for text in column[first:last].cast(pa.large_binary()).to_pylist()]
+        first = last
 
 
 def window_hashes(hashes: np.ndarray, width: int) -> np.ndarray:
