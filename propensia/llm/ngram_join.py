@@ -24,6 +24,8 @@ from propensia.llm.totals import BLOCK_SCHEMA, pack_blocks, sum_blocks
 
 #: Counters that estimate how many documents hold an n-gram; they only set the order.
 COUNTERS = 1 << 22
+#: Rows of 64 bits that tell which n-grams occur in several prefixes.
+FILTER_WORDS = 1 << 18
 #: Ranges of hashes whose counts bound how much two sets differ.
 RANGES = 16
 
@@ -137,6 +139,20 @@ def _verified(pairs: DataFrame, docs: DataFrame, profiles: DataFrame, n: int, pe
     return both.mapInArrow(run, likely.schema)
 
 
+def _crowded(entries: DataFrame) -> DataFrame:
+    """Entries whose n-gram some other document may have in its prefix too.
+
+    N-grams that occur twice set a bit in a table of at most FILTER_WORDS rows, small enough to
+    broadcast at any input size, so that single ones never travel with their documents.
+    """
+    slot = F.col("gram").bitwiseAND(FILTER_WORDS * 64 - 1)
+    word, bit = F.shiftright(slot, 6).alias("word"), slot.bitwiseAND(63).cast("int")
+    counts = entries.groupBy("gram").count().where("count > 1")
+    words = counts.groupBy(word).agg(F.bit_or(F.call_function("shiftleft", F.lit(1).cast("long"), bit)).alias("bits"))
+    held = F.call_function("shiftrightunsigned", F.col("bits"), bit).bitwiseAND(F.lit(1)) == 1
+    return entries.withColumn("word", word).join(F.broadcast(words), "word").where(held).select(entries.columns)
+
+
 def similar_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", n: int = 5, percent: int = 80) -> DataFrame:
     """Group documents whose word n-gram sets have a Jaccard similarity of ``percent`` / 100 or more.
 
@@ -161,16 +177,17 @@ def similar_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
 
     entries = _prefixes(docs, n, percent, levels).join(chosen.select("id", "size"), "id").select("id", "size", F.posexplode("prefix").alias("place", "gram"))
     entries = materialise(entries, "ngram-prefixes")
-    crowded = entries.groupBy("gram").count().where("count > 1").select("gram")
-    entries = materialise(entries.join(crowded, "gram"), "shared-prefixes")
+    entries = materialise(_crowded(entries), "shared-prefixes")
 
     centre = entries.groupBy("gram").agg(F.min(F.struct("place", "size", "id")).alias("centre"))
     near = entries.join(centre, "gram").where((F.col("id") != F.col("centre.id")) & _can_match(percent, F.col("size"), F.col("place"), F.col("centre.size"), F.col("centre.place")))
-    tried = materialise(near.select(F.least("id", "centre.id").alias("a"), F.greatest("id", "centre.id").alias("b")).distinct(), "central-pairs")
-    links = materialise(_verified(tried, docs, chosen, n, percent), "central-links")
-    groups = connected_components(links)
+    pair = [F.least("id", "centre.id").alias("a"), F.greatest("id", "centre.id").alias("b")]
+    tried = materialise(near.groupBy(*pair).agg(F.min("centre.id").alias("hub")), "central-pairs")
+    links = materialise(_verified(tried.select("a", "b"), docs, chosen, n, percent), "central-links")
 
-    known = entries.join(groups, F.col("id") == F.col("node"), "left").select("gram", "id", "size", "place", F.coalesce("component", "id").alias("group"))
+    hubs = links.join(tried, ["a", "b"]).select(F.explode(F.array("a", "b")).alias("node"), "hub").groupBy("node").agg(F.max(F.col("node") == F.col("hub")).alias("is_hub"), F.min("hub").alias("hub"))
+    groups = hubs.select("node", F.when(F.col("is_hub"), F.col("node")).otherwise(F.col("hub")).alias("group"))
+    known = entries.join(groups, F.col("id") == F.col("node"), "left").select("gram", "id", "size", "place", F.coalesce("group", "id").alias("group"))
     known = materialise(known, "grouped-prefixes")
     main = known.groupBy("gram").agg(F.min(F.struct("place", "size", "id", "group")).alias("centre")).select("gram", F.col("centre.group").alias("main"))
     outside = known.join(main, "gram").where("group != main").select(*[F.col(c).alias(f"{c}_a") for c in known.columns], "main")
@@ -185,7 +202,7 @@ def similar_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
         )
         .select(F.least("id_a", "id").alias("a"), F.greatest("id_a", "id").alias("b"))
         .distinct()
-        .join(tried, ["a", "b"], "left_anti")
+        .join(tried.select("a", "b"), ["a", "b"], "left_anti")
     )
     more = _verified(rest, docs, chosen, n, percent)
     groups = connected_components(links.unionByName(more))
