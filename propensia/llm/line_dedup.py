@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from propensia.llm.text import materialise
+from propensia.llm.text import materialise, narrowed
 
 #: Registers of a sketch, as a power of two; its standard error is about 1.04 / sqrt(2 ** 10).
 SKETCH_BITS = 10
@@ -30,17 +30,14 @@ def widespread_lines(lines: DataFrame, min_sites: int) -> DataFrame:
     get a HyperLogLog sketch of their sites.  Where its estimate is near the threshold, the
     sites are counted exactly.
     """
-    often = lines.groupBy("line").count().where(F.col("count") >= min_sites).select("line")
-    sketched = materialise(
-        lines.join(often, "line")
-        .groupBy("line")
-        .agg(F.hll_sketch_estimate(F.hll_sketch_agg("site", F.lit(SKETCH_BITS))).alias("sites"), F.min(F.struct("id", "place")).alias("first")),
-        "line-sites",
-    )
+    often = lines.groupBy("line").count().where(F.col("count") >= min_sites)
+    sketch = F.hll_sketch_estimate(F.hll_sketch_agg("site", F.lit(SKETCH_BITS)))
+    sketched = narrowed(lines, "line", often).groupBy("line").agg(F.count("*").alias("count"), sketch.alias("sites"), F.min(F.struct("id", "place")).alias("first"))
+    sketched = materialise(sketched.where(F.col("count") >= min_sites), "line-sites")
     low, high = min_sites * (1 - MARGIN), min_sites * (1 + MARGIN)
     near = sketched.where(F.col("sites").between(low, high))
-    exact = lines.join(near.select("line"), "line", "left_semi").where("site is not null").select("line", "site").distinct().groupBy("line").agg(F.count("site").alias("exact"))
-    return sketched.where(F.col("sites") > high).select("line", "first").unionByName(near.join(exact.where(F.col("exact") >= min_sites), "line").select("line", "first"))
+    exact = narrowed(lines, "line", near).where("site is not null").select("line", "site").distinct().groupBy("line").count().where(F.col("count") >= min_sites)
+    return sketched.where(F.col("sites") > high).select("line", "first").unionByName(near.join(exact.select("line"), "line").select("line", "first"))
 
 
 def remove_widespread_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", site_col: str = "source", min_sites: int = 10, min_length: int = 12) -> DataFrame:

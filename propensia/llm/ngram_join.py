@@ -19,13 +19,11 @@ from pyspark.sql import types as T
 from pyspark.sql.pandas.types import to_arrow_schema
 
 from propensia.llm.components import connected_components
-from propensia.llm.text import materialise, mix, slices, split_words, windows_by_text
+from propensia.llm.text import materialise, mix, narrowed, slices, split_words, windows_by_text
 from propensia.llm.totals import BLOCK_SCHEMA, pack_blocks, sum_blocks
 
 #: Counters that estimate how many documents hold an n-gram; they only set the order.
 COUNTERS = 1 << 22
-#: Rows of 64 bits that tell which n-grams occur in several prefixes.
-FILTER_WORDS = 1 << 18
 #: Ranges of hashes whose counts bound how much two sets differ.
 RANGES = 16
 
@@ -95,24 +93,16 @@ def _can_match(percent: int, size_a: Column, place_a: Column, size_b: Column, pl
     return (shorter * 100 >= longer * percent) & (rest * (100 + percent) >= (size_a + size_b) * percent)
 
 
-def _sets(docs: DataFrame, wanted: DataFrame, n: int) -> DataFrame:
-    """``id, ngrams``: whole sets of documents whose id is in ``wanted``, by a bit filter in each task."""
-    bits = 1 << 23
-    place = F.pmod(F.xxhash64("id"), F.lit(bits)).cast("int")
-    used = np.zeros(bits, bool)
-    used[[r[0] for r in wanted.select(place.alias("place")).distinct().toLocalIterator()]] = True
-    shared = docs.sparkSession.sparkContext.broadcast(np.packbits(used))
+def _sets(docs: DataFrame, n: int) -> DataFrame:
+    """``id, ngrams``: the whole packed set of each document."""
     schema = T.StructType([docs.schema["id"], T.StructField("ngrams", T.BinaryType())])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        kinds, packed = to_arrow_schema(schema), shared.value
+        kinds = to_arrow_schema(schema)
         for batch in batches:
-            at = batch.column(2).to_numpy()
-            batch = batch.filter(pa.array((packed[at >> 3] >> (7 - (at & 7))) & 1 == 1))
-            if batch.num_rows:
-                yield pa.record_batch([batch.column(0), pa.array([found.tobytes() for found in ngram_sets(batch.column(1), n)], kinds.field(1).type)], schema=kinds)
+            yield pa.record_batch([batch.column(0), pa.array([found.tobytes() for found in ngram_sets(batch.column(1), n)], kinds.field(1).type)], schema=kinds)
 
-    return docs.select("id", "text", place.alias("place")).mapInArrow(run, schema)
+    return docs.mapInArrow(run, schema)
 
 
 def _verified(pairs: DataFrame, docs: DataFrame, profiles: DataFrame, n: int, percent: int) -> DataFrame:
@@ -124,7 +114,7 @@ def _verified(pairs: DataFrame, docs: DataFrame, profiles: DataFrame, n: int, pe
     apart = F.aggregate(F.zip_with("ranges_a", "ranges_b", lambda x, y: F.abs(x - y)), F.lit(0), lambda x, y: x + y)
     likely = pairs.join(side("a"), "a").join(side("b"), "b").where(apart * (100 + percent) <= (F.col("size_a") + F.col("size_b")) * (100 - percent)).select("a", "b")
     likely = materialise(likely, "likely-pairs")
-    sets = materialise(_sets(docs, likely.select(F.col("a").alias("id")).union(likely.select("b")), n), "ngram-sets")
+    sets = materialise(_sets(narrowed(docs, "id", likely.select(F.explode(F.array("a", "b")).alias("id"))), n), "ngram-sets")
     both = likely.join(sets.select(F.col("id").alias("a"), F.col("ngrams").alias("ngrams_a")), "a").join(sets.select(F.col("id").alias("b"), F.col("ngrams").alias("ngrams_b")), "b").select("a", "b", "ngrams_a", "ngrams_b")
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -139,20 +129,6 @@ def _verified(pairs: DataFrame, docs: DataFrame, profiles: DataFrame, n: int, pe
     return both.mapInArrow(run, likely.schema)
 
 
-def _crowded(entries: DataFrame) -> DataFrame:
-    """Entries whose n-gram some other document may have in its prefix too.
-
-    N-grams that occur twice set a bit in a table of at most FILTER_WORDS rows, small enough to
-    broadcast at any input size, so that single ones never travel with their documents.
-    """
-    slot = F.col("gram").bitwiseAND(FILTER_WORDS * 64 - 1)
-    word, bit = F.shiftright(slot, 6).alias("word"), slot.bitwiseAND(63).cast("int")
-    counts = entries.groupBy("gram").count().where("count > 1")
-    words = counts.groupBy(word).agg(F.bit_or(F.call_function("shiftleft", F.lit(1).cast("long"), bit)).alias("bits"))
-    held = F.call_function("shiftrightunsigned", F.col("bits"), bit).bitwiseAND(F.lit(1)) == 1
-    return entries.withColumn("word", word).join(F.broadcast(words), "word").where(held).select(entries.columns)
-
-
 def similar_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", n: int = 5, percent: int = 80) -> DataFrame:
     """Group documents whose word n-gram sets have a Jaccard similarity of ``percent`` / 100 or more.
 
@@ -177,7 +153,7 @@ def similar_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
 
     entries = _prefixes(docs, n, percent, levels).join(chosen.select("id", "size"), "id").select("id", "size", F.posexplode("prefix").alias("place", "gram"))
     entries = materialise(entries, "ngram-prefixes")
-    entries = materialise(_crowded(entries), "shared-prefixes")
+    entries = materialise(narrowed(entries, "gram", entries.groupBy("gram").count().where("count > 1")), "shared-prefixes")
 
     centre = entries.groupBy("gram").agg(F.min(F.struct("place", "size", "id")).alias("centre"))
     near = entries.join(centre, "gram").where((F.col("id") != F.col("centre.id")) & _can_match(percent, F.col("size"), F.col("place"), F.col("centre.size"), F.col("centre.place")))

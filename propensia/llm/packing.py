@@ -8,6 +8,7 @@ best ones migrate to a last island that goes on from them.
 from __future__ import annotations
 
 import base64
+import functools
 import os
 import zlib
 from collections.abc import Iterator
@@ -30,6 +31,7 @@ PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?
 Packing = tuple[list[list[int]], list[int]]
 
 
+@functools.lru_cache(maxsize=1)
 def load_encoder(folder: str) -> tiktoken.Encoding:
     """The byte-level vocabulary of ``byte_bpe_50k`` in the tokenizer folder."""
     with open(os.path.join(folder, "byte_bpe_50k.tiktoken"), "rb") as lines:

@@ -8,7 +8,8 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 from propensia.session import scratch_path
 
@@ -16,6 +17,8 @@ from propensia.session import scratch_path
 SLICE = 1 << 22
 #: Bytes hashed at a time; a longer word is hashed whole.
 HASHED = 1 << 18
+#: Rows of 64 bits in the broadcast filter of keys.
+FILTER_WORDS = 1 << 18
 FACTOR = 0x9E3779B97F4A7C15
 
 
@@ -26,6 +29,24 @@ def materialise(df: DataFrame, name: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def narrowed(rows: DataFrame, column: str, keys: DataFrame) -> DataFrame:
+    """Rows whose ``column`` may occur in the same column of ``keys``; few others slip through.
+
+    Each key sets a bit in a table of at most FILTER_WORDS rows, which is small enough to
+    broadcast however many keys there are.  No row has to be shuffled to leave the others out.
+    """
+
+    def place(of: DataFrame) -> tuple[Column, Column]:
+        slot = F.xxhash64(of[column]).bitwiseAND(FILTER_WORDS * 64 - 1)
+        return F.shiftright(slot, 6).alias("filter_word"), slot.bitwiseAND(63).cast("int")
+
+    word, bit = place(keys)
+    words = keys.groupBy(word).agg(F.bit_or(F.call_function("shiftleft", F.lit(1).cast("long"), bit)).alias("filter_bits"))
+    word, bit = place(rows)
+    held = F.call_function("shiftrightunsigned", words["filter_bits"], bit).bitwiseAND(F.lit(1)) == 1
+    return rows.join(F.broadcast(words), (word == words["filter_word"]) & held, "left_semi")
+
+
 def mix(x: np.ndarray) -> np.ndarray:
     """Spread 64-bit values evenly over their range (the splitmix64 finaliser)."""
     x = (x ^ (x >> np.uint64(30))) * np.uint64(0xBF58476D1CE4E5B9)
