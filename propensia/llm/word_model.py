@@ -78,8 +78,9 @@ class Vocabulary:
     unseen_logs: list[float]  # by outcome: log10 of the share of unseen words
     odds: np.ndarray  # of outcomes in the training texts
 
-    def base_log(self, counts: np.ndarray) -> np.ndarray:
-        return np.log10((counts + 0.1) / (self.n_tokens + 0.1 * (self.n_words + 1)))
+    def base_logs(self) -> np.ndarray:
+        """log10 of the smoothed share of each frequent word in all tokens."""
+        return np.log10((self.counts + 0.1) / (self.n_tokens + 0.1 * (self.n_words + 1)))
 
     def find(self, hashes: np.ndarray, classes: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """Index among the frequent words, whether it is one, and the outcome, for each token."""
@@ -154,44 +155,53 @@ class WordModel:
     def log_odds(self, outcomes: np.ndarray, starts: np.ndarray) -> np.ndarray:
         """log10 probability of each token's outcome after the tokens before it, normalised over all outcomes."""
         tables = [(self.context * w).astype(np.float32) for w in self.weights]
-        vectors, bias, out = self.outcomes.T.astype(np.float32), self.bias.astype(np.float32), np.empty(len(outcomes))
-        first = np.repeat(starts[:-1], np.diff(starts))
-        for k in range(0, len(outcomes), 4096):
-            at = np.arange(k, min(k + 4096, len(outcomes)))
-            sums = sum(table[before(outcomes, at, first[at], d + 1)] for d, table in enumerate(tables))
-            scores = sums @ vectors
-            scores += bias
-            scores -= scores.max(axis=1, keepdims=True)
-            own = scores[np.arange(len(at)), outcomes[at]].astype(np.float64)
-            out[at] = own - np.log(np.exp(scores, out=scores).sum(axis=1, dtype=np.float64))
+        tables = [np.column_stack([t, np.full(len(t), d == 0, np.float32)]) for d, t in enumerate(tables)]
+        vectors, out = np.vstack([self.outcomes.T, self.bias]).astype(np.float32), np.empty(len(outcomes))
+        limit = np.sqrt((vectors**2).sum(axis=0).max()) * sum(np.sqrt((t**2).sum(axis=1).max()) for t in tables)
+        room, ones = np.empty((512, OUTCOMES), np.float32), np.ones(OUTCOMES, np.float32)
+        padded, places = pad(outcomes, starts)
+        for k in range(0, len(outcomes), len(room)):
+            at = places[k : k + len(room)]
+            sums = tables[0].take(padded[at - 1], axis=0)
+            for d in range(1, CONTEXT):
+                sums += tables[d].take(padded[at - 1 - d], axis=0)
+            scores = np.matmul(sums, vectors, out=room[: len(at)])
+            if limit > 80:  # else no exponential can overflow
+                scores -= scores.max(axis=1, keepdims=True)
+            own = scores[np.arange(len(at)), padded[at]].astype(np.float64)
+            out[k : k + len(room)] = own - np.log(np.exp(scores, out=scores) @ ones)
         return out / np.log(10)
 
 
-def before(outcomes: np.ndarray, at: np.ndarray, first: np.ndarray, distance: int) -> np.ndarray:
-    """Outcomes at a distance before tokens; ahead of a text stands an outcome of its own."""
-    return np.where(at - distance >= first, outcomes[np.maximum(at - distance, 0)], OUTCOMES)
+def pad(outcomes: np.ndarray, starts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Outcomes with room ahead of each text, filled by an outcome of its own, and where each token went."""
+    ahead = np.repeat(np.arange(1, len(starts)), np.diff(starts)) * CONTEXT
+    places = np.arange(len(outcomes)) + ahead
+    padded = np.full(len(outcomes) + CONTEXT * (len(starts) - 1), OUTCOMES)
+    padded[places] = outcomes
+    return padded, places
 
 
 def contrast(model: WordModel, steps: list[np.ndarray], target: np.ndarray, around: np.ndarray, noise: np.ndarray, odds: np.ndarray) -> None:
     """One AdaGrad step that tells true tokens from noise words drawn by ``odds``."""
-    vectors = model.context[around]
-    sums = np.einsum("bcd,cd->bd", vectors, model.weights)
-    shift = np.log(NOISE * odds)
+    vectors = model.context.take(around, axis=0)
+    sums = (vectors * model.weights).sum(axis=1)
+    shift, near = np.log(NOISE * odds), model.outcomes[noise]
 
     def sure(x: np.ndarray) -> np.ndarray:
         return 1 / (1 + np.exp(-np.clip(x, -30, 30)))
 
-    true = 1 - sure((sums * model.outcomes[target]).sum(axis=1) + model.bias[target] - shift[target])
-    false = -sure(sums @ model.outcomes[noise].T + model.bias[noise] - shift[noise])
-    to_sums = true[:, None] * model.outcomes[target] + false @ model.outcomes[noise]
-    to_context, to_outcomes = np.zeros_like(model.context), np.zeros_like(model.outcomes)
-    spread = (to_sums[:, None, :] * model.weights).reshape(-1, SIZE)
-    for d in range(SIZE):
-        to_context[:, d] = np.bincount(around.ravel(), spread[:, d], OUTCOMES + 1)
-        to_outcomes[:, d] = np.bincount(target, true * sums[:, d], OUTCOMES)
+    true = 1 - sure((sums * model.outcomes[target]).sum(axis=1) + (model.bias - shift)[target])
+    false = -sure(sums @ near.T + (model.bias - shift)[noise])
+    to_sums = true[:, None] * model.outcomes[target] + false @ near
+    spread = (to_sums[:, None, :] * model.weights).reshape(-1)
+    to_context = np.bincount((around.reshape(-1, 1) * SIZE + np.arange(SIZE)).ravel(), spread, (OUTCOMES + 1) * SIZE).reshape(-1, SIZE)
+    hot = np.zeros((OUTCOMES, len(target)))
+    hot[target, np.arange(len(target))] = true
+    to_outcomes, to_bias = hot @ sums, hot.sum(axis=1)
     np.add.at(to_outcomes, noise, false.T @ sums)
-    to_bias = np.bincount(target, true, OUTCOMES) + np.bincount(noise, false.sum(axis=0), OUTCOMES)
-    slopes = [to_context, np.einsum("bd,bcd->cd", to_sums, vectors), to_outcomes, to_bias]
+    np.add.at(to_bias, noise, false.sum(axis=0))
+    slopes = [to_context, (to_sums[:, None, :] * vectors).sum(axis=0), to_outcomes, to_bias]
     for part, slope, step in zip(model.parts(), slopes, steps, strict=True):
         slope /= len(target)
         step += slope**2
@@ -210,12 +220,11 @@ def fit_word_model(docs: DataFrame, vocabulary: Vocabulary) -> WordModel:
             for _, texts in slices(batch.column(0)):
                 hashes, classes, starts = tokens(split_words(texts))
                 outcomes = known.find(hashes, classes)[2]
-                first = np.repeat(starts[:-1], np.diff(starts))
-                chosen = draw.permutation(np.arange(int(draw.integers(STRIDE)), len(outcomes), STRIDE))
+                padded, places = pad(outcomes, starts)
+                chosen = draw.permutation(places[int(draw.integers(STRIDE)) :: STRIDE])
                 for k in range(0, len(chosen), BATCH):
                     at = chosen[k : k + BATCH]
-                    around = np.stack([before(outcomes, at, first[at], d + 1) for d in range(CONTEXT)], axis=1)
-                    contrast(model, steps, outcomes[at], around, draw.choice(OUTCOMES, NOISE, p=known.odds), known.odds)
+                    contrast(model, steps, padded[at], padded[at[:, None] - 1 - np.arange(CONTEXT)], draw.choice(OUTCOMES, NOISE, p=known.odds), known.odds)
                 seen += len(chosen)
         flat = np.concatenate([*(p.ravel() for p in model.parts()), [1.0]]) * seen
         yield from (pa.RecordBatch.from_pylist([row], schema=BLOCK_TYPES) for row in pack_blocks(flat, part))
@@ -244,12 +253,13 @@ def score_texts(docs: DataFrame, training: DataFrame, id_col: str = "doc_id", te
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         (known, model), kinds = shared.value, to_arrow_schema(schema)
+        base_logs = known.base_logs()
         for batch in batches:
             for first_row, texts in slices(batch.column(1)):
                 hashes, classes, starts = tokens(split_words(texts))
                 at, frequent, outcomes = known.find(hashes, classes)
                 logs = model.log_odds(outcomes, starts) + np.where(frequent, known.own_logs[at], 0)
-                base = np.where(frequent, known.base_log(known.counts[at]), 0)
+                base = np.where(frequent, base_logs[at], 0)
                 sums = [np.add.reduceat(x, starts[:-1]) for x in (frequent.astype(np.int64), base, logs)]
                 row = np.repeat(np.arange(len(texts)), np.diff(starts))[~frequent]
                 order = np.lexsort((hashes[~frequent], row))
