@@ -8,7 +8,7 @@ many leaves that takes is calibrated on the sample for a wanted recall.
 from __future__ import annotations
 
 import heapq
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass, field
 
 import numpy as np
@@ -54,8 +54,9 @@ class VectorTree:
     """The tree, and how many leaves a query visits."""
 
     def __init__(self, sample: np.ndarray, neighbours: int, recall: float, seed: int = 5) -> None:
-        self.leaves, self._draw = 0, np.random.default_rng(seed)
+        self.leaves, self._draw, self.sample = 0, np.random.default_rng(seed), sample
         self.root = self._grow(sample)
+        self.sample_leaves = self.leaf_of(sample)
         self.visits = self._calibrate(sample, neighbours, recall)
 
     def _grow(self, points: np.ndarray) -> Node:
@@ -94,9 +95,23 @@ class VectorTree:
                 heapq.heappush(queue, (-score, order, child))
         return found
 
+    def least_scores(self, queries: np.ndarray, visited: list[list[int]], neighbours: int) -> np.ndarray:
+        """A score that enough vectors in each query's leaves reach, as so many of the sample there do.
+
+        One more is asked for, as the query itself may be in the sample, and rounding is allowed for.
+        """
+        if len(self.sample) <= neighbours:
+            return np.full(len(queries), -np.inf)
+        out = np.empty(len(queries))
+        for k, (query, leaves) in enumerate(zip(queries, visited, strict=True)):
+            there = np.zeros(self.leaves, bool)
+            there[leaves] = True
+            out[k] = np.partition(np.where(there[self.sample_leaves], self.sample @ query, -np.inf), -neighbours - 1)[-neighbours - 1]
+        return out - 1e-9 * np.abs(out) - 1e-12
+
     def _calibrate(self, sample: np.ndarray, neighbours: int, recall: float) -> int:
         """The fewest visits that find the wanted share of true neighbours within the sample."""
-        leaves, needed = self.leaf_of(sample), []
+        leaves, needed = self.sample_leaves, []
         for row in self._draw.choice(len(sample), min(TRIALS, len(sample)), replace=False):
             scores = sample @ sample[row]
             scores[row] = -np.inf
@@ -137,8 +152,11 @@ def nearest_vectors(
     shared = vectors.sparkSession.sparkContext.broadcast(VectorTree(np.array(sample), neighbours, recall))
     blocks = T.StructType([T.StructField("leaf", T.IntegerType()), T.StructField("ids", T.ArrayType(id_field.dataType)), T.StructField("packed", T.BinaryType())])
 
-    def into_blocks(search: bool):
-        """Rows of up to ROWS vectors of one leaf: where each lies, or where each query looks."""
+    def into_blocks(search: bool) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+        """Rows of up to ROWS vectors of one leaf: where each lies, or where each query looks.
+
+        Behind a query's vector stands the least score that its neighbours have.
+        """
 
         def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             tree, kinds = shared.value, to_arrow_schema(blocks)
@@ -148,6 +166,7 @@ def nearest_vectors(
                 points, ids = _matrix(batch.column(1)), batch.column(0)
                 if search:
                     found = [tree.best_leaves(p, tree.visits) for p in points]
+                    points = np.column_stack([points, tree.least_scores(points, found, neighbours)])
                     rows, leaves = np.repeat(np.arange(len(points)), [len(f) for f in found]), np.concatenate(found)
                 else:
                     rows, leaves = np.arange(len(points)), tree.leaf_of(points)
@@ -165,10 +184,11 @@ def nearest_vectors(
         for batch in batches:
             for row in batch.to_pylist():
                 own, other = np.array(row["ids"]), np.array(row["query_ids"])
-                scores = np.frombuffer(row["query_packed"]).reshape(len(other), -1) @ np.frombuffer(row["packed"]).reshape(len(own), -1).T
+                asked = np.frombuffer(row["query_packed"]).reshape(len(other), -1)
+                scores = asked[:, :-1] @ np.frombuffer(row["packed"]).reshape(len(own), -1).T
                 scores[other[:, None] == own] = -np.inf
                 least = np.partition(scores, max(0, len(own) - neighbours), axis=1)[:, max(0, len(own) - neighbours)]
-                q, v = np.nonzero((scores >= least[:, None]) & (scores > -np.inf))
+                q, v = np.nonzero((scores >= np.maximum(least, asked[:, -1])[:, None]) & (scores > -np.inf))
                 order = np.lexsort((own[v], -scores[q, v], q))
                 q, v = q[order], v[order]
                 first = np.arange(len(q)) - np.searchsorted(q, q) < neighbours
