@@ -44,7 +44,7 @@ def check_country(country: str) -> CountrySettings:
     """Lower-case ``country`` and return its settings; raise for unsupported codes."""
     if not isinstance(country, str):
         raise ValueError(f"country must be a string, got {country!r}")
-    code = country.strip().lower()
+    code = country.lower()
     if code not in COUNTRIES:
         raise ValueError(f"Unsupported country {country!r}; choose one of {sorted(COUNTRIES)}")
     return COUNTRIES[code]

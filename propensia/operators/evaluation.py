@@ -78,7 +78,7 @@ def roc_auc(rows: DataFrame, score_col: str = "score", target_col: str = "target
     counts = _score_counts(rows.filter(F.col(score_col).isNotNull()), F.col(score_col), F.col(target_col) == 1, [split_col])
     n = counts.count()
     splits = value_splits(counts, "_s", n)
-    bucketed = _bucket_columns(counts.withColumn("_id", F.lit("")), "_s", "_id", splits).drop("_vs").withColumn("_vs", F.lit(""))
+    bucketed = _bucket_columns(counts.withColumn("_id", F.lit("")), "_s", "_id", splits, n).drop("_vs").withColumn("_vs", F.lit(""))
     below = rank_in_buckets(bucketed, [split_col], ["_vb", "_vs"], [F.col("_s")], rank_col="_neg_below", weight_col="_neg")
     return below.groupBy(split_col).agg(
         F.sum(F.col("_pos") * (F.col("_neg_below") + F.col("_neg") / 2.0)).alias("_num"),
@@ -96,7 +96,7 @@ def _curve_points(counts: DataFrame, curve: str) -> DataFrame:
     totals = counts.agg(F.sum("_pos").alias("P"), F.sum("_neg").alias("N")).first()
     P, N = int(totals["P"] or 0), int(totals["N"] or 0)
     splits = value_splits(counts, "_s", n)
-    bucketed = _bucket_columns(counts.withColumn("_id", F.lit("")), "_s", "_id", splits).drop("_vs").withColumn("_vs", F.lit(""))
+    bucketed = _bucket_columns(counts.withColumn("_id", F.lit("")), "_s", "_id", splits, n).drop("_vs").withColumn("_vs", F.lit(""))
     # Running sums of rows strictly below each threshold, then "at or above" = total - below.
     pos_below = rank_in_buckets(bucketed, [], ["_vb", "_vs"], [F.col("_s")], rank_col="_pb", weight_col="_pos")
     both = rank_in_buckets(pos_below, [], ["_vb", "_vs"], [F.col("_s")], rank_col="_nb", weight_col="_neg")
@@ -139,7 +139,7 @@ def roc_curve(rows: DataFrame, score_col: str = "score", target_col: str = "targ
     keyed = curves.withColumn("_key", F.col("fpr") + F.col("tpr")).persist()
     n = keyed.count()
     splits = value_splits(keyed, "_key", n)
-    bucketed = _bucket_columns(keyed, "_key", "curve", splits)
+    bucketed = _bucket_columns(keyed, "_key", "curve", splits, n)
     ranked = rank_in_buckets(bucketed, ["curve"], ["_vb", "_vs"], [F.col("_key")], rank_col="_point")
     return ranked.select("curve", F.col("_point").cast("int").alias("point"), "threshold", "fpr", "tpr")
 

@@ -29,7 +29,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 from pyspark.sql.types import IntegerType, StructField, StructType
 
 from propensia.functions.rule_model import RuleModel
-from propensia.session import bounded_collect, scratch_path
+from propensia.session import bounded_collect, remove_scratch, scratch_path, table_exists
 from propensia.sources.customers import current_rows
 
 BUCKET_COL = "_bucket"
@@ -91,6 +91,7 @@ def _replace_buckets(spark: SparkSession, path: str, rebuilt: DataFrame, buckets
         .partitionBy(BUCKET_COL)
         .parquet(path)
     )
+    remove_scratch(spark, staging)
 
 
 def upsert_rows(spark: SparkSession, path: str, rows: DataFrame, keys: list[str], n_buckets: int = DEFAULT_BUCKETS) -> None:
@@ -102,11 +103,10 @@ def upsert_rows(spark: SparkSession, path: str, rows: DataFrame, keys: list[str]
     bucket = bucket_of(*keys, n_buckets=n_buckets)
     new = rows.withColumn(BUCKET_COL, bucket).persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        try:
-            old = spark.read.parquet(path)
-        except Exception:  # no table yet: the first batch creates it
+        if not table_exists(spark, path):
             new.repartition(BUCKET_COL).write.mode("overwrite").partitionBy(BUCKET_COL).parquet(path)
             return
+        old = spark.read.parquet(path)
         buckets = _touched(new, n_buckets)
         if not buckets:
             return
@@ -203,6 +203,7 @@ def merge_customer_versions(
         rebuilt_households = households_of(rebuilt_members).withColumn(BUCKET_COL, household_bucket(n_buckets))
         _replace_buckets(spark, households_path, rebuilt_households, buckets, "household_id")
         _replace_buckets(spark, members_path, rebuilt_members, buckets, "individual_id")
+        remove_scratch(spark, member_stage)
         return n_changed
     finally:
         changed.unpersist()

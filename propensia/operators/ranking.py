@@ -27,13 +27,12 @@ from propensia.config import N_DECILES
 from propensia.functions.expressions import hashed_key
 
 ROWS_PER_BUCKET = 200_000
-MAX_VALUE_BUCKETS = 4096
 
 
 def _prefix_length(n: int, rows_per_bucket: int = ROWS_PER_BUCKET) -> int:
     """Hex digits of a hash prefix giving buckets of at most ``rows_per_bucket`` rows."""
     length = 1
-    while 16**length * rows_per_bucket < n and length < 6:
+    while 16**length * rows_per_bucket < n:
         length += 1
     return length
 
@@ -68,7 +67,7 @@ def rank_in_buckets(
     else:
         position = F.row_number().over(within) - 1
     return (
-        df.join(F.broadcast(offsets), on=[*group_cols, *bucket_cols], how="inner")
+        df.join(offsets, on=[*group_cols, *bucket_cols], how="inner")
         .withColumn(rank_col, (F.col("_offset") + position).cast("long"))
         .drop("_offset")
     )
@@ -86,7 +85,7 @@ def rank_by_hash(df: DataFrame, group_cols: list[str], hash_col: str, id_col: st
 
 def value_splits(df: DataFrame, value_col: str, n: int, rows_per_bucket: int = ROWS_PER_BUCKET) -> list[float]:
     """Strictly increasing approximate-quantile split points of a value column."""
-    buckets = min(MAX_VALUE_BUCKETS, max(1, math.ceil(n / rows_per_bucket)))
+    buckets = max(1, math.ceil(n / rows_per_bucket))
     if buckets <= 1:
         return []
     probs = [i / buckets for i in range(1, buckets)]
@@ -94,14 +93,14 @@ def value_splits(df: DataFrame, value_col: str, n: int, rows_per_bucket: int = R
     return sorted({float(q) for q in qs if q is not None and not math.isnan(q)})
 
 
-def _bucket_columns(df: DataFrame, value_col: str, id_col: str, splits: list[float]) -> DataFrame:
+def _bucket_columns(df: DataFrame, value_col: str, id_col: str, splits: list[float], n: int) -> DataFrame:
     """Add ``_vb`` (value range index) and ``_vs`` (hash sub-bucket for rows on the range's lower bound)."""
     if not splits:
         return df.withColumn("_vb", F.lit(0.0)).withColumn("_vs", F.lit(""))
     edges = [-math.inf, *splits, math.inf]
     bucketed = Bucketizer(splits=edges, inputCol=value_col, outputCol="_vb").transform(df)
     lower = F.element_at(F.array(*[F.lit(float(e)) for e in edges]), F.col("_vb").cast("int") + 1)
-    sub = F.when(F.col(value_col) == lower, F.substring(hashed_key(id_col), 1, 2)).otherwise(F.lit("zz"))
+    sub = F.when(F.col(value_col) == lower, F.substring(hashed_key(id_col), 1, _prefix_length(n))).otherwise(F.lit("z"))
     return bucketed.withColumn("_vs", sub)
 
 
@@ -111,7 +110,7 @@ def rank_by_value(df: DataFrame, value_col: str, id_col: str, n: int, rank_col:
     ``n`` is the number of rows (used only to size the buckets).
     """
     splits = value_splits(df, value_col, n)
-    bucketed = _bucket_columns(df, value_col, id_col, splits)
+    bucketed = _bucket_columns(df, value_col, id_col, splits, n)
     out = rank_in_buckets(
         bucketed,
         [],

@@ -116,12 +116,13 @@ def anova_f(df: DataFrame, features: list[str], target_col: str = "target") -> d
     """One-way ANOVA F per feature between target classes.
 
     ``F = SSB / (SSW / (n - k))`` from per-class counts, means and population
-    variances (one grouped aggregation).  NULL when undefined, +infinity when
-    SSW = 0 and SSB > 0.
+    variances (one grouped aggregation).  NULL when undefined, as for a constant
+    feature (judged by its extremes, since means are rounded), +infinity when SSW = 0
+    and SSB > 0.
     """
     aggs = [F.count(F.lit(1)).alias("_n")]
     for i, c in enumerate(features):
-        aggs += [F.avg(c).alias(f"m{i}"), F.var_pop(c).alias(f"v{i}")]
+        aggs += [F.avg(c).alias(f"m{i}"), F.var_pop(c).alias(f"v{i}"), F.min(c).alias(f"l{i}"), F.max(c).alias(f"h{i}")]
     groups = df.groupBy(target_col).agg(*aggs).collect()
     n = sum(int(g["_n"]) for g in groups)
     k = len(groups)
@@ -130,7 +131,8 @@ def anova_f(df: DataFrame, features: list[str], target_col: str = "target") -> d
         total = sum(int(g["_n"]) * (g[f"m{i}"] or 0.0) for g in groups) / n if n else 0.0
         ssb = sum(int(g["_n"]) * ((g[f"m{i}"] or 0.0) - total) ** 2 for g in groups)
         ssw = sum(int(g["_n"]) * (g[f"v{i}"] or 0.0) for g in groups)
-        if n - k <= 0:
+        ends = {g[f"{end}{i}"] for g in groups for end in "lh"} - {None}
+        if n - k <= 0 or len(ends) < 2:
             out[c] = None
         elif ssw == 0:
             out[c] = math.inf if ssb > 0 else None

@@ -67,7 +67,7 @@ def shap_values_many_features(spark: SparkSession, data_dir: str, output: str =
     lr = next(s for s in fitted.stages if isinstance(s, LogisticRegressionModel))
     model = AdditiveModel.of_logistic(features, lr.coefficients.toArray().tolist(), lr.intercept, fills, output)
     background = background_sample(train, model, seed=DEFAULT_SPLIT_SEED)
-    return explain(filled.filter(F.col("split") == "test"), model, background, seed=DEFAULT_SPLIT_SEED)
+    return explain(filled.filter(F.col("split") == "test"), model, background, seed=DEFAULT_SPLIT_SEED, method="sampled")
 
 
 # Reference SQL (DuckDB, tables as views under their own names): the labelled

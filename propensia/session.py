@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import re
 import tempfile
 
 from pyspark.sql import DataFrame, SparkSession
@@ -28,7 +29,7 @@ def checkpoint_dir(spark: SparkSession) -> str:
     if configured:
         sc.setCheckpointDir(configured)
         return sc.getCheckpointDir() or configured
-    if not sc.master.startswith("local"):
+    if not re.fullmatch(r"local(\[.*\])?", sc.master):
         raise RuntimeError("Set spark.checkpoint.dir to a folder shared by the cluster")
     sc.setCheckpointDir(tempfile.mkdtemp(prefix="propensia-ckpt-"))
     return sc.getCheckpointDir()
@@ -42,10 +43,25 @@ def scratch_path(spark: SparkSession, name: str) -> str:
     return f"{base.rstrip('/')}/{name}-{uuid.uuid4().hex}"
 
 
-def reliable_checkpoint(df: DataFrame) -> DataFrame:
-    """Materialise ``df`` in the shared checkpoint folder and cut its lineage."""
-    checkpoint_dir(df.sparkSession)
-    return df.checkpoint(eager=True)
+def _file_system(spark: SparkSession, path: str):
+    place = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return place.getFileSystem(spark._jsc.hadoopConfiguration()), place
+
+
+def table_exists(spark: SparkSession, path: str) -> bool:
+    """Whether a folder holds committed data.  A folder that can't be listed raises an error.
+
+    Names that begin with ``_`` or ``.`` are marks of writers, not data, but for partition folders.
+    """
+    system, place = _file_system(spark, path)
+    names = [s.getPath().getName() for s in system.listStatus(place)] if system.exists(place) else []
+    return any("=" in name or name[0] not in "_." for name in names)
+
+
+def remove_scratch(spark: SparkSession, path: str) -> None:
+    """Delete an intermediate table that this run wrote under ``scratch_path``."""
+    system, place = _file_system(spark, path)
+    system.delete(place, True)
 
 
 def bounded_collect(df: DataFrame, limit: int, what: str) -> list:

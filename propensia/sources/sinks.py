@@ -6,14 +6,17 @@ import json
 
 from pyspark.sql import DataFrame, functions as F
 
+from propensia.session import table_exists
+
 
 def write_scores(scores: DataFrame, path: str, partition_col: str = "decile") -> None:
     """Publish a score table as Parquet partitioned by decile; a rerun replaces the folder.
 
-    Dynamic partition overwrite is off, so a rerun never leaves stale deciles.
+    Dynamic partition overwrite is off, so a rerun never leaves stale deciles.  Rows of one
+    decile meet in few files, and large deciles are split over several tasks.
     """
     (
-        scores.repartition(partition_col)
+        scores.hint("rebalance", partition_col)
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "static")
         .partitionBy(partition_col)
@@ -69,10 +72,9 @@ COMMITS = "_commits"
 
 def committed_parts(spark, path: str) -> set[int]:
     """Parts of a resumable table whose write has completed (none if the table is new)."""
-    try:
-        log = spark.read.parquet(f"{path}/{COMMITS}")
-    except Exception:  # nothing committed yet
+    if not table_exists(spark, f"{path}/{COMMITS}"):
         return set()
+    log = spark.read.parquet(f"{path}/{COMMITS}")
     return {int(r[0]) for r in log.select(PART_COL).distinct().collect()}
 
 

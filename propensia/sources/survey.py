@@ -4,9 +4,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from propensia.config import check_country
-
 # Delimiter per survey file extension: tab-separated .txt, comma-separated .csv.
+# Stands for no text at all, so that a quoted empty answer isn't taken for a missing one.
+NO_TEXT = "\u0001"
 DELIMITERS = {".txt": "\t", ".csv": ","}
 
 
@@ -33,7 +33,7 @@ def read_survey(spark: SparkSession, path: str, sep: str | None = None, encoding
         multiLine=True,
         quote='"',
         escape='"',
-        nullValue=None,
+        nullValue=NO_TEXT,
         emptyValue="",
         ignoreLeadingWhiteSpace=False,
         ignoreTrailingWhiteSpace=False,
@@ -41,11 +41,6 @@ def read_survey(spark: SparkSession, path: str, sep: str | None = None, encoding
     )
 
 
-def read_country_survey(spark: SparkSession, country: str, path: str) -> DataFrame:
-    check_country(country)
-    return read_survey(spark, path)
-
-
 def dedupe_survey_responses(survey: DataFrame) -> DataFrame:
     """One row per ``response_id``; repeated deliveries are exact copies."""
     return survey.dropDuplicates(["response_id"])

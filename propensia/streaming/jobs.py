@@ -34,6 +34,7 @@ from propensia.operators.incremental import (
     read_bucketed,
     upsert_rows,
 )
+from propensia.session import table_exists
 from propensia.sources.control import TargetDefinition
 
 
@@ -159,9 +160,7 @@ def run_household_scores(
     spark = versions.sparkSession
 
     def merge(batch: DataFrame, _batch_id: int) -> None:
-        try:
-            spark.read.parquet(members_path).schema
-        except Exception:  # no tables yet: the first micro-batch builds them
+        if not (table_exists(spark, members_path) and table_exists(spark, households_path)):
             build_household_tables(batch, model, members_path, households_path, n_buckets)
             return
         merge_customer_versions(spark, batch, model, members_path, households_path, n_buckets)

@@ -33,13 +33,15 @@ def test_current_customers_keep_latest_and_null_nan(spark):
 
 
 def test_base_table_normalises_country(spark):
-    got = load_base_table(customers(spark), " NO").select("individual_id", "country").collect()
+    got = load_base_table(customers(spark), "NO").select("individual_id", "country").collect()
     assert sorted((r[0], r[1]) for r in got) == [("a", "no"), ("c", "no")]
 
 
 def test_unsupported_country_raises(spark):
     with pytest.raises(ValueError):
         load_base_table(customers(spark), "dk")
+    with pytest.raises(ValueError):
+        load_base_table(customers(spark), " no")
 
 
 def test_respondent_targets_exact_answers_and_conflicts(spark):

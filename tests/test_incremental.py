@@ -1,5 +1,6 @@
 """Bucketed upserts and incremental household rescoring against a full recomputation."""
 
+import pytest
 import datetime as dt
 
 from pyspark.sql import functions as F
@@ -84,3 +85,20 @@ def test_member_scores_follow_the_rule(spark):
 
     assert score == round(1 / (1 + math.exp(-(-0.5 - 0.45))), 6)
     assert score_members(df, ENGAGEMENT_RULE).filter(F.col("score").isNull()).count() == 0
+
+
+def test_failed_read_leaves_the_table_alone(spark, scratch, monkeypatch):
+    from pyspark.sql.readwriter import DataFrameReader
+
+    path = scratch("kept")
+    rows = spark.createDataFrame([(f"k{i}", i) for i in range(8)], "k string, n int")
+    upsert_rows(spark, path, rows, ["k"], n_buckets=3)
+
+    def fail(self, *paths, **options):
+        raise OSError("storage timed out")
+
+    monkeypatch.setattr(DataFrameReader, "parquet", fail)
+    with pytest.raises(OSError):
+        upsert_rows(spark, path, rows.limit(1), ["k"], n_buckets=3)
+    monkeypatch.undo()
+    assert read_bucketed(spark, path, "k").count() == 8
