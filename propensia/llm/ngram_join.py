@@ -153,12 +153,18 @@ def similar_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
 
     entries = _prefixes(docs, n, percent, levels).join(chosen.select("id", "size"), "id").select("id", "size", F.posexplode("prefix").alias("place", "gram"))
     entries = materialise(entries, "ngram-prefixes")
-    entries = materialise(narrowed(entries, "gram", entries.groupBy("gram").count().where("count > 1")), "shared-prefixes")
-
-    centre = entries.groupBy("gram").agg(F.min(F.struct("place", "size", "id")).alias("centre"))
-    near = entries.join(centre, "gram").where((F.col("id") != F.col("centre.id")) & _can_match(percent, F.col("size"), F.col("place"), F.col("centre.size"), F.col("centre.place")))
-    pair = [F.least("id", "centre.id").alias("a"), F.greatest("id", "centre.id").alias("b")]
-    tried = materialise(near.groupBy(*pair).agg(F.min("centre.id").alias("hub")), "central-pairs")
+    entries = narrowed(entries, "gram", entries.groupBy("gram").count().where("count > 1"))
+
+    # Where only two documents share an n-gram, sums tell each about the other.
+    holders = entries.groupBy("gram").agg(F.count("*").alias("holders"), F.sum("size").alias("sizes"), F.sum("place").alias("places"), F.min(F.struct("place", "size", "id")).alias("centre"))
+    size, place = F.col("size"), F.col("place")
+    useful = (F.col("holders") > 2) | ((F.col("holders") == 2) & _can_match(percent, size, place, F.col("sizes") - size, F.col("places") - place))
+    entries = materialise(entries.join(holders, "gram").where(useful).select("gram", "id", "size", "place", "centre"), "shared-prefixes")
+
+    # One central document for each, so that there are no more pairs than documents.
+    near = entries.where((F.col("id") != F.col("centre.id")) & _can_match(percent, size, place, F.col("centre.size"), F.col("centre.place")))
+    near = near.groupBy("id").agg(F.min("centre").alias("centre"))
+    tried = materialise(near.groupBy(F.least("id", "centre.id").alias("a"), F.greatest("id", "centre.id").alias("b")).agg(F.min("centre.id").alias("hub")), "central-pairs")
     links = materialise(_verified(tried.select("a", "b"), docs, chosen, n, percent), "central-links")
 
     hubs = links.join(tried, ["a", "b"]).select(F.explode(F.array("a", "b")).alias("node"), "hub").groupBy("node").agg(F.max(F.col("node") == F.col("hub")).alias("is_hub"), F.min("hub").alias("hub"))
