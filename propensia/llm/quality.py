@@ -36,7 +36,7 @@ def word_features(texts: list[bytes]) -> Sparse:
     found = split_words(texts, NO_WORD)
     rows = np.repeat(np.arange(len(texts)), np.diff(found.bounds))
     both = np.unique((rows << WORD_BITS) | (found.hashes >> np.uint64(64 - WORD_BITS)).astype(np.int64))
-    return both & ((1 << WORD_BITS) - 1), np.searchsorted(both >> WORD_BITS, np.arange(len(texts) + 1))
+    return (both & ((1 << WORD_BITS) - 1)).astype(np.int32), np.searchsorted(both >> WORD_BITS, np.arange(len(texts) + 1))
 
 
 def page_features(texts: list[bytes], pages: list[str]) -> Sparse:
@@ -53,7 +53,7 @@ def page_features(texts: list[bytes], pages: list[str]) -> Sparse:
     said = np.array([[hash_of(part) for part in page.split("\0")] for page in pages], np.uint64)
     bins = [mix(np.uint64(1 + k) * np.uint64(1 << 32) + c.astype(np.uint64)) for k, c in enumerate(columns)]
     every = np.column_stack([*bins, *(mix(said[:, k] + np.uint64(k)) for k in range(said.shape[1]))]) % np.uint64(PAGE_BINS)
-    return every.astype(np.int64).ravel(), np.arange(len(texts) + 1) * every.shape[1]
+    return every.astype(np.int32).ravel(), np.arange(len(texts) + 1) * every.shape[1]
 
 
 def hash_of(part: str) -> int:
@@ -71,7 +71,7 @@ class View:
 
     def raw(self, features: Sparse) -> np.ndarray:
         columns, starts = features
-        sums = np.concatenate([[0], np.cumsum(self.weights[columns])])
+        sums = np.concatenate([[0], np.cumsum(self.weights[columns], dtype=np.float64)])
         return (sums[starts[1:]] - sums[starts[:-1]]) / np.sqrt(np.maximum(np.diff(starts), 1)) + self.bias
 
     def score(self, features: Sparse) -> np.ndarray:
@@ -80,16 +80,16 @@ class View:
     def learn(self, features: Sparse, truth: np.ndarray, sure: np.ndarray) -> None:
         """AdaGrad steps on all rows with weight ``sure``, both classes weighing the same."""
         columns, starts = features
-        rows, scale = np.repeat(np.arange(len(truth)), np.diff(starts)), 1 / np.sqrt(np.maximum(np.diff(starts), 1))
+        rows, scale = np.repeat(np.arange(len(truth), dtype=np.int32), np.diff(starts)), 1 / np.sqrt(np.maximum(np.diff(starts), 1))
         sure = sure * np.where(truth == 1, 0.5 / max(sure[truth == 1].sum(), 1e-9), 0.5 / max(sure[truth == 0].sum(), 1e-9))
         self.weights, self.bias = np.zeros_like(self.weights), 0.0
-        steps, bias_steps = np.full_like(self.weights, 1e-12), 1e-12
+        steps, bias_steps = np.full(len(self.weights), 1e-12), 1e-12
         for _ in range(STEPS):
             wrong = sure * (truth - sigmoid(self.raw(features)))
             slope = np.bincount(columns, (wrong * scale)[rows], len(self.weights)) - 1e-6 * self.weights
             steps += slope**2
             bias_steps += wrong.sum() ** 2
-            self.weights += 0.5 * slope / np.sqrt(steps)
+            self.weights += (0.5 * slope / np.sqrt(steps)).astype(np.float32)
             self.bias += 0.5 * wrong.sum() / np.sqrt(bias_steps)
 
     def calibrate(self, raw: np.ndarray, truth: np.ndarray) -> None:
@@ -126,9 +126,15 @@ class QualityModel:
         return sigmoid(self.words.score(word_features(texts)) + self.page.score(page_features(texts, pages)) - np.log(self.good / (1 - self.good)))
 
 
-def co_train(texts: list[bytes], pages: list[str], labels: list[int | None]) -> QualityModel:
+def joined(parts: list[Sparse]) -> Sparse:
+    """Features of several runs of documents as those of one."""
+    sizes = np.concatenate([np.diff(starts) for _, starts in parts])
+    return np.concatenate([columns for columns, _ in parts]), np.concatenate([[0], np.cumsum(sizes)])
+
+
+def co_train(features: list[Sparse], labels: list[int | None]) -> QualityModel:
     """Learn from labelled documents; the views label the others (None) for each other over rounds."""
-    views, features = [View(np.zeros(1 << WORD_BITS)), View(np.zeros(PAGE_BINS))], [word_features(texts), page_features(texts, pages)]
+    views = [View(np.zeros(1 << WORD_BITS, np.float32)), View(np.zeros(PAGE_BINS, np.float32))]
     given = np.array([-1 if x is None else x for x in labels])
     known = np.flatnonzero(given >= 0)
     checked = known[::4]
@@ -166,10 +172,23 @@ def fit_quality_model(docs: DataFrame, labels: DataFrame, good: Column, id_col:
     wanted = known.where(F.pmod(F.xxhash64("label_id"), F.lit(1_000_000)) / 1_000_000 * n_known < LABELLED)
     some = every.join(wanted, F.col("id") == F.col("label_id")).select("id", "text", "page", "good")
     others = every.where(share * n_docs < UNLABELLED).join(known, F.col("id") == F.col("label_id"), "left_anti").select("id", "text", "page", F.lit(None).cast("int").alias("good"))
-    rows = sorted(some.unionByName(others).toLocalIterator(), key=lambda r: r.id)
-    if len({r.good for r in rows} - {None}) < 2:
+    labels, parts, held = [], [], []
+
+    def take_in() -> None:
+        texts = [(r.text or "").encode() for r in held]
+        parts.append((word_features(texts), page_features(texts, [r.page for r in held])))
+        labels.extend(r.good for r in held)
+        held.clear()
+
+    for row in some.unionByName(others).orderBy("id").toLocalIterator():
+        held.append(row)
+        if len(held) == 200:
+            take_in()
+    if held:
+        take_in()
+    if len(set(labels) - {None}) < 2:
         raise ValueError("Labels of both kinds are needed")
-    return co_train([(r.text or "").encode() for r in rows], [r.page for r in rows], [r.good for r in rows])
+    return co_train([joined([p[k] for p in parts]) for k in range(2)], labels)
 
 
 def score_quality(docs: DataFrame, model: QualityModel, id_col: str = "doc_id", text_col: str = "text", page_cols: tuple[str, ...] = ("source", "lang"), least: float = 0.5) -> DataFrame:
