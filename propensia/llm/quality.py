@@ -7,6 +7,7 @@ about for each other.  In the end their calibrated scores are combined.
 
 from __future__ import annotations
 
+import zlib
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -23,7 +24,9 @@ from propensia.llm.text import mix, slices, split_words
 LABELLED, UNLABELLED = 12_000, 6_000
 #: Features of each view, as a power of two for words.
 WORD_BITS, PAGE_BINS = 18, 1 << 12
-ROUNDS, SHARE, STEPS = 3, 0.15, 60
+ROUNDS, SHARE, STEPS = 3, 0.15, 40
+#: Documents added to each word's count, split like the classes, so that rare words say little.
+SMOOTHING = 30
 #: Words are letters and digits; signs between them belong to the page's shape.
 NO_WORD = ~np.array([chr(b).isalnum() or b >= 128 for b in range(256)])
 LINE, CAPITAL, DIGIT, SPACE = (np.isin(np.arange(256), list(x)) for x in (b"\n", bytes(range(65, 91)), b"0123456789", b" \t\r\n"))
@@ -39,7 +42,7 @@ def word_features(texts: list[bytes]) -> Sparse:
     return (both & ((1 << WORD_BITS) - 1)).astype(np.int32), np.searchsorted(both >> WORD_BITS, np.arange(len(texts) + 1))
 
 
-def page_features(texts: list[bytes], pages: list[str]) -> Sparse:
+def page_features(texts: list[bytes], pages: list[list[str]]) -> Sparse:
     """Bins of what the page says about itself and of the shares of kinds of signs, one column each."""
     data, sizes = np.frombuffer(b"".join(texts) + b" ", np.uint8), np.array([len(t) for t in texts])
     ends = np.cumsum(sizes)
@@ -50,21 +53,22 @@ def page_features(texts: list[bytes], pages: list[str]) -> Sparse:
 
     shares = [share(k) for k in (LINE, CAPITAL, DIGIT, SPACE, NO_WORD & ~SPACE)]
     columns = [np.log2(sizes + 1).astype(int), *((20 * np.sqrt(s)).astype(int) for s in shares)]
-    said = np.array([[hash_of(part) for part in page.split("\0")] for page in pages], np.uint64)
+    said = np.array([[zlib.crc32(part.encode()) for part in page] for page in pages], np.uint64)
     bins = [mix(np.uint64(1 + k) * np.uint64(1 << 32) + c.astype(np.uint64)) for k, c in enumerate(columns)]
     every = np.column_stack([*bins, *(mix(said[:, k] + np.uint64(k)) for k in range(said.shape[1]))]) % np.uint64(PAGE_BINS)
     return every.astype(np.int32).ravel(), np.arange(len(texts) + 1) * every.shape[1]
 
 
-def hash_of(part: str) -> int:
-    return int(split_words([part.encode()], np.arange(256) == 32).hashes.sum(dtype=np.uint64)) if part else 0
-
-
 @dataclass
 class View:
-    """A logistic classifier over sparse 0/1 features, with a calibration of its scores."""
+    """A logistic classifier over sparse 0/1 features, with a calibration of its scores.
+
+    If ``by_contrast``, features count by the square of their log ratio between the classes.
+    A few telling words then outweigh the many others of a long text.
+    """
 
     weights: np.ndarray
+    by_contrast: bool = False
     bias: float = 0.0
     slope: float = 1.0
     shift: float = 0.0
@@ -81,16 +85,29 @@ class View:
         """AdaGrad steps on all rows with weight ``sure``, both classes weighing the same."""
         columns, starts = features
         rows, scale = np.repeat(np.arange(len(truth), dtype=np.int32), np.diff(starts)), 1 / np.sqrt(np.maximum(np.diff(starts), 1))
+        value = self._contrast(columns, rows, truth, sure) if self.by_contrast else np.ones(len(self.weights))
         sure = sure * np.where(truth == 1, 0.5 / max(sure[truth == 1].sum(), 1e-9), 0.5 / max(sure[truth == 0].sum(), 1e-9))
-        self.weights, self.bias = np.zeros_like(self.weights), 0.0
-        steps, bias_steps = np.full(len(self.weights), 1e-12), 1e-12
+        own, self.bias = np.full(len(value), float(self.by_contrast)), 0.0
+        steps, bias_steps = np.full(len(value), 1e-12), 1e-12
         for _ in range(STEPS):
+            self.weights = (own * value).astype(np.float32)
             wrong = sure * (truth - sigmoid(self.raw(features)))
-            slope = np.bincount(columns, (wrong * scale)[rows], len(self.weights)) - 1e-6 * self.weights
+            slope = np.bincount(columns, (wrong * scale)[rows], len(value)) * value - 1e-6 * own
             steps += slope**2
             bias_steps += wrong.sum() ** 2
-            self.weights += (0.5 * slope / np.sqrt(steps)).astype(np.float32)
+            own += 0.5 * slope / np.sqrt(steps)
             self.bias += 0.5 * wrong.sum() / np.sqrt(bias_steps)
+        self.weights = (own * value).astype(np.float32)
+
+    def _contrast(self, columns: np.ndarray, rows: np.ndarray, truth: np.ndarray, sure: np.ndarray) -> np.ndarray:
+        """Squared log ratio of each feature's shares of both classes, with its sign."""
+        logs, total = [], max(sure.sum(), 1e-9)
+        for kind in (0, 1):
+            held = sure * (truth == kind)
+            size = max(held.sum(), 1e-9)
+            logs.append(np.log((np.bincount(columns, held[rows], len(self.weights)) + SMOOTHING * size / total) / size))
+        ratio = logs[1] - logs[0]
+        return ratio * np.abs(ratio)
 
     def calibrate(self, raw: np.ndarray, truth: np.ndarray) -> None:
         """Platt scaling by Newton steps on scores of rows that weren't learnt from."""
@@ -121,20 +138,19 @@ class QualityModel:
     page: View
     good: float
 
-    def probability(self, texts: list[bytes], pages: list[str]) -> np.ndarray:
+    def probability(self, texts: list[bytes], pages: list[list[str]]) -> np.ndarray:
         """Both views' evidence added up, with the common share of good documents counted once."""
         return sigmoid(self.words.score(word_features(texts)) + self.page.score(page_features(texts, pages)) - np.log(self.good / (1 - self.good)))
 
 
-def joined(parts: list[Sparse]) -> Sparse:
-    """Features of several runs of documents as those of one."""
-    sizes = np.concatenate([np.diff(starts) for _, starts in parts])
-    return np.concatenate([columns for columns, _ in parts]), np.concatenate([[0], np.cumsum(sizes)])
+def joined(parts: list[bytes]) -> Sparse:
+    """Packed features of single documents as those of all together."""
+    return np.frombuffer(b"".join(parts), np.int32), np.cumsum([0, *(len(p) // 4 for p in parts)])
 
 
 def co_train(features: list[Sparse], labels: list[int | None]) -> QualityModel:
     """Learn from labelled documents; the views label the others (None) for each other over rounds."""
-    views = [View(np.zeros(1 << WORD_BITS, np.float32)), View(np.zeros(PAGE_BINS, np.float32))]
+    views = [View(np.zeros(1 << WORD_BITS, np.float32), by_contrast=True), View(np.zeros(PAGE_BINS, np.float32))]
     given = np.array([-1 if x is None else x for x in labels])
     known = np.flatnonzero(given >= 0)
     checked = known[::4]
@@ -157,11 +173,28 @@ def co_train(features: list[Sparse], labels: list[int | None]) -> QualityModel:
 
 
 def _page(columns: tuple[str, ...]) -> Column:
-    return F.concat_ws("\0", *(F.coalesce(F.col(c).cast("string"), F.lit("")) for c in columns)) if columns else F.lit("")
+    return F.array(*(F.coalesce(F.col(c).cast("string"), F.lit("")) for c in columns)).cast("array<string>")
+
+
+def _packed_features(docs: DataFrame) -> DataFrame:
+    """``id, good, words, page``: each document's features of both views, computed where its text lies."""
+    schema = T.StructType([docs.schema["id"], *T.StructType.fromDDL("good int, words binary, page binary").fields])
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        kinds = to_arrow_schema(schema)
+        for batch in batches:
+            for first, texts in slices(batch.column(1)):
+                here = batch.slice(first, len(texts))
+                views = word_features(texts), page_features(texts, here.column(2).to_pylist())
+                packed = [pa.array([columns[a:b].tobytes() for a, b in zip(starts[:-1], starts[1:], strict=True)], pa.binary()) for columns, starts in views]
+                yield pa.record_batch([here.column(0), here.column(3), *packed], schema=kinds)
+
+    return docs.select("id", "text", "page", "good").mapInArrow(run, schema)
 
 
 def fit_quality_model(docs: DataFrame, labels: DataFrame, good: Column, id_col: str = "doc_id", text_col: str = "text", page_cols: tuple[str, ...] = ("source", "lang")) -> QualityModel:
     """Train on at most LABELLED rows with a label and UNLABELLED without, chosen by a hash of the id.
+    Their features are computed in tasks; only those reach Spark's driver, where the views learn.
 
     ``good`` is a condition on the columns of ``labels``; where it is null, the row has no label.
     """
@@ -172,23 +205,11 @@ def fit_quality_model(docs: DataFrame, labels: DataFrame, good: Column, id_col:
     wanted = known.where(F.pmod(F.xxhash64("label_id"), F.lit(1_000_000)) / 1_000_000 * n_known < LABELLED)
     some = every.join(wanted, F.col("id") == F.col("label_id")).select("id", "text", "page", "good")
     others = every.where(share * n_docs < UNLABELLED).join(known, F.col("id") == F.col("label_id"), "left_anti").select("id", "text", "page", F.lit(None).cast("int").alias("good"))
-    labels, parts, held = [], [], []
-
-    def take_in() -> None:
-        texts = [(r.text or "").encode() for r in held]
-        parts.append((word_features(texts), page_features(texts, [r.page for r in held])))
-        labels.extend(r.good for r in held)
-        held.clear()
-
-    for row in some.unionByName(others).orderBy("id").toLocalIterator():
-        held.append(row)
-        if len(held) == 200:
-            take_in()
-    if held:
-        take_in()
-    if len(set(labels) - {None}) < 2:
+    rows = _packed_features(some.unionByName(others)).orderBy("id").collect()
+    given = [r.good for r in rows]
+    if len(set(given) - {None}) < 2:
         raise ValueError("Labels of both kinds are needed")
-    return co_train([joined([p[k] for p in parts]) for k in range(2)], labels)
+    return co_train([joined([r.words for r in rows]), joined([r.page for r in rows])], given)
 
 
 def score_quality(docs: DataFrame, model: QualityModel, id_col: str = "doc_id", text_col: str = "text", page_cols: tuple[str, ...] = ("source", "lang"), least: float = 0.5) -> DataFrame:

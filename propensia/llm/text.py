@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -20,6 +21,7 @@ HASHED = 1 << 18
 #: Rows of 64 bits in the broadcast filter of keys.
 FILTER_WORDS = 1 << 18
 FACTOR = 0x9E3779B97F4A7C15
+INVERSE = pow(FACTOR, -1, 1 << 64)
 
 
 def materialise(df: DataFrame, name: str) -> DataFrame:
@@ -74,6 +76,7 @@ class Words:
         return len(self.bounds) - 1
 
 
+@lru_cache(maxsize=2)
 def _powers(base: int, count: int) -> np.ndarray:
     out = np.full(count, base % (1 << 64), np.uint64)
     out[:1] = 1
@@ -83,12 +86,12 @@ def _powers(base: int, count: int) -> np.ndarray:
 def _hashes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
     """A polynomial of each word's byte values, from sums over all bytes up to its two ends."""
     out, first = np.empty(len(starts), np.uint64), 0
-    up, down = _powers(FACTOR, HASHED), _powers(pow(FACTOR, -1, 1 << 64), HASHED)
+    up, down = _powers(FACTOR, HASHED), _powers(INVERSE, HASHED)
     while first < len(starts):
         last = max(first + 1, int(np.searchsorted(ends, starts[first] + HASHED - 1, "right")))
         base, size = starts[first], int(ends[last - 1] - starts[first])
         if size > len(up):
-            up, down = _powers(FACTOR, size), _powers(pow(FACTOR, -1, 1 << 64), size)
+            up, down = _powers.__wrapped__(FACTOR, size), _powers.__wrapped__(INVERSE, size)
         sums = np.zeros(size + 1, np.uint64)
         np.cumsum(BYTE_VALUES[data[base : base + size]] * up[:size], out=sums[1:])
         at = starts[first:last] - base
