@@ -93,20 +93,11 @@ def _can_match(percent: int, size_a: Column, place_a: Column, size_b: Column, pl
     return (shorter * 100 >= longer * percent) & (rest * (100 + percent) >= (size_a + size_b) * percent)
 
 
-def _sets(docs: DataFrame, n: int) -> DataFrame:
-    """``id, ngrams``: the whole packed set of each document."""
-    schema = T.StructType([docs.schema["id"], T.StructField("ngrams", T.BinaryType())])
-
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        kinds = to_arrow_schema(schema)
-        for batch in batches:
-            yield pa.record_batch([batch.column(0), pa.array([found.tobytes() for found in ngram_sets(batch.column(1), n)], kinds.field(1).type)], schema=kinds)
-
-    return docs.mapInArrow(run, schema)
-
-
 def _verified(pairs: DataFrame, docs: DataFrame, profiles: DataFrame, n: int, percent: int) -> DataFrame:
-    """Of distinct pairs ``a, b``, those whose sets are similar enough; each is compared once."""
+    """Of distinct pairs ``a, b``, those whose sets are similar enough; each is compared once.
+
+    Texts travel to the pairs, not their sets of hashes, which take up thrice the space when compressed.
+    """
 
     def side(name: str) -> DataFrame:
         return profiles.select(F.col("id").alias(name), F.col("size").alias(f"size_{name}"), F.col("ranges").alias(f"ranges_{name}"))
@@ -114,14 +105,13 @@ def _verified(pairs: DataFrame, docs: DataFrame, profiles: DataFrame, n: int, pe
     apart = F.aggregate(F.zip_with("ranges_a", "ranges_b", lambda x, y: F.abs(x - y)), F.lit(0), lambda x, y: x + y)
     likely = pairs.join(side("a"), "a").join(side("b"), "b").where(apart * (100 + percent) <= (F.col("size_a") + F.col("size_b")) * (100 - percent)).select("a", "b")
     likely = materialise(likely, "likely-pairs")
-    sets = materialise(_sets(narrowed(docs, "id", likely.select(F.explode(F.array("a", "b")).alias("id"))), n), "ngram-sets")
-    both = likely.join(sets.select(F.col("id").alias("a"), F.col("ngrams").alias("ngrams_a")), "a").join(sets.select(F.col("id").alias("b"), F.col("ngrams").alias("ngrams_b")), "b").select("a", "b", "ngrams_a", "ngrams_b")
+    texts = narrowed(docs, "id", likely.select(F.explode(F.array("a", "b")).alias("id")))
+    both = likely.join(texts.select(F.col("id").alias("a"), F.col("text").alias("text_a")), "a").join(texts.select(F.col("id").alias("b"), F.col("text").alias("text_b")), "b").select("a", "b", "text_a", "text_b")
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             similar = []
-            for x, y in zip(batch.column(2), batch.column(3), strict=True):
-                x, y = np.frombuffer(x.as_buffer(), np.uint64), np.frombuffer(y.as_buffer(), np.uint64)
+            for x, y in zip(ngram_sets(batch.column(2), n), ngram_sets(batch.column(3), n), strict=True):
                 common = len(np.intersect1d(x, y, assume_unique=True))
                 similar.append(100 * common >= percent * (len(x) + len(y) - common))
             yield batch.select([0, 1]).filter(pa.array(similar, pa.bool_()))
