@@ -205,7 +205,7 @@ def fit_quality_model(docs: DataFrame, labels: DataFrame, good: Column, id_col:
     wanted = known.where(F.pmod(F.xxhash64("label_id"), F.lit(1_000_000)) / 1_000_000 * n_known < LABELLED)
     some = every.join(wanted, F.col("id") == F.col("label_id")).select("id", "text", "page", "good")
     others = every.where(share * n_docs < UNLABELLED).join(known, F.col("id") == F.col("label_id"), "left_anti").select("id", "text", "page", F.lit(None).cast("int").alias("good"))
-    rows = _packed_features(some.unionByName(others)).orderBy("id").collect()
+    rows = sorted(_packed_features(some.unionByName(others)).collect(), key=lambda r: (r.id is not None, r.id))
     given = [r.good for r in rows]
     if len(set(given) - {None}) < 2:
         raise ValueError("Labels of both kinds are needed")
