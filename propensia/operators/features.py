@@ -65,10 +65,10 @@ def to_double_features(df: DataFrame, features: list[str], keep: list[str]) -> D
 _NON_WORD = re.compile(r"[^A-Za-z0-9_]")
 
 
-def reset_names(names: list[str]) -> list[str]:
+def reset_names(names: list[str], prefixed: bool = True) -> list[str]:
     """Plain, unique identifiers for step-prefixed feature names.
 
-    Strip text up to and including the first ``__``, replace every character
+    Strip text up to and including the first ``__`` (if ``prefixed``), replace every character
     outside ``[A-Za-z0-9_]`` with ``_`` and number case-insensitive repeats
     ``_2``, ``_3`` … in input order.
     """
@@ -76,7 +76,7 @@ def reset_names(names: list[str]) -> list[str]:
     seen: set[str] = set()
     counts: dict[str, int] = {}
     for name in names:
-        base = name.split("__", 1)[1] if "__" in name else name
+        base = name.split("__", 1)[1] if prefixed and "__" in name else name
         base = _NON_WORD.sub("_", base)
         key = base.lower()
         candidate = base

@@ -68,8 +68,8 @@ class CategoricalEncoderModel(_JsonStage):
         new_cols = []
         for c in inputs:
             if c in vocab:
-                for level in vocab[c]:
-                    new_cols.append(F.when(col(c) == F.lit(level), 1.0).otherwise(0.0).alias(f"{c}_{level}"))
+                for level, name in zip(vocab[c], s["level_names"][c], strict=True):
+                    new_cols.append(F.when(col(c) == F.lit(level), 1.0).otherwise(0.0).alias(name))
             elif c in types and is_numeric_type(types[c]):
                 new_cols.append(as_double(c, types[c]).alias(c))
         passthrough = [col(c) for c in dataset.columns if c not in inputs]
@@ -87,13 +87,25 @@ def fit_encoder(train: DataFrame, features: list[str], max_levels: int = DEFAULT
     text = [c for c in inputs if isinstance(types[c], StringType)]
     levels = fit_levels(train, text, max_levels)
     vocab = {c: sorted(r[1] for r in levels if r[0] == c) for c in text}
+    taken = {c.lower() for c in train.columns if c not in text}
+    names = {c: [_free_name(f"{c}_{level}", taken) for level in vocab[c]] for c in text}
     outputs: list[str] = []
     for c in inputs:
         if c in vocab:
-            outputs += [f"{c}_{lv}" for lv in vocab[c]]
+            outputs += names[c]
         elif is_numeric_type(types[c]):
             outputs.append(c)
-    return CategoricalEncoderModel.of(vocabulary=vocab, input_features=inputs, output_features=outputs)
+    return CategoricalEncoderModel.of(vocabulary=vocab, level_names=names, input_features=inputs, output_features=outputs)
+
+
+def _free_name(name: str, taken: set[str]) -> str:
+    """``name``, numbered if a column in ``taken`` differs from it only in letter case."""
+    free, k = name, 1
+    while free.lower() in taken:
+        k += 1
+        free = f"{name}_{k}"
+    taken.add(free.lower())
+    return free
 
 
 def fit_levels(train: DataFrame, text: list[str], max_levels: int = DEFAULT_MAX_LEVELS) -> list[tuple[str, str, int]]:
@@ -109,7 +121,7 @@ def fit_levels(train: DataFrame, text: list[str], max_levels: int = DEFAULT_MAX_
 
 
 class ColumnNameResetterModel(_JsonStage):
-    """Rename feature columns to plain unique identifiers (see ``reset_names``)."""
+    """Rename feature columns to plain unique identifiers; no step of the chain adds a prefix to strip."""
 
     def _transform(self, dataset: DataFrame) -> DataFrame:
         mapping: dict[str, str] = dict(self.stats["mapping"])
@@ -117,7 +129,7 @@ class ColumnNameResetterModel(_JsonStage):
 
 
 def fit_name_reset(features: list[str]) -> ColumnNameResetterModel:
-    new = reset_names(features)
+    new = reset_names(features, prefixed=False)
     return ColumnNameResetterModel.of(mapping=[[a, b] for a, b in zip(features, new)], output_features=new)
 
 
