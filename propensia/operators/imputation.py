@@ -14,12 +14,15 @@ from propensia.operators.ranking import rank_in_buckets, value_splits
 
 
 def fit_means(df: DataFrame, features: list[str]) -> dict[str, tuple[int, float | None]]:
-    """``feature -> (non-null count, mean of non-null values)`` for double columns."""
+    """``feature -> (non-null count, mean of non-null values)`` for double columns.
+
+    Rounding never takes a mean past the values, so a filled constant stays constant.
+    """
     if not features:
         return {}
     aggs = []
     for i, c in enumerate(features):
-        aggs += [F.count(c).alias(f"n{i}"), F.avg(c).alias(f"m{i}")]
+        aggs += [F.count(c).alias(f"n{i}"), F.greatest(F.min(c), F.least(F.max(c), F.avg(c))).alias(f"m{i}")]
     row = df.agg(*aggs).first()
     return {c: (int(row[f"n{i}"]), row[f"m{i}"]) for i, c in enumerate(features)}
 
