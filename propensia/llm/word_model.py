@@ -31,8 +31,8 @@ HEAD_WORDS = 1 << 17
 WORD_OUTCOMES, CLASS_OUTCOMES = 160, 96
 #: Tokens before a token that predict it, and the length of their vectors.
 CONTEXT, SIZE = 8, 16
-#: Every so many-th token of a text is learnt, with so many noise words for each batch.
-STRIDE, NOISE, BATCH, RATE = 8, 64, 512, 0.1
+#: Noise words for each batch of tokens, and the rate of learning.
+NOISE, BATCH, RATE = 64, 512, 0.1
 SMALL = np.frombuffer(bytes(range(256)).lower(), np.uint8).astype(np.int32)
 OUTCOMES = WORD_OUTCOMES + CLASS_OUTCOMES
 
@@ -183,25 +183,29 @@ def pad(outcomes: np.ndarray, starts: np.ndarray) -> tuple[np.ndarray, np.ndarra
 
 
 def contrast(model: WordModel, steps: list[np.ndarray], target: np.ndarray, around: np.ndarray, noise: np.ndarray, odds: np.ndarray) -> None:
-    """One AdaGrad step that tells true tokens from noise words drawn by ``odds``."""
-    vectors = model.context.take(around, axis=0)
-    sums = (vectors * model.weights).sum(axis=1)
-    shift, near = np.log(NOISE * odds), model.outcomes[noise]
+    """One AdaGrad step that tells true tokens from noise words drawn by ``odds``.
+
+    ``around`` has a row for each distance.
+    """
+    keys = around + np.arange(CONTEXT)[:, None] * (OUTCOMES + 1)
+    sums = (model.context * model.weights[:, None]).reshape(-1, SIZE).take(keys, axis=0).sum(axis=0)
+    shift, own, near = np.log(NOISE * odds), model.outcomes.take(target, axis=0), model.outcomes.take(noise, axis=0)
 
     def sure(x: np.ndarray) -> np.ndarray:
         return 1 / (1 + np.exp(-np.clip(x, -30, 30)))
 
-    true = 1 - sure((sums * model.outcomes[target]).sum(axis=1) + (model.bias - shift)[target])
+    true = 1 - sure(np.einsum("ij,ij->i", sums, own) + (model.bias - shift)[target])
     false = -sure(sums @ near.T + (model.bias - shift)[noise])
-    to_sums = true[:, None] * model.outcomes[target] + false @ near
-    spread = (to_sums[:, None, :] * model.weights).reshape(-1)
-    to_context = np.bincount((around.reshape(-1, 1) * SIZE + np.arange(SIZE)).ravel(), spread, (OUTCOMES + 1) * SIZE).reshape(-1, SIZE)
-    hot = np.zeros((OUTCOMES, len(target)))
+    to_sums = true[:, None] * own + false @ near
+    by_key = np.zeros(CONTEXT * (OUTCOMES + 1) * SIZE, np.float32)
+    np.add.at(by_key, (keys[..., None] * SIZE + np.arange(SIZE)).ravel(), np.broadcast_to(to_sums, (CONTEXT, *to_sums.shape)).ravel())
+    by_key = by_key.reshape(CONTEXT, -1, SIZE)
+    hot = np.zeros((OUTCOMES, len(target)), np.float32)
     hot[target, np.arange(len(target))] = true
     to_outcomes, to_bias = hot @ sums, hot.sum(axis=1)
     np.add.at(to_outcomes, noise, false.T @ sums)
     np.add.at(to_bias, noise, false.sum(axis=0))
-    slopes = [to_context, (to_sums[:, None, :] * vectors).sum(axis=0), to_outcomes, to_bias]
+    slopes = [(by_key * model.weights[:, None]).sum(axis=0), (by_key * model.context).sum(axis=1), to_outcomes, to_bias]
     for part, slope, step in zip(model.parts(), slopes, steps, strict=True):
         slope /= len(target)
         step += slope**2
@@ -209,24 +213,25 @@ def contrast(model: WordModel, steps: list[np.ndarray], target: np.ndarray, arou
 
 
 def fit_word_model(docs: DataFrame, vocabulary: Vocabulary) -> WordModel:
-    """Train in every task on every text of its part, then average by the number of examples."""
+    """Train in every task on every token of its part, then average by the number of tokens."""
     shared = docs.sparkSession.sparkContext.broadcast(vocabulary)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         known, part = shared.value, TaskContext.get().partitionId()
-        model, draw, seen = WordModel.start(known.odds), np.random.default_rng(part), 0
+        model, draw, seen = WordModel(*(p.astype(np.float32) for p in WordModel.start(known.odds).parts())), np.random.default_rng(part), 0
+        odds = known.odds.astype(np.float32)
         steps = [np.full_like(p, 1e-4) for p in model.parts()]
         for batch in batches:
             for _, texts in slices(batch.column(0)):
                 hashes, classes, starts = tokens(split_words(texts))
                 outcomes = known.find(hashes, classes)[2]
                 padded, places = pad(outcomes, starts)
-                chosen = draw.permutation(places[int(draw.integers(STRIDE)) :: STRIDE])
+                chosen = draw.permutation(places)
                 for k in range(0, len(chosen), BATCH):
                     at = chosen[k : k + BATCH]
-                    contrast(model, steps, padded[at], padded[at[:, None] - 1 - np.arange(CONTEXT)], draw.choice(OUTCOMES, NOISE, p=known.odds), known.odds)
+                    contrast(model, steps, padded[at], padded[at - 1 - np.arange(CONTEXT)[:, None]], draw.choice(OUTCOMES, NOISE, p=known.odds), odds)
                 seen += len(chosen)
-        flat = np.concatenate([*(p.ravel() for p in model.parts()), [1.0]]) * seen
+        flat = np.concatenate([*(p.ravel() for p in model.parts()), [1.0]]).astype(np.float64) * seen
         yield from (pa.RecordBatch.from_pylist([row], schema=BLOCK_TYPES) for row in pack_blocks(flat, part))
 
     rows = materialise(docs.select("text").mapInArrow(run, BLOCK_SCHEMA), "word-models")

@@ -196,6 +196,13 @@ def test_word_model_beats_counts_and_is_exact_about_them(spark):
     assert all(r.score < 0 for r in rows)
 
 
+def test_word_model_learns_from_every_token(spark):
+    texts = [" ".join(WORDS[(i + k) % 30] for k in range(40)) for i in range(150)]
+    docs = table(spark, texts).coalesce(1)
+    rows = score_texts(docs, docs).collect()
+    assert sum(r.score for r in rows) / sum(r.n_tokens for r in rows) > -0.9
+
+
 def test_quality_on_documents_without_a_label(spark):
     draw = np.random.default_rng(5)
     texts = [prose(draw, 60) if i % 3 else " | ".join(draw.choice(WORDS, 40)) + " $$$" for i in range(300)] + ODD
