@@ -2,13 +2,15 @@
 
 The model predicts a token from a weighted sum of the vectors of the tokens before it.  It
 tells apart the most frequent words and, for all others, classes of words with the same last
-two bytes; within a class, words are as probable as they are frequent.  Counts cover every
-training text.  Each task trains on its own texts from a common start, and the results are
+two bytes.  Within a class, the same sum decides at each branch of a binary tree of words.  Words
+too rare for a leaf of their own share one, in which they are as probable as they are frequent.
+Counts cover every training text.  Each task trains on its own texts from a common start, and the results are
 averaged.
 """
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -25,14 +27,17 @@ from propensia.llm.totals import BLOCK_SCHEMA, BLOCK_TYPES, pack_blocks, sum_blo
 
 #: Hash and class of the token that ends every text.
 END, END_CLASS = 0, 1 << 16
-#: Words that every task knows the counts of; rarer ones are looked up by a join.
-HEAD_WORDS = 1 << 17
+#: Words that every task knows: so many, or so many times the root of the number of distinct words
+#: if that is more.  Rarer ones are looked up by a join.
+HEAD_WORDS, HEAD_GROWTH = 1 << 17, 200
 #: Outcomes that the model tells apart: frequent words, then classes of the others.
 WORD_OUTCOMES, CLASS_OUTCOMES = 160, 96
 #: Tokens before a token that predict it, and the length of their vectors.
 CONTEXT, SIZE = 8, 16
 #: Noise words for each batch of tokens, and the rate of learning.
 NOISE, BATCH, RATE = 64, 512, 0.1
+#: What the squared slopes of branches begin with: rarely visited ones stay close to plain frequency.
+CAUTION = 1e-2
 SMALL = np.frombuffer(bytes(range(256)).lower(), np.uint8).astype(np.int32)
 OUTCOMES = WORD_OUTCOMES + CLASS_OUTCOMES
 
@@ -63,6 +68,47 @@ def count_words(docs: DataFrame) -> DataFrame:
     return docs.select("text").mapInArrow(run, "word long, class long, n long").groupBy("word").agg(F.max("class").alias("class"), F.sum("n").alias("n"))
 
 
+@dataclass
+class WordTrees:
+    """A binary tree for each group of leaves, as the branches above each leaf."""
+
+    paths: np.ndarray  # numbers of branches from 1, negative where the leaf is on the left
+    bounds: np.ndarray  # of each leaf's part of the paths
+    bias: np.ndarray  # of branches: log odds of the right side by weight alone
+
+    @classmethod
+    def grow(cls, groups: np.ndarray, weights: np.ndarray) -> WordTrees:
+        """Halve each group by weight until every leaf is alone, so that heavy leaves have short paths."""
+        order = np.lexsort((-weights, groups))
+        total = np.concatenate([[0], np.cumsum(weights[order])])
+        edges = np.flatnonzero(np.diff(groups[order], prepend=-1, append=-1))
+        low, high, count = edges[:-1], edges[1:], 0
+        leaves, paths, bias = [order[:0]], [order[:0]], [total[:0]]
+        while (wide := high - low > 1).any():
+            low, high = low[wide], high[wide]
+            middle = np.clip(np.searchsorted(total, (total[low] + total[high]) / 2), low + 1, high - 1)
+            branch, at = spans(low, high)
+            leaves.append(order[at])
+            paths.append(np.where(at >= middle[branch], 1, -1) * (count + 1 + branch))
+            bias.append(np.log((total[high] - total[middle]) / (total[middle] - total[low])))
+            low, high, count = np.concatenate([low, middle]), np.concatenate([middle, high]), count + len(low)
+        leaf = np.concatenate(leaves)
+        order = np.argsort(leaf, kind="stable")
+        return cls(np.concatenate(paths)[order].astype(np.int32), np.searchsorted(leaf[order], np.arange(len(groups) + 1)), np.concatenate(bias))
+
+    def above(self, leaves: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """For each branch above each of the leaves: which of them, the branch, and the side as -1 or 1."""
+        row, at = spans(self.bounds[leaves], self.bounds[leaves + 1])
+        return row, np.abs(self.paths[at]) - 1, np.sign(self.paths[at]).astype(np.float32)
+
+
+def spans(low: np.ndarray, high: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """All whole numbers from each ``low`` up to its ``high``, after the index of the pair."""
+    sizes = high - low
+    row = np.repeat(np.arange(len(low)), sizes)
+    return row, np.arange(len(row)) + (low - np.cumsum(sizes) + sizes)[row]
+
+
 @dataclass
 class Vocabulary:
     """What tasks know about words: frequent ones with counts, and totals of the classes."""
@@ -72,32 +118,36 @@ class Vocabulary:
     hashes: np.ndarray  # of frequent words, sorted
     counts: np.ndarray
     outcomes: np.ndarray  # of frequent words: their own or their class's
-    own_logs: np.ndarray  # log10 of a frequent word's share of its outcome
+    leaves: np.ndarray  # of frequent words; the first leaves are for the other words of each outcome
+    trees: WordTrees
     class_outcomes: np.ndarray  # by class
-    known_logs: list[float]  # by outcome: log10 of the share of known words over their tokens
-    unseen_logs: list[float]  # by outcome: log10 of the share of unseen words
+    known_logs: list[float]  # by outcome: log10 of the share of known words in its first leaf over their tokens
+    unseen_logs: list[float]  # by outcome: log10 of the share of unseen words in its first leaf
     odds: np.ndarray  # of outcomes in the training texts
 
     def base_logs(self) -> np.ndarray:
         """log10 of the smoothed share of each frequent word in all tokens."""
         return np.log10((self.counts + 0.1) / (self.n_tokens + 0.1 * (self.n_words + 1)))
 
-    def find(self, hashes: np.ndarray, classes: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """Index among the frequent words, whether it is one, and the outcome, for each token."""
+    def find(self, hashes: np.ndarray, classes: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+        """Index among the frequent words, whether it is one, the outcome and the leaf, for each token."""
         at = np.minimum(np.searchsorted(self.hashes, hashes), len(self.hashes) - 1)
         frequent = self.hashes[at] == hashes
-        return at, frequent, np.where(frequent, self.outcomes[at], self.class_outcomes[classes])
+        outcomes = np.where(frequent, self.outcomes[at], self.class_outcomes[classes])
+        return at, frequent, outcomes, np.where(frequent, self.leaves[at], outcomes)
 
 
 def build_vocabulary(counts: DataFrame) -> Vocabulary:
     """Gather the frequent words and class totals from the counts of all words.
 
-    What comes to the driver is bounded: HEAD_WORDS words, 65,537 classes, and a histogram of
-    counts on a logarithmic scale that tells how frequent a word must be.
+    What comes to the driver grows at most with the root of the number of words: the frequent
+    ones, 65,537 classes, and a histogram of counts on a logarithmic scale that tells how frequent
+    a word must be.
     """
     step = F.floor(F.log2("n") * 16).cast("int")
-    room, least = HEAD_WORDS, 1 << 30
-    for row in counts.groupBy(step.alias("step")).count().orderBy(F.desc("step")).collect():
+    sizes = counts.groupBy(step.alias("step")).count().orderBy(F.desc("step")).collect()
+    room, least = max(HEAD_WORDS, HEAD_GROWTH * math.isqrt(sum(row["count"] for row in sizes))), 1 << 30
+    for row in sizes:
         room -= row["count"]
         if room < 0:
             break
@@ -117,43 +167,61 @@ def build_vocabulary(counts: DataFrame) -> Vocabulary:
 
     rest, once = np.bincount(class_outcomes, totals[0], OUTCOMES), np.bincount(class_outcomes, totals[2], OUTCOMES)
     unseen = np.where(rest > 0, np.clip((once + 0.5) / (rest + 1), 1e-12, 0.5), 1.0)
-    known_logs = np.log10(np.where(rest > 0, (1 - unseen) / np.maximum(rest, 1), 1.0))
     head = head.sort_values("hash")
-    outcomes = class_outcomes[head["class"].to_numpy(np.int64)]
-    own_logs = known_logs[outcomes] + np.log10(head["n"].to_numpy(np.float64))
+    outcomes, n = class_outcomes[head["class"].to_numpy(np.int64)], head["n"].to_numpy(np.float64)
     hashes = head["hash"].to_numpy()
     places = np.searchsorted(hashes, top["hash"].to_numpy())
-    outcomes[places], own_logs[places] = np.arange(len(top)), 0.0
+    outcomes[places] = np.arange(len(top))
+    inner = np.ones(len(head), bool)
+    inner[places] = False
+    leaves = np.where(inner, OUTCOMES - 1 + np.cumsum(inner), outcomes)
+    others = np.maximum(rest - np.bincount(outcomes[inner], n[inner], OUTCOMES), 0) * (1 - unseen) + np.where(rest > 0, rest * unseen, 1.0)
+    trees = WordTrees.grow(np.concatenate([np.arange(OUTCOMES), outcomes[inner]]), np.concatenate([others, n[inner] * (1 - unseen[outcomes[inner]])]))
+    known_logs = np.log10(np.where(rest > 0, (1 - unseen) / others, 1.0))
+    unseen_logs = np.log10(np.where(rest > 0, rest * unseen / others, 1.0))
     odds = rest + 0.5
     odds[: len(top)] += top["n"].to_numpy()
-    return Vocabulary(n_tokens, n_words, hashes, head["n"].to_numpy(np.float64), outcomes, own_logs, class_outcomes, known_logs.tolist(), np.log10(unseen).tolist(), odds / odds.sum())
+    return Vocabulary(n_tokens, n_words, hashes, n, outcomes, leaves, trees, class_outcomes, known_logs.tolist(), unseen_logs.tolist(), odds / odds.sum())
 
 
 @dataclass
 class WordModel:
-    """Vectors of context tokens and of outcomes, weights by distance, and a bias for each outcome."""
+    """Vectors of context tokens and of outcomes, weights by distance, a bias for each outcome, and branches.
+
+    The last column of ``branches`` is their bias.
+    """
 
     context: np.ndarray
     weights: np.ndarray
     outcomes: np.ndarray
     bias: np.ndarray
+    branches: np.ndarray
 
     @classmethod
-    def start(cls, odds: np.ndarray) -> WordModel:
+    def start(cls, known: Vocabulary) -> WordModel:
         draw = np.random.default_rng(3)
-        return cls(draw.normal(0, 0.3, (OUTCOMES + 1, SIZE)), np.full((CONTEXT, SIZE), 0.5), draw.normal(0, 0.1, (OUTCOMES, SIZE)), np.log(odds))
+        parts = [draw.normal(0, 0.3, (OUTCOMES + 1, SIZE)), np.full((CONTEXT, SIZE), 0.5), draw.normal(0, 0.1, (OUTCOMES, SIZE)), np.log(known.odds)]
+        branches = np.column_stack([np.zeros((len(known.trees.bias), SIZE)), known.trees.bias])
+        return cls(*(p.astype(np.float32) for p in [*parts, branches]))
 
     def parts(self) -> list[np.ndarray]:
+        """All but the branches."""
         return [self.context, self.weights, self.outcomes, self.bias]
 
-    @classmethod
-    def unpack(cls, flat: np.ndarray) -> WordModel:
-        shapes = [(OUTCOMES + 1, SIZE), (CONTEXT, SIZE), (OUTCOMES, SIZE), (OUTCOMES,)]
-        cuts = np.cumsum([int(np.prod(s)) for s in shapes])[:-1]
-        return cls(*(p.reshape(s) for p, s in zip(np.split(flat, cuts), shapes, strict=True)))
+    def pack(self, start: WordModel, seen: int, visits: np.ndarray) -> np.ndarray:
+        """Values to add up over tasks: parts by tokens seen, and what branches learnt by their visits."""
+        learnt = (self.branches - start.branches) * visits[:, None]
+        return np.concatenate([*(p.ravel() * np.float32(seen) for p in self.parts()), [seen], learnt.ravel(), visits]).astype(np.float32)
+
+    def average(self, total: np.ndarray) -> WordModel:
+        """The mean of packed models that all began as this one."""
+        cuts = np.cumsum([*(p.size for p in self.parts()), 1, self.branches.size])
+        *parts, seen, learnt, visits = np.split(total, cuts)
+        means = [(p / seen).reshape(own.shape) for p, own in zip(parts, self.parts(), strict=True)]
+        return WordModel(*means, self.branches + learnt.reshape(self.branches.shape) / np.maximum(visits, 1)[:, None])
 
-    def log_odds(self, outcomes: np.ndarray, starts: np.ndarray) -> np.ndarray:
-        """log10 probability of each token's outcome after the tokens before it, normalised over all outcomes."""
+    def log_odds(self, outcomes: np.ndarray, leaves: np.ndarray, trees: WordTrees, starts: np.ndarray) -> np.ndarray:
+        """log10 probability of each token's leaf after the tokens before it, normalised over all leaves."""
         tables = [(self.context * w).astype(np.float32) for w in self.weights]
         tables = [np.column_stack([t, np.full(len(t), d == 0, np.float32)]) for d, t in enumerate(tables)]
         vectors, out = np.vstack([self.outcomes.T, self.bias]).astype(np.float32), np.empty(len(outcomes))
@@ -169,7 +237,9 @@ class WordModel:
             if limit > 80:  # else no exponential can overflow
                 scores -= scores.max(axis=1, keepdims=True)
             own = scores[np.arange(len(at)), padded[at]].astype(np.float64)
-            out[k : k + len(room)] = own - np.log(np.exp(scores, out=scores) @ ones)
+            row, branch, side = trees.above(leaves[k : k + len(room)])
+            turns = np.logaddexp(0, -side * np.einsum("ij,ij->i", sums.take(row, axis=0), self.branches.take(branch, axis=0)))
+            out[k : k + len(room)] = own - np.log(np.exp(scores, out=scores) @ ones) - np.bincount(row, turns, len(at))
         return out / np.log(10)
 
 
@@ -182,10 +252,10 @@ def pad(outcomes: np.ndarray, starts: np.ndarray) -> tuple[np.ndarray, np.ndarra
     return padded, places
 
 
-def contrast(model: WordModel, steps: list[np.ndarray], target: np.ndarray, around: np.ndarray, noise: np.ndarray, odds: np.ndarray) -> None:
-    """One AdaGrad step that tells true tokens from noise words drawn by ``odds``.
+def contrast(model: WordModel, steps: list[np.ndarray], target: np.ndarray, around: np.ndarray, noise: np.ndarray, odds: np.ndarray, above: tuple[np.ndarray, np.ndarray, np.ndarray], visits: np.ndarray) -> None:
+    """One AdaGrad step that tells true tokens from noise words drawn by ``odds``, and sides of branches.
 
-    ``around`` has a row for each distance.
+    ``around`` has a row for each distance, and ``above`` the branches above the tokens' leaves.
     """
     keys = around + np.arange(CONTEXT)[:, None] * (OUTCOMES + 1)
     sums = (model.context * model.weights[:, None]).reshape(-1, SIZE).take(keys, axis=0).sum(axis=0)
@@ -197,6 +267,18 @@ def contrast(model: WordModel, steps: list[np.ndarray], target: np.ndarray, arou
     true = 1 - sure(np.einsum("ij,ij->i", sums, own) + (model.bias - shift)[target])
     false = -sure(sums @ near.T + (model.bias - shift)[noise])
     to_sums = true[:, None] * own + false @ near
+    row, branch, side = above
+    if len(row):
+        ahead, vectors = np.column_stack([sums, np.ones(len(sums), np.float32)]).take(row, axis=0), model.branches.take(branch, axis=0)
+        wrong = (side * sure(-side * np.einsum("ij,ij->i", ahead, vectors)))[:, None]
+        first = np.flatnonzero(np.diff(row, prepend=-1))
+        to_sums[row[first]] += np.add.reduceat(wrong * vectors[:, :SIZE], first, axis=0)
+        order = np.argsort(branch, kind="stable")
+        first = np.flatnonzero(np.diff(branch[order], prepend=-1))
+        found, slope = branch[order[first]], np.add.reduceat((wrong * ahead)[order], first, axis=0) / len(target)
+        steps[-1][found] += slope**2
+        model.branches[found] += RATE * slope / np.sqrt(steps[-1][found] + 1e-8)
+        visits[found] += np.diff(first, append=len(order))
     by_key = np.zeros(CONTEXT * (OUTCOMES + 1) * SIZE, np.float32)
     np.add.at(by_key, (keys[..., None] * SIZE + np.arange(SIZE)).ravel(), np.broadcast_to(to_sums, (CONTEXT, *to_sums.shape)).ravel())
     by_key = by_key.reshape(CONTEXT, -1, SIZE)
@@ -206,7 +288,7 @@ def contrast(model: WordModel, steps: list[np.ndarray], target: np.ndarray, arou
     np.add.at(to_outcomes, noise, false.T @ sums)
     np.add.at(to_bias, noise, false.sum(axis=0))
     slopes = [(by_key * model.weights[:, None]).sum(axis=0), (by_key * model.context).sum(axis=1), to_outcomes, to_bias]
-    for part, slope, step in zip(model.parts(), slopes, steps, strict=True):
+    for part, slope, step in zip(model.parts(), slopes, steps[:-1], strict=True):
         slope /= len(target)
         step += slope**2
         part += RATE * slope / np.sqrt(step + 1e-8)
@@ -218,25 +300,25 @@ def fit_word_model(docs: DataFrame, vocabulary: Vocabulary) -> WordModel:
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         known, part = shared.value, TaskContext.get().partitionId()
-        model, draw, seen = WordModel(*(p.astype(np.float32) for p in WordModel.start(known.odds).parts())), np.random.default_rng(part), 0
-        odds = known.odds.astype(np.float32)
-        steps = [np.full_like(p, 1e-4) for p in model.parts()]
+        model, draw, seen = WordModel.start(known), np.random.default_rng(part), 0
+        odds, visits = known.odds.astype(np.float32), np.zeros(len(model.branches), np.float32)
+        steps = [*(np.full_like(p, 1e-4) for p in model.parts()), np.full_like(model.branches, CAUTION)]
         for batch in batches:
             for _, texts in slices(batch.column(0)):
                 hashes, classes, starts = tokens(split_words(texts))
-                outcomes = known.find(hashes, classes)[2]
+                outcomes, leaves = known.find(hashes, classes)[2:]
                 padded, places = pad(outcomes, starts)
-                chosen = draw.permutation(places)
+                chosen = draw.permutation(len(places))
                 for k in range(0, len(chosen), BATCH):
-                    at = chosen[k : k + BATCH]
-                    contrast(model, steps, padded[at], padded[at - 1 - np.arange(CONTEXT)[:, None]], draw.choice(OUTCOMES, NOISE, p=known.odds), odds)
+                    at, above = places[chosen[k : k + BATCH]], known.trees.above(leaves[chosen[k : k + BATCH]])
+                    contrast(model, steps, padded[at], padded[at - 1 - np.arange(CONTEXT)[:, None]], draw.choice(OUTCOMES, NOISE, p=known.odds), odds, above, visits)
                 seen += len(chosen)
-        flat = np.concatenate([*(p.ravel() for p in model.parts()), [1.0]]).astype(np.float64) * seen
-        yield from (pa.RecordBatch.from_pylist([row], schema=BLOCK_TYPES) for row in pack_blocks(flat, part))
+        if seen:
+            yield from (pa.RecordBatch.from_pylist([row], schema=BLOCK_TYPES) for row in pack_blocks(model.pack(WordModel.start(known), seen, visits), part))
 
     rows = materialise(docs.select("text").mapInArrow(run, BLOCK_SCHEMA), "word-models")
-    total = sum_blocks(rows, "float64", rows.count())
-    return WordModel.unpack(total[:-1] / total[-1]) if len(total) and total[-1] else WordModel.start(vocabulary.odds)
+    total, start = sum_blocks(rows, "float32", rows.select("part").distinct().count()), WordModel.start(vocabulary)
+    return start.average(total) if len(total) else start
 
 
 def score_texts(docs: DataFrame, training: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -262,8 +344,8 @@ def score_texts(docs: DataFrame, training: DataFrame, id_col: str = "doc_id", te
         for batch in batches:
             for first_row, texts in slices(batch.column(1)):
                 hashes, classes, starts = tokens(split_words(texts))
-                at, frequent, outcomes = known.find(hashes, classes)
-                logs = model.log_odds(outcomes, starts) + np.where(frequent, known.own_logs[at], 0)
+                at, frequent, outcomes, leaves = known.find(hashes, classes)
+                logs = model.log_odds(outcomes, leaves, known.trees, starts)
                 base = np.where(frequent, base_logs[at], 0)
                 sums = [np.add.reduceat(x, starts[:-1]) for x in (frequent.astype(np.int64), base, logs)]
                 row = np.repeat(np.arange(len(texts)), np.diff(starts))[~frequent]

@@ -203,6 +203,20 @@ def test_word_model_learns_from_every_token(spark):
     assert sum(r.score for r in rows) / sum(r.n_tokens for r in rows) > -0.9
 
 
+def test_word_model_tells_apart_rare_words_of_one_class(spark):
+    draw, common = np.random.default_rng(7), [*WORDS, *(w + "s" for w in WORDS)]
+    rare = [c * 2 + "zq" for c in "abcdefghijklmnopqrst"]
+
+    def text(first, second):
+        return " ".join(f"{prose(draw, 22, common)} red {draw.choice(first)} {prose(draw, 2, common)} blue {draw.choice(second)}" for _ in range(4))
+
+    texts = [text(rare[:10], rare[10:]) for _ in range(300)]
+    swap = {"red": "blue", "blue": "red"}
+    swapped = [" ".join(swap.get(w, w) for w in t.split()) for t in texts]
+    known, other = (score_texts(table(spark, t), table(spark, texts)).agg({"score": "sum"}).first()[0] / 2400 for t in (texts, swapped))
+    assert known > other + 0.1
+
+
 def test_quality_on_documents_without_a_label(spark):
     draw = np.random.default_rng(5)
     texts = [prose(draw, 60) if i % 3 else " | ".join(draw.choice(WORDS, 40)) + " $$$" for i in range(300)] + ODD
