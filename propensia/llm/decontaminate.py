@@ -7,7 +7,8 @@ counts only if each value of the question stands for one value of the document t
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -56,33 +57,37 @@ def template(words: Words) -> np.ndarray:
     return out
 
 
-def _windows(rows: DataFrame, width: int, wanted: np.ndarray | None) -> DataFrame:
-    """``id, place, window, slots`` for template windows in which at least half the words are plain.
+def _windows(rows: DataFrame, width: int, wanted: np.ndarray | None = None, shorter: Sequence[int] = ()) -> DataFrame:
+    """``id, place, window, slots, size`` for windows of ``width`` words and of each ``shorter`` size.
+
+    Only those in which at least half the words are plain come back.
 
     ``slots`` holds the hashes of the values under the placeholders.  With ``wanted``, only
-    windows whose bit is set come back; otherwise all do.
+    windows whose bit is set come back; otherwise all do, and a text of fewer words is one window.
     """
-    schema = T.StructType([rows.schema["id"], *T.StructType.fromDDL("place int, window long, slots array<long>").fields])
+    schema = T.StructType([rows.schema["id"], *T.StructType.fromDDL("place int, window long, slots array<long>, size int").fields])
     shared = None if wanted is None else rows.sparkSession.sparkContext.broadcast(wanted)
 
-    def found_in(held: list[bytes], first_row: int) -> Iterator[tuple[int, int, int, list[int]]]:
+    def found_in(held: list[bytes], first_row: int) -> Iterator[tuple[int, int, int, list[int], int]]:
         words = split_words(held, BETWEEN_WORDS)
         kinds = template(words)
         covered = np.concatenate([[0], np.cumsum(kinds <= PLACEHOLDERS[-1])])
-        sizes = np.diff(words.bounds)
-        spans = [(window_hashes(kinds, width), width, None)]
-        spans += [(window_hashes(kinds[words.bounds[k] : words.bounds[k + 1]], int(sizes[k])), int(sizes[k]), k) for k in np.flatnonzero((sizes > 0) & (sizes < width)).tolist()]
-        for windows, size, row in spans:
+        spans = [(size, 0, len(kinds)) for size in (width, *shorter)]
+        if shared is None:
+            spans += [(last - first, first, last) for first, last in pairwise(words.bounds.tolist()) if 0 < last - first < width]
+        for size, first, last in spans:
+            start = np.arange(first, last - size + 1)
+            windows = window_hashes(kinds[first:last], size)
             at = np.arange(len(windows))
             if shared is not None:
                 bits = (windows & np.uint64(FILTER_BITS - 1)).astype(np.int64)
                 at = at[(shared.value[bits >> 3] >> (7 - (bits & 7)).astype(np.uint8)) & 1 == 1]
-            start = at + (0 if row is None else words.bounds[row])
-            text = np.searchsorted(words.bounds, start, "right") - 1
-            fits = (start + size <= words.bounds[text + 1]) & (2 * (covered[start + size] - covered[start]) <= size)
-            for i, j, k in zip(at[fits].tolist(), start[fits].tolist(), text[fits].tolist(), strict=True):
+            text = np.searchsorted(words.bounds, start[at], "right") - 1
+            fits = (start[at] + size <= words.bounds[text + 1]) & (2 * (covered[start[at] + size] - covered[start[at]]) <= size)
+            for i, k in zip(at[fits].tolist(), text[fits].tolist(), strict=True):
+                j = first + i
                 values = words.hashes[j : j + size][kinds[j : j + size] <= PLACEHOLDERS[-1]]
-                yield first_row + k, j - int(words.bounds[k]), int(windows[i].view(np.int64)), values.view(np.int64).tolist()
+                yield first_row + k, j - int(words.bounds[k]), int(windows[i].view(np.int64)), values.view(np.int64).tolist(), size
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         kinds = to_arrow_schema(schema)
@@ -104,18 +109,20 @@ def benchmark_leaks(
     Returns ``<id_col>, <item_col>, share, same_values`` with one row per document and item:
     the share of the item's template windows that the document holds, at least ``min_share``,
     and whether all values agree too.  Windows in which over half of the words are placeholders
-    say too little and don't count.  Items with fewer than ``width`` words are one window.
+    say too little and don't count.  Items with fewer than ``width`` words are one window, which is
+    looked for at every place of a document.
     Matches at one distance between document and item form a run; a run in which one value
     stands for two others doesn't count.  Null or empty texts match nothing; repeated items
     are reported each.  No match gives no rows.
     """
     docs = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
-    items = materialise(_windows(benchmark.select(F.col(item_col).alias("id"), F.col(item_text_col).alias("text")), width, None), "benchmark-windows")
+    items = materialise(_windows(benchmark.select(F.col(item_col).alias("id"), F.col(item_text_col).alias("text")), width), "benchmark-windows")
+    shorter = [r[0] for r in items.where(F.col("size") < width).select("size").distinct().collect()]
     used = np.zeros(FILTER_BITS, bool)
     used[[r[0] for r in items.select(F.col("window").bitwiseAND(FILTER_BITS - 1).alias("bit")).distinct().toLocalIterator()]] = True
     items = items.select(F.col("id").alias("item"), F.col("place").alias("item_place"), F.col("window"), F.col("slots").alias("item_slots"))
     sizes = items.groupBy("item").agg(F.countDistinct("item_place").alias("windows"))
-    shared = _windows(docs, width, np.packbits(used)).select("id", "place", "window", "slots").join(items, "window")
+    shared = _windows(docs, width, np.packbits(used), shorter).select("id", "place", "window", "slots").join(items, "window")
     runs = (
         shared.withColumn("pair", F.explode_outer(F.arrays_zip("slots", "item_slots")))
         .groupBy("id", "item", (F.col("place") - F.col("item_place")).alias("distance"))

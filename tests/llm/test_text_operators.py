@@ -98,6 +98,13 @@ def test_benchmark_items_are_found_verbatim_and_with_other_values(spark):
     assert benchmark_leaks(docs, items.limit(0)).count() == 0
 
 
+def test_short_items_are_found_inside_long_documents(spark):
+    draw = np.random.default_rng(8)
+    items = spark.createDataFrame([(1, "Which river crosses the old town?")], "item_id long, text string")
+    docs = table(spark, [f"{prose(draw, 40)}. Which river crosses the old town? {prose(draw, 40)}", prose(draw, 90), "which river crosses the old town", "the old town"])
+    assert sorted(r.doc_id for r in benchmark_leaks(docs, items).collect()) == [0, 2]
+
+
 def test_lines_of_many_sites_stay_once(spark):
     texts = [*ODD, *(f"own line number {i}\n  Subscribe to our LETTER today\nshort" for i in range(14))]
     docs = table(spark, texts)
