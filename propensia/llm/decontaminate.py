@@ -58,17 +58,18 @@ def template(words: Words) -> np.ndarray:
 
 
 def _windows(rows: DataFrame, width: int, wanted: np.ndarray | None = None, shorter: Sequence[int] = ()) -> DataFrame:
-    """``id, place, window, slots, size`` for windows of ``width`` words and of each ``shorter`` size.
+    """``id, place, window, slots, size, exact`` for windows of ``width`` words and of each ``shorter`` size.
 
-    Only those in which at least half the words are plain come back.
+    A window is one of template words if at least half of them are plain, else an exact one of
+    the words themselves.
 
     ``slots`` holds the hashes of the values under the placeholders.  With ``wanted``, only
     windows whose bit is set come back; otherwise all do, and a text of fewer words is one window.
     """
-    schema = T.StructType([rows.schema["id"], *T.StructType.fromDDL("place int, window long, slots array<long>, size int").fields])
+    schema = T.StructType([rows.schema["id"], *T.StructType.fromDDL("place int, window long, slots array<long>, size int, exact boolean").fields])
     shared = None if wanted is None else rows.sparkSession.sparkContext.broadcast(wanted)
 
-    def found_in(held: list[bytes], first_row: int) -> Iterator[tuple[int, int, int, list[int], int]]:
+    def found_in(held: list[bytes], first_row: int) -> Iterator[tuple[int, int, int, list[int], int, bool]]:
         words = split_words(held, BETWEEN_WORDS)
         kinds = template(words)
         covered = np.concatenate([[0], np.cumsum(kinds <= PLACEHOLDERS[-1])])
@@ -77,17 +78,18 @@ def _windows(rows: DataFrame, width: int, wanted: np.ndarray | None = None, shor
             spans += [(last - first, first, last) for first, last in pairwise(words.bounds.tolist()) if 0 < last - first < width]
         for size, first, last in spans:
             start = np.arange(first, last - size + 1)
-            windows = window_hashes(kinds[first:last], size)
+            exact = 2 * (covered[start + size] - covered[start]) > size
+            windows = np.where(exact, ~window_hashes(words.hashes[first:last], size), window_hashes(kinds[first:last], size))
             at = np.arange(len(windows))
             if shared is not None:
                 bits = (windows & np.uint64(FILTER_BITS - 1)).astype(np.int64)
                 at = at[(shared.value[bits >> 3] >> (7 - (bits & 7)).astype(np.uint8)) & 1 == 1]
             text = np.searchsorted(words.bounds, start[at], "right") - 1
-            fits = (start[at] + size <= words.bounds[text + 1]) & (2 * (covered[start[at] + size] - covered[start[at]]) <= size)
+            fits = start[at] + size <= words.bounds[text + 1]
             for i, k in zip(at[fits].tolist(), text[fits].tolist(), strict=True):
                 j = first + i
                 values = words.hashes[j : j + size][kinds[j : j + size] <= PLACEHOLDERS[-1]]
-                yield first_row + k, j - int(words.bounds[k]), int(windows[i].view(np.int64)), values.view(np.int64).tolist(), size
+                yield first_row + k, j - int(words.bounds[k]), int(windows[i].view(np.int64)), values.view(np.int64).tolist(), size, bool(exact[i])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         kinds = to_arrow_schema(schema)
@@ -109,7 +111,8 @@ def benchmark_leaks(
     Returns ``<id_col>, <item_col>, share, same_values`` with one row per document and item:
     the share of the item's template windows that the document holds, at least ``min_share``,
     and whether all values agree too.  Windows in which over half of the words are placeholders
-    say too little and don't count.  Items with fewer than ``width`` words are one window, which is
+    say too little and don't count, unless an item has no others: then they count where the
+    document has the same values.  Items with fewer than ``width`` words are one window, which is
     looked for at every place of a document.
     Matches at one distance between document and item form a run; a run in which one value
     stands for two others doesn't count.  Null or empty texts match nothing; repeated items
@@ -117,6 +120,7 @@ def benchmark_leaks(
     """
     docs = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
     items = materialise(_windows(benchmark.select(F.col(item_col).alias("id"), F.col(item_text_col).alias("text")), width), "benchmark-windows")
+    items = items.join(items.groupBy("id").agg(F.min("exact").alias("exact")), ["id", "exact"])
     shorter = [r[0] for r in items.where(F.col("size") < width).select("size").distinct().collect()]
     used = np.zeros(FILTER_BITS, bool)
     used[[r[0] for r in items.select(F.col("window").bitwiseAND(FILTER_BITS - 1).alias("bit")).distinct().toLocalIterator()]] = True

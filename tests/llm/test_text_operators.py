@@ -105,6 +105,14 @@ def test_short_items_are_found_inside_long_documents(spark):
     assert sorted(r.doc_id for r in benchmark_leaks(docs, items).collect()) == [0, 2]
 
 
+def test_items_of_values_only_are_found_verbatim(spark):
+    # Figures made up for this test.
+    draw, item = np.random.default_rng(9), "12 14 19 23 31 48 57 60 72 85 91"
+    items = spark.createDataFrame([(1, item), (2, "3 + 4 = 7")], "item_id long, text string")
+    docs = table(spark, [f"{prose(draw, 30)} {item} {prose(draw, 30)}", item.replace("1", "2"), f"{prose(draw, 30)} 3 + 4 = 7", "3 + 5 = 8"])
+    assert sorted((r.doc_id, r.item_id, r.same_values) for r in benchmark_leaks(docs, items).collect()) == [(0, 1, True), (2, 2, True)]
+
+
 def test_lines_of_many_sites_stay_once(spark):
     texts = [*ODD, *(f"own line number {i}\n  Subscribe to our LETTER today\nshort" for i in range(14))]
     docs = table(spark, texts)
