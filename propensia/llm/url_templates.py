@@ -11,8 +11,9 @@ from propensia.llm.text import materialise
 
 #: Levels of a path that get a branch of their own; deeper ones count as one.
 LEVELS = 6
-#: More different segments than this under one branch are values, not names.
-NAMES = 12
+#: Where no label tells segments apart, more than NAMES different ones under one branch are values,
+#: except those that at least SHARED URLs have in common.
+NAMES, SHARED = 12, 12
 #: Weight of the wider template's purity, in labelled URLs.
 PRIOR = 4.0
 #: Standard errors by which a branch must differ from its siblings to stay apart.
@@ -49,19 +50,22 @@ def _shape(segment: Column) -> Column:
 def path_templates(paths: DataFrame) -> DataFrame:
     """``host, path, template, labelled, blocked`` for distinct shaped paths with their label counts.
 
-    Level by level, segments under a branch of a host become ``*`` if there are too many of
-    them, or if their share of blocked URLs doesn't differ from that of their siblings.
+    Level by level, segments under a branch of a host become ``*`` if their share of blocked URLs
+    doesn't differ from that of their siblings.  Without any labels there, the rare ones among many
+    do.  A segment without labels beside labelled ones keeps its name, as the rules leave it out.
+    ``paths`` also has the number of ``urls`` of each.
     """
     tree, branch = materialise(paths.withColumns({"parts": F.split("path", "/", LEVELS), "template": F.lit("")}), "url-tree"), ["host", "template"]
     for level in range(tree.agg(F.max(F.size("parts"))).first()[0] or 0):
         here = tree.withColumn("part", F.get("parts", F.lit(level)))
-        children = here.where("part is not null").groupBy(*branch, "part").agg(F.sum("labelled").alias("n"), F.sum("blocked").alias("k"))
+        children = here.where("part is not null").groupBy(*branch, "part").agg(F.sum("labelled").alias("n"), F.sum("blocked").alias("k"), F.sum("urls").alias("urls"))
         parents = children.groupBy(*branch).agg(F.count("*").alias("names"), F.sum("n").alias("all_n"), F.sum("k").alias("all_k"))
         rest, share = F.col("all_n") - F.col("n"), F.col("all_k") / F.col("all_n")
         gap = F.abs(F.col("k") / F.col("n") - (F.col("all_k") - F.col("k")) / rest)
         error = F.sqrt(share * (1 - share) * (1 / F.col("n") + 1 / rest))
         similar = (F.col("n") > 0) & (rest > 0) & F.when((F.col("n") > 0) & (rest > 0), gap <= APART * error).otherwise(False)
-        named = children.join(parents, branch).select(*branch, "part", F.when((F.col("names") > NAMES) | similar, F.lit("*")).otherwise(F.col("part")).alias("name"))
+        rare = (F.col("all_n") == 0) & (F.col("names") > NAMES) & (F.col("urls") < SHARED)
+        named = children.join(parents, branch).select(*branch, "part", F.when(rare | similar, F.lit("*")).otherwise(F.col("part")).alias("name"))
         template = F.when(F.col("part").isNull(), F.col("template")).otherwise(F.concat_ws("/", "template", "name"))
         tree = materialise(here.join(named, [*branch, "part"], "left").withColumn("template", template).drop("part", "name"), "url-tree")
     return tree.select("host", "path", "template", "labelled", "blocked")
@@ -97,7 +101,7 @@ def judge_urls(pages: DataFrame, rules: Sequence[Rule], id_col: str = "page_id",
     judged = materialise(pages.select(F.col(id_col).alias("id"), host_of(url).alias("host"), path_of(url).alias("path")).select("*", found.alias("found"), shaped.alias("shaped")), "urls")
     labelled = F.col("found").isNotNull().cast("long")
     blocked = F.coalesce(F.col("found.verdict") == "block", F.lit(False)).cast("long")
-    paths = judged.groupBy("host", F.col("shaped").alias("path")).agg(F.sum(labelled).alias("labelled"), F.sum(blocked).alias("blocked"))
+    paths = judged.groupBy("host", F.col("shaped").alias("path")).agg(F.sum(labelled).alias("labelled"), F.sum(blocked).alias("blocked"), F.count("*").alias("urls"))
     templates = path_templates(paths)
     known = templates.join(blocked_share(templates), ["host", "template"]).select("host", F.col("path").alias("shaped"), "template", "share")
     return judged.join(known, ["host", "shaped"], "left").select(

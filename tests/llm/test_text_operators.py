@@ -255,6 +255,16 @@ def test_urls_follow_rules_then_templates(spark):
     assert got[62][:3] == got[63][:3] == ("", "", None) and got[64][:2] == ("b.org", "") and got[65][2] == "com/"
 
 
+@pytest.mark.parametrize("sections", [3, 30])
+def test_verdicts_on_a_section_do_not_depend_on_the_number_of_others(spark, sections):
+    rules = [("net", "/es/", "block"), ("net", "/fr/", "block"), ("com", "/", "allow")]
+    urls = [f"http://a.net/{s}/{i}" for s in ("en", "es", "fr", *(f"part{k}x" for k in range(sections))) for i in range(10)]
+    urls += [f"http://b.com/en/{i}" for i in range(40)]
+    pages = spark.createDataFrame(list(enumerate(urls)), "page_id long, url string")
+    got = {r.page_id: r.verdict for r in judge_urls(pages, rules).collect()}
+    assert [got[i] for i in range(30)] == ["allow"] * 10 + ["block"] * 20
+
+
 def test_nearest_vectors_reach_the_wanted_recall(spark):
     draw = np.random.default_rng(6)
     points = draw.normal(size=(1500, 12)) + draw.integers(-2, 3, (1500, 1))
