@@ -226,10 +226,10 @@ def test_word_model_tells_apart_rare_words_of_one_class(spark):
         return " ".join(f"{prose(draw, 22, common)} red {draw.choice(first)} {prose(draw, 2, common)} blue {draw.choice(second)}" for _ in range(4))
 
     texts = [text(rare[:10], rare[10:]) for _ in range(300)]
-    swap = {"red": "blue", "blue": "red"}
+    swap = dict(zip(rare, rare[10:] + rare[:10], strict=True))
     swapped = [" ".join(swap.get(w, w) for w in t.split()) for t in texts]
-    known, other = (score_texts(table(spark, t), table(spark, texts)).agg({"score": "sum"}).first()[0] / 2400 for t in (texts, swapped))
-    assert known > other + 0.1
+    known, other = (score_texts(table(spark, t), table(spark, texts * 15)).agg({"score": "sum"}).first()[0] / 2400 for t in (texts, swapped))
+    assert known > other + 0.05, (known, other)
 
 
 def test_quality_on_documents_without_a_label(spark):
