@@ -5,13 +5,16 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from propensia.llm.chat_format import digest_conversations, format_conversations
 from propensia.llm.decontaminate import benchmark_leaks
 from propensia.llm.language_id import fit_language_model, identify_language
 from propensia.llm.line_dedup import remove_widespread_lines
 from propensia.llm.ngram_join import similar_groups
 from propensia.llm.packing import pack_documents
+from propensia.llm.periodic_runs import collapse_runs
 from propensia.llm.quality import fit_quality_model, score_quality
 from propensia.llm.sharding import assign_shards
+from propensia.llm.token_alignment import rate_alignments
 from propensia.llm.url_templates import judge_urls
 from propensia.llm.vector_tree import nearest_vectors
 from propensia.llm.word_model import score_texts
@@ -87,3 +90,33 @@ def documents_without_boilerplate(spark: SparkSession, data_dir: str) -> DataFra
 def document_shards(spark: SparkSession, data_dir: str) -> DataFrame:
     """All documents in eight shards, with the shard they would have among nine."""
     return assign_shards(table(spark, data_dir, "documents"))
+
+
+def token_alignments(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How the tokens of two tokenizers match in every document, by counts over all of them."""
+    whole = F.when(F.col("groups") != "", F.sha2(F.col("groups").cast("binary"), 256)).otherwise("")
+    rated = rate_alignments(table(spark, data_dir, "documents"), whole)
+    return rated.select("doc_id", "n_a", "n_b", F.col("n_links").alias("n_groups"), "n_links", "n_best", "count_sum", F.col("groups").alias("groups_sha256"))
+
+
+def repetitions(docs: DataFrame) -> DataFrame:
+    """Number of periodic runs of 12 words or more in each document, the longest, and digests of all."""
+    found = collapse_runs(docs)
+    ranked = F.transform("runs", lambda r: F.struct(r["length"].alias("length"), (-r["start"]).alias("before"), (-r["period"]).alias("shorter")))
+    longest = F.array_max(ranked)
+    lines = F.transform("runs", lambda r: F.concat(F.concat_ws(",", r["start"], r["length"], r["period"]), F.lit("\n")))
+    return found.select(
+        "doc_id",
+        F.size("runs").cast("long").alias("n_runs"),
+        (-longest["before"]).alias("start"),
+        longest["length"].alias("length"),
+        (-longest["shorter"]).alias("period"),
+        F.expr("length * 1000 div period").alias("exponent_milli"),
+        F.sha2(F.array_join(lines, "").cast("binary"), 256).alias("runs_sha256"),
+        F.sha2(F.col("collapsed").cast("binary"), 256).alias("collapsed_sha256"),
+    )
+
+
+def formatted_conversations(turns: DataFrame) -> DataFrame:
+    """Sizes and digests of all conversations, read back from their training text."""
+    return digest_conversations(format_conversations(turns)).withColumnRenamed("conversation", "conv_id")
