@@ -110,13 +110,13 @@ def split_words(texts: list[bytes], separators: np.ndarray = WHITE_SPACE) -> Wor
     return Words(data, _hashes(data, starts, ends), starts, ends, np.searchsorted(starts, offsets))
 
 
-def slices(column: pa.Array) -> Iterator[tuple[int, list[bytes]]]:
+def slices(column: pa.Array, size: int = SLICE) -> Iterator[tuple[int, list[bytes]]]:
     """Texts of a string column as UTF-8 in slices of bounded size, each with its first row; null is empty."""
     ends = np.cumsum(pc.fill_null(pc.binary_length(column), 0).to_numpy(zero_copy_only=False), dtype=np.int64)
     first = 0
     while first < len(column):
         before = ends[first - 1] if first else 0
-        last = max(first + 1, int(np.searchsorted(ends, before + SLICE, "right")))
+        last = max(first + 1, int(np.searchsorted(ends, before + size, "right")))
         yield first, [text or b"" for text in column[first:last].cast(pa.large_binary()).to_pylist()]
         first = last
 

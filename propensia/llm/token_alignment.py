@@ -10,12 +10,12 @@ import functools
 import os
 import re
 from collections.abc import Iterator
-from dataclasses import dataclass
-from itertools import accumulate
+from itertools import chain
 
+import numpy as np
 import pyarrow as pa
 import sentencepiece
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.pandas.types import to_arrow_schema
@@ -25,8 +25,10 @@ from propensia.llm.text import materialise, slices
 
 #: Where both tokenizers split any text.
 CUTS = re.compile(r"(?<=[^ ])(?= \w)")
-#: Aligned pieces that a task remembers, and the longest it does remember.
-REMEMBERED, LONGEST = 1 << 18, 64
+#: Distinct pieces that a task remembers before it starts anew, and how many it tokenizes at a time.
+REMEMBERED, LEARNT = 1 << 18, 1 << 13
+#: Bytes of text that are aligned at a time; a longer text is aligned whole.
+ALIGNED = 1 << 20
 TOKENS = "n_a long, n_b long, groups string, links array<struct<a: int, b: int>>"
 
 
@@ -37,51 +39,109 @@ def byte_letters() -> dict[str, int]:
     return {chr(b): b for b in printable} | {chr(256 + i): b for i, b in enumerate(others)}
 
 
-@dataclass
-class Tokenizers:
-    """A byte-level tokenizer (A), one of word pieces (B), and the bytes of all their tokens."""
+class Vocabulary:
+    """Tokens of a tokenizer: their bytes and lengths, and their numbers as text with a mark behind."""
 
-    a: Tokenizer
-    b: sentencepiece.SentencePieceProcessor
-    a_bytes: list[bytes]
-    b_bytes: list[bytes]
+    def __init__(self, tokens: list[bytes], mark: str) -> None:
+        self.tokens, self.lengths = tokens, np.array([len(t) for t in tokens])
+        self.names = np.array([f"{i}{end}" for end in (",", mark) for i in range(len(tokens))], object)
 
-    def align(self, piece: str) -> tuple[int, int, str, list[int], list[int]] | None:
-        """Tokens, their groups as text, and the last ones of each group; None if bytes get lost.
 
-        Ends of tokens come from the character spans of both tokenizers.  A character of several
-        bytes can be spread over tokens that all name the same span, and tokens for single bytes have
-        an empty one, so where there are such characters the bytes of the tokens tell their ends.
+class Pieces:
+    """Tokens of one tokenizer in many pieces, each piece after the other."""
+
+    def __init__(self, vocabulary: Vocabulary, unseen: int) -> None:
+        self.vocabulary, self.unseen = vocabulary, unseen
+        self.ids, self.ends, self.counts = [np.zeros(0, np.int32)] * 3
+
+    def add(self, pieces: list[bytes], ids: list[list[int]], spans: Iterator[list[tuple[int, int]]], ascii_only: np.ndarray) -> list[bool]:
+        """Learn the tokens of more pieces, and tell which of these have the very bytes of their piece.
+
+        ``spans`` are the characters of each token, counted without the first ``unseen`` ones.  A
+        character of several bytes can be spread over tokens that all name the same span, and a token
+        for a single byte may have an empty one, so in pieces with such characters the bytes of the
+        tokens tell where they end.
         """
-        one, other = self.a.encode(piece, add_special_tokens=False), self.b.encode(piece[1:], return_type="offset_mapping")
-        a, b, whole = one.ids, other["ids"], piece.encode()
-        a_bytes, b_bytes = [self.a_bytes[i] for i in a], [self.b_bytes[i] for i in b]
-        if b"".join(a_bytes) != whole or b"".join(b_bytes) != whole:
-            return None
-        if len(whole) == len(piece):
-            a_ends, b_ends = [end for _, end in one.offsets], [end + 1 for _, end in other["offsets"]]
-        else:
-            a_ends, b_ends = list(accumulate(map(len, a_bytes))), list(accumulate(map(len, b_bytes)))
-        groups, a_last, b_last, i, j = [], [], [], 0, 0
-        b_at = {end: k for k, end in enumerate(b_ends, 1)}
-        for k, end in enumerate(a_ends, 1):
-            if end in b_at:
-                groups.append(",".join(map(str, a[i:k])) + "|" + ",".join(map(str, b[j : b_at[end]])))
-                i, j = k, b_at[end]
-                a_last.append(a[i - 1])
-                b_last.append(b[j - 1])
-        return len(a), len(b), ";".join(groups), a_last, b_last
+        counts = np.fromiter(map(len, ids), np.int32, len(ids))
+        flat = np.fromiter(chain.from_iterable(ids), np.int32, counts.sum())
+        until = np.append(0, np.cumsum(self.vocabulary.lengths[flat]))
+        first = np.cumsum(counts) - counts
+        ends = until[1:] - np.repeat(until[first], counts)
+        characters = np.fromiter(chain.from_iterable(chain.from_iterable(spans)), np.int64, 2 * len(flat))[1::2]
+        ends = np.where(np.repeat(ascii_only, counts), characters + self.unseen, ends)
+        self.ids, self.ends, self.counts = np.append(self.ids, flat), np.append(self.ends, ends.astype(np.int32)), np.append(self.counts, counts)
+        whole = b"".join(map(self.vocabulary.tokens.__getitem__, flat.tolist()))
+        return [whole[a:b] == piece for a, b, piece in zip(until[first].tolist(), until[first + counts].tolist(), pieces, strict=True)]
+
+    def take(self, which: np.ndarray, starts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Tokens of the pieces ``which``, and where they end if these begin at ``starts``."""
+        first, counts = (np.cumsum(self.counts) - self.counts)[which], self.counts[which]
+        shift = np.cumsum(counts) - counts
+        at = np.arange(counts.sum()) + np.repeat(first - shift, counts)
+        return self.ids[at], self.ends[at] + np.repeat(starts, counts)
+
+
+class Aligner:
+    """A byte-level tokenizer (A) and one of word pieces (B), with all pieces seen so far."""
+
+    def __init__(self, byte_file: str, piece_file: str) -> None:
+        self.a, self.b = Tokenizer.from_file(byte_file), sentencepiece.SentencePieceProcessor(model_file=piece_file)
+        self.a.encode_special_tokens = True
+        letters, names = byte_letters(), [self.b.id_to_piece(i) for i in range(self.b.get_piece_size())]
+        a_tokens = [bytes(letters[c] for c in self.a.id_to_token(i)) for i in range(self.a.get_vocab_size())]
+        b_tokens = [bytes([int(n[3:5], 16)]) if self.b.is_byte(i) else n.replace("▁", " ").encode() for i, n in enumerate(names)]
+        self.vocabularies = Vocabulary(a_tokens, "|"), Vocabulary(b_tokens, ";")
+        self.forget()
+
+    def forget(self) -> None:
+        self.known: dict[str, int] = {}
+        self.sizes, self.kept = np.zeros(0, np.int64), np.zeros(0, bool)
+        self.sides = [Pieces(v, unseen) for unseen, v in enumerate(self.vocabularies)]
+
+    def learn(self, pieces: list[str]) -> None:
+        """Tokenize pieces that were not seen before; the space that begins each is B's own."""
+        a = self.a.encode_batch(pieces, add_special_tokens=False)
+        b = self.b.encode([piece[1:] for piece in pieces], return_type="offset_mapping", num_threads=1)
+        texts = [piece.encode() for piece in pieces]
+        sizes = np.fromiter(map(len, texts), np.int64, len(texts))
+        ascii_only = sizes == np.fromiter(map(len, pieces), np.int64, len(pieces))
+        kept = self.sides[0].add(texts, [e.ids for e in a], (e.offsets for e in a), ascii_only)
+        also = self.sides[1].add(texts, [e["ids"] for e in b], (e["offsets"] for e in b), ascii_only)
+        self.known.update(zip(pieces, range(len(self.known), len(self.known) + len(pieces)), strict=True))
+        self.sizes, self.kept = np.append(self.sizes, sizes), np.append(self.kept, np.logical_and(kept, also))
+
+    def align(self, texts: list[str]) -> tuple[list[np.ndarray], list[str], np.ndarray, np.ndarray, np.ndarray]:
+        """Numbers of tokens of each text, its groups, the tokens that end them, and each text's first link."""
+        if len(self.known) > REMEMBERED:
+            self.forget()
+        split = [CUTS.split(" " + text) if text else [] for text in texts]
+        new = list({piece: None for pieces in split for piece in pieces if piece not in self.known})
+        for first in range(0, len(new), LEARNT):
+            self.learn(new[first : first + LEARNT])
+        which = np.fromiter(map(self.known.__getitem__, chain.from_iterable(split)), np.int64)
+        owner = np.repeat(np.arange(len(split)), list(map(len, split)))
+        lost = np.zeros(len(split), bool)
+        lost[owner[~self.kept[which]]] = True
+        which, owner = which[~lost[owner]], owner[~lost[owner]]
+        until = np.cumsum(self.sizes[which])
+        bounds = np.append(0, until)[np.searchsorted(owner, np.arange(len(split) + 1))]
+        (a, a_ends), (b, b_ends) = (side.take(which, until - self.sizes[which]) for side in self.sides)
+        partner = np.searchsorted(b_ends, a_ends)
+        a_last = b_ends[partner] == a_ends if len(a) else np.zeros(0, bool)
+        b_last = np.zeros(len(b), bool)
+        b_last[partner[a_last]] = True
+        order = np.argsort(np.concatenate([2 * (np.cumsum(a_last) - a_last), 2 * (np.cumsum(b_last) - b_last) + 1]), kind="stable")
+        names = [v.names[ids + len(v.tokens) * last] for v, ids, last in zip(self.vocabularies, (a, b), (a_last, b_last), strict=True)]
+        words = np.concatenate(names)[order].tolist()
+        cuts = [np.searchsorted(ends, bounds, "right") for ends in (a_ends, b_ends, a_ends[a_last])]
+        places = (cuts[0] + cuts[1]).tolist()
+        groups = ["".join(words[i:j])[:-1] for i, j in zip(places, places[1:], strict=False)]
+        return [np.diff(cut) for cut in cuts[:2]], groups, a[a_last], b[b_last], cuts[2]
 
 
 @functools.lru_cache(maxsize=1)
-def load_tokenizers(byte_file: str, piece_file: str) -> Tokenizers:
-    a, b = Tokenizer.from_file(byte_file), sentencepiece.SentencePieceProcessor(model_file=piece_file)
-    a.encode_special_tokens = True
-    letters = byte_letters()
-    a_bytes = [bytes(letters[c] for c in a.id_to_token(i)) for i in range(a.get_vocab_size())]
-    names = [b.id_to_piece(i) for i in range(b.get_piece_size())]
-    b_bytes = [bytes([int(n[3:5], 16)]) if b.is_byte(i) else n.replace("▁", " ").encode() for i, n in enumerate(names)]
-    return Tokenizers(a, b, a_bytes, b_bytes)
+def load_aligner(byte_file: str, piece_file: str) -> Aligner:
+    return Aligner(byte_file, piece_file)
 
 
 def align_tokens(docs: DataFrame, folder: str | None = None, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -97,35 +157,13 @@ def align_tokens(docs: DataFrame, folder: str | None = None, id_col: str = "doc_
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         where = folder or os.environ["TOKENIZER_DIR"]
-        both, kinds = load_tokenizers(f"{where}/byte_bpe_50k.json", f"{where}/piece_bpe_32k.model"), to_arrow_schema(schema)
-        known: dict[str, tuple | None] = {}
+        aligner, kinds = load_aligner(f"{where}/byte_bpe_50k.json", f"{where}/piece_bpe_32k.model"), to_arrow_schema(schema)
         for batch in batches:
-            for first_row, texts in slices(batch.column(1)):
-                rows, a_last, b_last, cuts = [], [], [], [0]
-                for text in texts:
-                    parts = []
-                    for piece in CUTS.split(" " + text.decode("utf-8", "replace")) if text else ():
-                        part = known.get(piece, 0)
-                        if part == 0:
-                            part = both.align(piece)
-                            if len(piece) <= LONGEST:
-                                known[piece] = part
-                        parts.append(part)
-                    if None in parts:
-                        parts = []
-                    rows.append((sum(p[0] for p in parts), sum(p[1] for p in parts), ";".join([p[2] for p in parts])))
-                    for part in parts:
-                        a_last += part[3]
-                        b_last += part[4]
-                    cuts.append(len(a_last))
-                if len(known) > REMEMBERED:
-                    known = {}
-                links = pa.StructArray.from_arrays([pa.array(a_last, pa.int32()), pa.array(b_last, pa.int32())], fields=list(kinds.field(4).type.value_type))
-                columns = [pa.array(column, kind.type) for column, kind in zip(zip(*rows, strict=True), list(kinds)[1:4], strict=True)]
-                yield pa.record_batch(
-                    [batch.column(0).slice(first_row, len(texts)), *columns, pa.ListArray.from_arrays(pa.array(cuts, pa.int32()), links, type=kinds.field(4).type)],
-                    schema=kinds,
-                )
+            for first_row, texts in slices(batch.column(1), ALIGNED):
+                counts, groups, a, b, cuts = aligner.align([text.decode("utf-8", "replace") for text in texts])
+                links = pa.StructArray.from_arrays([pa.array(a), pa.array(b)], fields=list(kinds.field(4).type.value_type))
+                links = pa.ListArray.from_arrays(pa.array(cuts.astype(np.int32)), links, type=kinds.field(4).type)
+                yield pa.record_batch([batch.column(0).slice(first_row, len(texts)), *map(pa.array, counts), pa.array(groups), links], schema=kinds)
 
     return docs.select(F.col(id_col), F.col(text_col)).mapInArrow(run, schema)
 
@@ -137,9 +175,8 @@ def count_links(aligned: DataFrame) -> DataFrame:
     are thus at most as many pairs as both vocabularies have bytes, however large the corpus is.
     """
     pairs = aligned.select(F.inline("links")).groupBy("a", "b").agg(F.count("*").alias("uses"))
-    best = pairs.groupBy("b").agg(F.max("uses").alias("most")).withColumnRenamed("b", "best_b")
-    joined = pairs.join(F.broadcast(best), F.col("b") == F.col("best_b"))
-    return joined.select("a", "b", "uses", (F.col("uses") == F.col("most")).alias("is_best"))
+    most = F.max("uses").over(Window.partitionBy("b"))
+    return pairs.withColumn("is_best", F.col("uses") == most)
 
 
 def rate_alignments(docs: DataFrame, digest: Column | None = None, folder: str | None = None, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -149,9 +186,11 @@ def rate_alignments(docs: DataFrame, digest: Column | None = None, folder: str |
     links that are their B token's most frequent.  ``digest`` may replace ``groups`` before alignments
     are written to the scratch folder, where they are kept so that no text is tokenized twice.
     """
-    aligned = align_tokens(docs, folder, id_col, text_col).withColumn("groups", F.col("groups") if digest is None else digest)
-    aligned = materialise(aligned.withColumn("row", F.monotonically_increasing_id()), "alignments")
+    aligned = align_tokens(docs, folder, id_col, text_col).withColumns(
+        {"groups": F.col("groups") if digest is None else digest, "n_links": F.size("links").cast("long"), "row": F.monotonically_increasing_id()}
+    )
+    aligned = materialise(aligned, "alignments")
     rated = aligned.select("row", F.inline("links")).join(F.broadcast(count_links(aligned)), ["a", "b"])
     sums = rated.groupBy("row").agg(F.count_if("is_best").alias("n_best"), F.sum("uses").alias("count_sum"))
     counts = [F.coalesce(name, F.lit(0)).cast("long").alias(name) for name in ("n_best", "count_sum")]
-    return aligned.join(sums, "row", "left").select(F.col(id_col), "n_a", "n_b", "groups", F.size("links").cast("long").alias("n_links"), *counts)
+    return aligned.drop("links").join(sums, "row", "left").select(F.col(id_col), "n_a", "n_b", "groups", "n_links", *counts)
