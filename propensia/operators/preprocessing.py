@@ -16,20 +16,15 @@ from pyspark import StorageLevel, keyword_only
 from pyspark.ml import PipelineModel, Transformer
 from pyspark.ml.param import Param, Params, TypeConverters
 from pyspark.ml.util import DefaultParamsReadable, DefaultParamsWritable
-from pyspark.sql import Column, DataFrame, Window, functions as F
+from pyspark.sql import DataFrame, Window, functions as F
 from pyspark.sql.types import StringType
 
 from propensia.config import DEFAULT_MAX_LEVELS, DEFAULT_N_FEATURES, DEFAULT_VIF_THRESHOLD
-from propensia.functions.expressions import as_double, is_numeric_type
+from propensia.functions.expressions import as_double, col, is_numeric_type
 from propensia.operators import imputation, selection
 from propensia.operators.features import clean_report, excluded_type, reset_names
 
 
-def col(name: str) -> Column:
-    """Reference a column whose name may hold dots, spaces or backticks."""
-    return F.col("`" + name.replace("`", "``") + "`")
-
-
 class _JsonStage(Transformer, DefaultParamsReadable, DefaultParamsWritable):
     """A fitted step whose state is one JSON document."""
 

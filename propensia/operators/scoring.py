@@ -34,3 +34,15 @@ def household_max(scored: DataFrame, household_col: str = "household_id", score_
         .groupBy(household_col)
         .agg(F.max(clean).alias(score_col), F.count(F.lit(1)).alias("members"))
     )
+
+
+def decile_changes(before: DataFrame, after: DataFrame, key: str = "household_id") -> DataFrame:
+    """``key, decile_before, decile_after`` where two runs differ; null where a run lacks the key.
+
+    Each run holds a key once.  One whose decile is null is still present in its run.
+    """
+    old = before.select(key, F.col("decile").alias("decile_before"), F.lit(True).alias("_before"))
+    new = after.select(key, F.col("decile").alias("decile_after"), F.lit(True).alias("_after"))
+    both = old.join(new, key, "full_outer")
+    same = F.col("_before").eqNullSafe(F.col("_after")) & F.col("decile_before").eqNullSafe(F.col("decile_after"))
+    return both.filter(~same).select(key, "decile_before", "decile_after")

@@ -5,9 +5,13 @@ from __future__ import annotations
 import math
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, functions as F
 
+from propensia.functions.expressions import col
+
 DEPENDENCE_TOLERANCE = 1e-9
+SMALLEST_EIGENVALUE = 1e-14
 MAX_MATRIX_FEATURES = 2000
 
 
@@ -19,27 +23,36 @@ def _check_width(features: list[str]) -> None:
 def cross_products(df: DataFrame, features: list[str], centred: bool = True) -> tuple[np.ndarray, np.ndarray, int]:
     """``(S, means, n)`` where ``S[i, j] = Σ (x_i - m_i)(x_j - m_j)`` (or raw ``Σ x_i x_j``).
 
-    Two aggregations over the rows: means first, then the centred products,
-    which keeps the sums accurate when means are large.  Only the p × p
-    matrix reaches the driver.
+    Means come first, then each task multiplies its Arrow batches as matrices, which keeps the sums
+    accurate when means are large.  Tasks hand on one row of sums for each feature, so what is
+    shuffled and what reaches the driver depends on the number of features alone.  Null counts as the mean.
     """
     _check_width(features)
     p = len(features)
-    first = df.agg(F.count(F.lit(1)).alias("n"), *[F.avg(c).alias(f"m{i}") for i, c in enumerate(features)]).first()
-    n = int(first["n"])
+    if not p:
+        return np.zeros((0, 0)), np.zeros(0), df.count()
+    columns = [col(c).cast("double").alias(f"x{i}") for i, c in enumerate(features)]
+    rows = df.select(*columns)
+    first = rows.agg(F.count(F.lit(1)).alias("n"), *[F.avg(f"x{i}").alias(f"m{i}") for i in range(p)]).first()
     means = np.array([first[f"m{i}"] or 0.0 for i in range(p)], dtype=float)
-    cols = [(F.col(c) - F.lit(float(means[i]))) if centred else F.col(c) for i, c in enumerate(features)]
-    aggs = []
-    for i in range(p):
-        for j in range(i, p):
-            aggs.append(F.sum(cols[i] * cols[j]).alias(f"s{i}_{j}"))
-    row = df.agg(*aggs).first() if aggs else None
+    shift = means if centred else np.zeros(p)
+
+    def multiply(batches):
+        total = np.zeros((p, p))
+        for batch in batches:
+            x = np.stack([c.to_numpy(zero_copy_only=False) for c in batch.columns], 1) - shift
+            x = np.where(np.isnan(x), means - shift, x)
+            total += x.T @ x
+        yield pa.record_batch([pa.array(np.arange(p), pa.int32()), pa.array(list(total), pa.list_(pa.float64()))], names=["i", "sums"])
+
+    def combine(parts):
+        return pa.table({"i": parts["i"][:1], "sums": pa.array([np.sum([part.values.to_numpy() for part in parts["sums"]], axis=0)], pa.list_(pa.float64()))})
+
+    schema = "i int, sums array<double>"
     S = np.zeros((p, p))
-    for i in range(p):
-        for j in range(i, p):
-            v = row[f"s{i}_{j}"] or 0.0
-            S[i, j] = S[j, i] = v
-    return S, means, n
+    for row in rows.mapInArrow(multiply, schema).groupBy("i").applyInArrow(combine, schema).collect():
+        S[row["i"]] = row["sums"]
+    return (S + S.T) / 2, means, int(first["n"])
 
 
 def normalise(S: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -60,24 +73,16 @@ def correlation_matrix(df: DataFrame, features: list[str]) -> np.ndarray:
     return np.clip(R, -1.0, 1.0)
 
 
-def vif_from_matrix(R: np.ndarray) -> np.ndarray:
-    """``1 / (1 - R²_j)`` with ``R²_j = r_jᵀ pinv(R_-j) r_j`` on a unit-diagonal matrix.
+def spread_inverse(R: np.ndarray) -> np.ndarray:
+    """Inverse of a unit-diagonal matrix; exact dependence gives huge entries where it matters instead of an error."""
+    values, vectors = np.linalg.eigh(R)
+    return (vectors / np.maximum(values, SMALLEST_EIGENVALUE)) @ vectors.T
 
-    Exactly dependent features (``1 - R² <= 1e-9``) get +infinity; a lone
-    feature gets 1.
-    """
-    p = R.shape[0]
-    out = np.ones(p)
-    if p <= 1:
-        return out
-    for j in range(p):
-        others = [k for k in range(p) if k != j]
-        sub = R[np.ix_(others, others)]
-        r = R[others, j]
-        r2 = float(r @ np.linalg.pinv(sub, rcond=1e-10, hermitian=True) @ r)
-        resid = 1.0 - r2
-        out[j] = math.inf if resid <= DEPENDENCE_TOLERANCE else 1.0 / resid
-    return out
+
+def vif_from_inverse(inverse: np.ndarray) -> np.ndarray:
+    """``1 / (1 - R²)`` is the inverse's diagonal; with ``1 - R² <= 1e-9`` a feature is exactly dependent: +infinity."""
+    diagonal = np.diag(inverse)
+    return np.where(diagonal * DEPENDENCE_TOLERANCE >= 1, math.inf, np.maximum(diagonal, 1.0))
 
 
 def vif_scores(df: DataFrame, features: list[str], centred: bool = True) -> dict[str, float]:
@@ -85,7 +90,7 @@ def vif_scores(df: DataFrame, features: list[str], centred: bool = True) -> dict
     S, _, _ = cross_products(df, features, centred=centred)
     R, zero = normalise(S)
     keep = [i for i in range(len(features)) if not zero[i]]
-    v = vif_from_matrix(R[np.ix_(keep, keep)])
+    v = vif_from_inverse(spread_inverse(R[np.ix_(keep, keep)]))
     out = {features[i]: float("nan") for i in range(len(features)) if zero[i]}
     out.update({features[i]: float(v[k]) for k, i in enumerate(keep)})
     return out
@@ -94,20 +99,28 @@ def vif_scores(df: DataFrame, features: list[str], centred: bool = True) -> dict
 def drop_multicollinear(df: DataFrame, features: list[str], threshold: float = 10.0, centred: bool = True) -> tuple[list[str], list[tuple[int, str, float]]]:
     """Drop the feature with the largest VIF while it exceeds ``threshold`` (later feature on ties).
 
-    One pass builds the cross-product matrix; the elimination runs on that
-    p × p matrix.  Returns the survivors and the drop log ``(step, feature, vif)``.
+    One pass over the rows builds the cross-product matrix.  Taking a feature out of it changes the
+    inverse by one product of vectors, so no new one is needed; only exact dependence, in which such a
+    change would lose all digits, has the rest inverted anew.  Returns the survivors and the drop log
+    ``(step, feature, vif)``.
     """
     S, _, _ = cross_products(df, features, centred=centred)
     R, zero = normalise(S)
     remaining = [i for i in range(len(features)) if not zero[i]]
     log: list[tuple[int, str, float]] = []
+    inverse = spread_inverse(R[np.ix_(remaining, remaining)])
     while len(remaining) > 1:
-        v = vif_from_matrix(R[np.ix_(remaining, remaining)])
+        v = vif_from_inverse(inverse)
         top = max(range(len(remaining)), key=lambda k: (v[k], k))
         if not v[top] > threshold:
             break
         log.append((len(log) + 1, features[remaining[top]], float(v[top])))
         remaining.pop(top)
+        if math.isinf(v[top]):
+            inverse = spread_inverse(R[np.ix_(remaining, remaining)])
+        else:
+            row, rest = inverse[top], np.arange(len(v)) != top
+            inverse = (inverse - np.outer(row, row) / row[top])[np.ix_(rest, rest)]
     kept = [features[i] for i in range(len(features)) if i in remaining or zero[i]]
     return kept, log
 

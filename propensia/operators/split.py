@@ -78,3 +78,19 @@ def split_summary(split: DataFrame, target_col: str = "target") -> DataFrame:
             (F.col("positives") / F.col("rows")).alias("target_rate"),
         )
     )
+
+
+def split_by_time(
+    labelled: DataFrame, time_col: str, first_test: str, folds: int, seed: int = DEFAULT_SPLIT_SEED, id_col: str = "individual_id", target_col: str = "target"
+) -> DataFrame:
+    """Rows from ``first_test`` on are 'test', earlier ones 'train' with a stratified ``fold``.
+
+    Folds are dealt round robin in each class by ``(md5('<seed>:' || id), id)``, which no test row
+    can change.  A row without a time is left out.
+    """
+    timed = labelled.filter(F.col(time_col).isNotNull())
+    train = timed.filter(F.col(time_col) < first_test).withColumn("_h", hashed_key(id_col, seed))
+    ranked = rank_by_hash(train, [target_col], "_h", id_col, train.count(), rank_col="_r")
+    dealt = ranked.select(*labelled.columns, F.lit("train").alias("split"), (F.col("_r") % folds).cast("int").alias("fold"))
+    later = timed.filter(F.col(time_col) >= first_test)
+    return dealt.unionByName(later.select("*", F.lit("test").alias("split"), F.lit(None).cast("int").alias("fold")))

@@ -41,6 +41,12 @@ def respondent_targets(survey: DataFrame, target: TargetDefinition, country: str
     )
 
 
+def respondent_waves(survey: DataFrame, target: TargetDefinition, country: str) -> DataFrame:
+    """The latest wave, as text, in which each respondent gave a listed answer."""
+    listed = (F.col("country") == country) & F.col("individual_id").isNotNull() & target.label(F.col(target.variable_name)).isNotNull()
+    return survey.filter(listed).groupBy("individual_id").agg(F.max("wave").alias("wave"))
+
+
 def join_survey_targets(features: DataFrame, targets: DataFrame, id_col: str = "individual_id") -> DataFrame:
     """Inner join of respondent targets onto curated features by exact id."""
     return features.join(targets, on=id_col, how="inner")

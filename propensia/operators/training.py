@@ -21,7 +21,7 @@ from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import DataFrame, functions as F
 
 from propensia.operators import evaluation
-from propensia.operators.preprocessing import col
+from propensia.functions.expressions import col
 from propensia.operators.stages import ClassProbability
 
 FEATURES_COL = "_features"

@@ -138,10 +138,14 @@ SURVEY_DECLARED_SCHEMA = [
 
 
 def conform_schema(
-    spark: SparkSession, data_dir: str, declared: list[tuple[str, str]] | None = None
+    spark: SparkSession, data_dir: str, declared: list[tuple[str, str]] | None = None, path: str | None = None
 ) -> DataFrame:
-    """Per declared column: non-null inputs and values that fail the cast (copies included)."""
-    _, report = cast_to_schema(inputs.survey(spark, data_dir), declared or SURVEY_DECLARED_SCHEMA)
+    """Write the survey cast to its declared schema, failed values as null, and report each column.
+
+    The report counts non-null inputs and values that fail the cast, copies included.
+    """
+    cast, report = cast_to_schema(inputs.survey(spark, data_dir), declared or SURVEY_DECLARED_SCHEMA)
+    cast.write.mode("overwrite").parquet(path or scratch_path(spark, "conformed-survey"))
     return report
 
 
@@ -168,11 +172,6 @@ def merge_into_table(spark: SparkSession, path: str, updates: DataFrame, key: st
     return spark.read.parquet(path)
 
 
-def wave_counts(survey: DataFrame) -> DataFrame:
-    """Submissions per survey wave and channel, repeated deliveries once."""
-    return dedupe(survey).groupBy("wave", "channel").agg(F.count(F.lit(1)).alias("submissions"))
-
-
 # Reference SQL (DuckDB, tables as views under their own names).
 
 # Repeated deliveries are exact copies: any one row per response id.

@@ -10,12 +10,15 @@ import math
 
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession, functions as F
+from pyspark.sql.types import StructType
 
 from propensia.config import DEFAULT_MAX_LEVELS, DEFAULT_N_FEATURES, DEFAULT_VIF_THRESHOLD, check_country
 from propensia.operators import imputation, selection
 from propensia.operators.features import clean_report, curate_features, excluded_type, numeric_features, reset_names, text_features, to_double_features
+from propensia.operators.model import PropensityModel
 from propensia.operators.preprocessing import fit_levels, fit_preprocessing
 from propensia.plans import inputs
+from propensia.session import scratch_path
 
 IDS = ("individual_id", "household_id")
 
@@ -227,10 +230,17 @@ def fitted_chain(
     return chain, split
 
 
-def preprocess_fit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Final feature list of the chain fitted on training rows."""
-    chain, _ = fitted_chain(spark, data_dir)
-    return _fit_table(spark, [(i + 1, f) for i, f in enumerate(chain.features)], "position int, feature string")
+def preprocess_fit(spark: SparkSession, data_dir: str, path: str | None = None) -> DataFrame:
+    """Fit the chain on training rows, save it with the raw input schema, and list its final features as saved.
+
+    Only fitted statistics are stored, no training rows.  ``PropensityModel.load`` reads the chain back.
+    """
+    chain, split = fitted_chain(spark, data_dir)
+    raw = StructType([f for f in split.schema if f.name not in ("target", "split")])
+    target = path or scratch_path(spark, "preprocessing")
+    PropensityModel(chain.model, raw, features=chain.features).save(target)
+    saved = PropensityModel.load(spark, target)
+    return _fit_table(spark, [(i + 1, f) for i, f in enumerate(saved.features)], "position int, feature string")
 
 
 def preprocess_transform(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -21,6 +21,7 @@ from propensia.operators.scoring import household_max as roll_up
 from propensia.operators.stages import RuleScorer
 from propensia.plans import inputs
 from propensia.session import scratch_path
+from propensia.sources.customers import current_customers
 
 
 def rule_propensity_model(customers: DataFrame, rule: RuleModel = ENGAGEMENT_RULE) -> PropensityModel:
@@ -62,6 +63,12 @@ def household_max(spark: SparkSession, data_dir: str) -> DataFrame:
     return roll_up(rule_scores(spark, data_dir)).select("household_id", "score", F.col("members").cast("long"))
 
 
+def score_customer_versions(versions: DataFrame) -> DataFrame:
+    """Households of any customer versions, scored by each individual's latest one, with deciles."""
+    current = current_customers(versions)
+    return rule_propensity_model(current).predict(current, by_household=True)
+
+
 def score_households(spark: SparkSession, data_dir: str) -> DataFrame:
     """The whole scoring job from a saved model: household maximum and deciles (10 best)."""
     cur = inputs.current(spark, data_dir)

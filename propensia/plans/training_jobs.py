@@ -11,11 +11,13 @@ evaluation record under one run id.
 
 from __future__ import annotations
 
+import json
 import uuid
 from dataclasses import asdict, dataclass
 
 from pyspark import StorageLevel
 from pyspark.ml import PipelineModel
+from pyspark.ml.classification import GBTClassificationModel, LogisticRegressionModel
 from pyspark.sql import DataFrame, SparkSession, functions as F
 from pyspark.sql.types import StructType
 
@@ -27,15 +29,19 @@ from propensia.config import (
     check_country,
     check_model_type,
 )
+from propensia.functions.expressions import col
 from propensia.functions.rule_model import ENGAGEMENT_RULE
-from propensia.operators import evaluation, imputation, training
+from propensia.operators import evaluation, imputation, shapley, training
 from propensia.operators.features import numeric_features, to_double_features
 from propensia.operators.model import PropensityModel
 from propensia.operators.preprocessing import Preprocessing, fit_preprocessing
-from propensia.operators.split import stratified_split
+from propensia.operators.split import split_by_time, stratified_split
+from propensia.operators.targets import respondent_waves
+from propensia.operators.tree_shapley import explain_trees
 from propensia.plans import inputs
 from propensia.session import scratch_path, table
 from propensia.sources.control import target_names
+from propensia.sources.run_records import read_record, record_run
 from propensia.sources.sinks import write_evaluation
 
 IDS = ("individual_id", "household_id")
@@ -217,11 +223,101 @@ def train_boosted_propensity_model(spark: SparkSession, data_dir: str) -> DataFr
     return train_model(spark, data_dir, model_type="xgb").metrics
 
 
+def score_with_trained_model(spark: SparkSession, data_dir: str, model_path: str | None = None) -> DataFrame:
+    """Household scores and deciles of all current customers from a saved trained model.
+
+    Nothing is fitted on the scored rows.  Without ``model_path``, the standard training run first
+    trains and saves a model, which is then loaded like any other.
+    """
+    path = model_path or train_model(spark, data_dir).model_path
+    return PropensityModel.load(spark, path).predict(inputs.current(spark, data_dir), by_household=True)
+
+
 def train_and_score_households(spark: SparkSession, data_dir: str) -> DataFrame:
     """Train on respondents, then score every current customer by household from the saved model."""
-    run = train_model(spark, data_dir)
-    model = PropensityModel.load(spark, run.model_path)
-    return model.predict(inputs.current(spark, data_dir), by_household=True)
+    return score_with_trained_model(spark, data_dir)
+
+
+def prepared_features(run: TrainingRun) -> DataFrame:
+    """All labelled rows as the model of a run receives them, with its score and prediction."""
+    rows = run.model.pipeline.transform(run.split)
+    score, prediction = F.col("probability_1").alias("score"), F.col("prediction").cast("int").alias("prediction")
+    return rows.select("individual_id", "split", F.col("target").cast("int").alias("target"), score, prediction, *[col(f) for f in run.model.features])
+
+
+def explain_run(run: TrainingRun) -> DataFrame:
+    """Shapley attributions of a trained model's hard prediction for its test rows, for either family."""
+    rows, features = prepared_features(run), run.model.features
+    train, test = (rows.filter(F.col("split") == part) for part in ("train", "test"))
+    fitted = next(s for s in run.model.pipeline.stages if isinstance(s, (GBTClassificationModel, LogisticRegressionModel)))
+    if isinstance(fitted, GBTClassificationModel):
+        return explain_trees(test, train, fitted, features)
+    model = shapley.AdditiveModel.of_logistic(features, fitted.coefficients.toArray().tolist(), fitted.intercept, [0.0] * len(features))
+    method = "exact" if len(features) <= shapley.MAX_EXACT_FEATURES else "sampled"
+    return shapley.explain(test, model, shapley.background_sample(train, model), method=method)
+
+
+def shap_values_boosted(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Train boosted trees and attribute their hard prediction for every test row to its features."""
+    return explain_run(train_model(spark, data_dir, model_type="xgb"))
+
+
+def record_training_run(spark: SparkSession, data_dir: str, path: str | None = None, model_type: str = "lr") -> DataFrame:
+    """Train a model and keep everything about it under ``path`` and one run id; returns its feature values.
+
+    The record holds the tables ``features`` (one row for each labelled individual and feature),
+    ``metrics``, ``parameters``, ``confusion`` (test counts as JSON), ``roc`` and ``explanations``.
+    They appear together once the last is written, and the run's model lies in ``models/<run id>``.
+    """
+    path, run_id = path or scratch_path(spark, "runs"), uuid.uuid4().hex
+    run = train_model(spark, data_dir, model_type=model_type, run_id=run_id)
+    run.model.save(f"{path}/models/{run_id}")
+    rows = prepared_features(run).persist(StorageLevel.MEMORY_AND_DISK)
+    values = F.explode(F.array(*[F.struct(F.lit(f).alias("feature"), col(f).cast("double").alias("value")) for f in run.model.features])).alias("v")
+    test = rows.filter(F.col("split") == "test")
+    cells = {r["cell"]: r["rows"] for r in evaluation.confusion_counts(test).collect()}
+    matrix = json.dumps([[cells["tn"], cells["fp"]], [cells["fn"], cells["tp"]]])
+    chosen = run.trials.filter("best").select(F.explode(F.map_from_entries(F.array(*[
+        F.struct(F.lit(c), F.col(c).cast("string")) for c in run.trials.columns if c not in ("trial", "best")
+    ]))).alias("parameter", "value"))
+    record_run(spark, path, run_id, {
+        "features": rows.select("individual_id", "split", "target", values, "score", "prediction").select("individual_id", "split", "target", "v.*", "score", "prediction"),
+        "metrics": run.metrics,
+        "parameters": chosen.unionByName(spark.createDataFrame([("model_type", model_type), ("model_path", f"{path}/models/{run_id}")], "parameter string, value string")),
+        "confusion": spark.createDataFrame([(matrix,)], "confusion_matrix string"),
+        "roc": evaluation.roc_curve(test),
+        "explanations": shapley.summary(explain_run(run).persist(StorageLevel.MEMORY_AND_DISK)),
+    })
+    rows.unpersist()
+    return read_record(spark, path, "features", [run_id]).select("run_id", "individual_id", "split", "target", "feature", "value", "score", "prediction")
+
+
+def train_on_earlier_waves(
+    spark: SparkSession, data_dir: str, country: str, target_name: str, first_test_wave: str, folds: int = N_FOLDS, **settings
+) -> tuple[TrainingRun, DataFrame]:
+    """Train on respondents before a survey wave; returns the run and the scored rows of later ones.
+
+    Everyone counts in the latest wave in which they gave a listed answer.  Preprocessing and tuning
+    see earlier waves alone.
+    """
+    waves = respondent_waves(inputs.survey(spark, data_dir), inputs.target(spark, data_dir, target_name), country)
+    labelled = inputs.labelled_table(spark, data_dir, country, target_name).join(waves, "individual_id")
+    written = _write_read(labelled, scratch_path(spark, "labelled-by-wave"))
+    split = split_by_time(written, "wave", first_test_wave, folds).persist(StorageLevel.MEMORY_AND_DISK)
+    run = train_model(spark, data_dir, country, target_name, split=split, folds=folds, **settings)
+    later = run.rows.filter(F.col("split") == "test").join(written.select("individual_id", "wave"), "individual_id")
+    return run, later
+
+
+def validate_on_later_waves(
+    spark: SparkSession, data_dir: str, country: str = "no", target_name: str = "product_interest", first_test_wave: str = "2026-06"
+) -> DataFrame:
+    """Respondents, positives, mean score and AUC of each later survey wave for a model of the earlier ones."""
+    _, later = train_on_earlier_waves(spark, data_dir, check_country(country).code, target_name, first_test_wave)
+    per_wave = later.groupBy("wave").agg(
+        F.count(F.lit(1)).alias("respondents"), F.sum("target").cast("long").alias("positives"), F.avg("score").alias("mean_score")
+    )
+    return per_wave.join(evaluation.roc_auc(later, split_col="wave"), "wave", "left")
 
 
 def save_and_reload_model(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -43,7 +43,8 @@ def scratch_path(spark: SparkSession, name: str) -> str:
     return f"{base.rstrip('/')}/{name}-{uuid.uuid4().hex}"
 
 
-def _file_system(spark: SparkSession, path: str):
+def file_system(spark: SparkSession, path: str):
+    """The Hadoop file system that holds ``path``, and the path in its terms."""
     place = spark._jvm.org.apache.hadoop.fs.Path(path)
     return place.getFileSystem(spark._jsc.hadoopConfiguration()), place
 
@@ -53,14 +54,14 @@ def table_exists(spark: SparkSession, path: str) -> bool:
 
     Names that begin with ``_`` or ``.`` are marks of writers, not data, but for partition folders.
     """
-    system, place = _file_system(spark, path)
+    system, place = file_system(spark, path)
     names = [s.getPath().getName() for s in system.listStatus(place)] if system.exists(place) else []
     return any("=" in name or name[0] not in "_." for name in names)
 
 
 def remove_scratch(spark: SparkSession, path: str) -> None:
     """Delete an intermediate table that this run wrote under ``scratch_path``."""
-    system, place = _file_system(spark, path)
+    system, place = file_system(spark, path)
     system.delete(place, True)
 
 

@@ -14,6 +14,9 @@ input row is lost or counted twice.
 * ``wave_response_counts`` counts submissions per wave and channel with
   repeated deliveries removed by response id; there is no watermark, so a
   late submission still counts in its own wave.
+* ``quarantine`` reports submissions that give no label.  The state of each
+  respondent keeps the ids of accepted submissions, so that a later answer in
+  the other class brings them all into the report.
 * ``household_scores`` merges each micro-batch of customer versions into the
   member and household tables, rescoring only changed individuals and
   retracting superseded member scores.
@@ -109,6 +112,54 @@ def labelled_table(spark: SparkSession, output: str) -> DataFrame:
     return rows.filter(F.col("lowest") == F.col("highest")).select("individual_id", F.col("lowest").cast("int").alias("target"))
 
 
+# ---------------------------------------------------------------- quarantine
+
+QUARANTINE_SCHEMA = "response_id bigint, individual_id string, reason string"
+
+
+def quarantine_stream(survey: DataFrame, customer_ids: DataFrame, target: TargetDefinition, country: str) -> DataFrame:
+    """Submissions without a label, each with the first reason that applies.
+
+    What is wrong with a submission by itself never changes, so it forms a group of its own; an id
+    that very many of them share (or none at all) therefore stays spread over all tasks.  The others
+    are grouped by respondent, and are all reported once their classes differ.
+    """
+    known = customer_ids.select(F.col("individual_id").alias("known_id"))
+    rows = survey.filter(F.col("country") == country).join(known, F.col("individual_id") == F.col("known_id"), "left")
+    label = target.label(F.col(target.variable_name))
+    reason = (
+        F.when(F.col("individual_id").isNull(), "null_id")
+        .when(F.col("known_id").isNull(), "unknown_id")
+        .when(label.isNull(), "unlisted_answer")
+    )
+    judged = rows.select("response_id", "individual_id", reason.alias("reason"), label.alias("target"))
+    alone = F.when(F.col("reason").isNotNull(), F.col("response_id")).alias("alone")
+    groups = judged.groupBy("individual_id", "reason", alone).agg(
+        F.min("target").alias("lowest"), F.max("target").alias("highest"), F.collect_set("response_id").alias("responses")
+    )
+    rejected = groups.filter(F.col("reason").isNotNull() | (F.col("lowest") < F.col("highest")))
+    return rejected.select(F.explode("responses").alias("response_id"), "individual_id", F.coalesce("reason", F.lit("conflict")).alias("reason"))
+
+
+def run_quarantine(
+    survey: DataFrame, customer_ids: DataFrame, target: TargetDefinition, country: str, paths: StreamPaths, available_now: bool = True
+) -> None:
+    """Keep the quarantine report at ``paths.output`` current; each micro-batch replaces only its own folder."""
+
+    def append(batch: DataFrame, batch_id: int) -> None:
+        batch.write.mode("overwrite").parquet(f"{paths.output}/batch={batch_id}")
+
+    rejected = quarantine_stream(survey, customer_ids, target, country)
+    _run(rejected.writeStream.outputMode("update").option("checkpointLocation", paths.checkpoint).foreachBatch(append), available_now)
+
+
+def quarantine_table(spark: SparkSession, output: str) -> DataFrame:
+    """The report so far.  A respondent's submissions are written again with each new one, and count once."""
+    if not table_exists(spark, output):
+        return spark.createDataFrame([], QUARANTINE_SCHEMA)
+    return spark.read.schema(QUARANTINE_SCHEMA).parquet(output).select("response_id", "individual_id", "reason").dropDuplicates(["response_id"])
+
+
 # ---------------------------------------------------------------- wave counts
 
 def wave_counts_stream(survey: DataFrame, target: TargetDefinition) -> DataFrame:
