@@ -1,123 +1,75 @@
-"""Keyed upserts into Parquet tables by rewriting only the buckets a batch touches.
+"""Keyed upserts, and household scores that follow the latest customer versions.
 
-A plain Parquet folder has no MERGE.  Tables kept up to date here are
-stored partitioned by ``_bucket = pmod(xxhash64(bucket key), n_buckets)``.
-A merge finds the buckets its changes fall in, rebuilds just those buckets
-(old rows of the bucket minus replaced keys, plus new rows), stages them in
-the shared folder and then swaps them in with a dynamic partition overwrite.
-Work per merge is proportional to the touched buckets, not to the table.
+Results are kept in versioned tables (``sources.versioned``): a merge rebuilds only the buckets that
+its changes fall in, and takes effect in one step.
 
-A bucket left without rows keeps one placeholder row whose key is NULL, so
-that the overwrite replaces the bucket's old files; ``read_bucketed`` hides
-those rows.
-
-Household scores are kept as two tables bucketed the same way, on the
-household (an individual without one is bucketed by its own id):
+Household scores are two tables that switch together, both cut into buckets by household (an
+individual without one is placed by its own id):
 
 * members: ``individual_id, household_id, updated_at, score``;
 * households: ``household_id, score`` (maximum member score).
 
-A batch of customer versions rescores only the individuals whose version is
-newer than the stored one; both the old and the new household of each such
-individual are recomputed from the members of their buckets.
+A batch of customer versions rescores only the individuals whose version is newer than the stored
+one; both the old and the new household of each are recomputed from the members of their buckets.
 """
 
 from __future__ import annotations
 
 from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F
-from pyspark.sql.types import IntegerType, StructField, StructType
 
 from propensia.functions.rule_model import RuleModel
-from propensia.session import bounded_collect, remove_scratch, scratch_path, table_exists
+from propensia.session import bounded_collect
 from propensia.sources.customers import current_rows
+from propensia.sources.versioned import BUCKET_COL, Change, bucket_count, bucket_of, read_table, read_version
 
-BUCKET_COL = "_bucket"
-DEFAULT_BUCKETS = 64
+MEMBERS, HOUSEHOLDS = "members", "households"
 MEMBER_COLUMNS = ["individual_id", "household_id", "updated_at", "score"]
 
 
-def bucket_of(*cols: Column | str, n_buckets: int) -> Column:
-    return F.pmod(F.xxhash64(*cols), F.lit(n_buckets)).cast("int")
-
-
-def member_bucket(n_buckets: int) -> Column:
-    """Members live in their household's bucket; members without one in their own id's."""
-    return bucket_of(F.coalesce(F.col("household_id"), F.col("individual_id")), n_buckets=n_buckets)
-
-
-def household_bucket(n_buckets: int) -> Column:
-    return bucket_of(F.col("household_id"), n_buckets=n_buckets)
-
-
-def write_bucketed(df: DataFrame, path: str, bucket: Column) -> None:
-    """Create (or replace) a bucketed table from ``df``."""
-    df.withColumn(BUCKET_COL, bucket).repartition(BUCKET_COL).write.mode("overwrite").partitionBy(BUCKET_COL).parquet(path)
-
-
-def read_bucketed(spark: SparkSession, path: str, key: str) -> DataFrame:
-    """The table's rows without the bucket column and without placeholder rows."""
-    return spark.read.parquet(path).filter(F.col(key).isNotNull()).drop(BUCKET_COL)
-
-
-def _touched(df: DataFrame, n_buckets: int) -> list[int]:
-    """The distinct bucket numbers of ``df`` (at most ``n_buckets`` of them)."""
-    rows = bounded_collect(df.select(BUCKET_COL).distinct(), n_buckets, "touched buckets")
-    return sorted(int(r[0]) for r in rows)
-
-
-def _replace_buckets(spark: SparkSession, path: str, rebuilt: DataFrame, buckets: list[int], key: str) -> None:
-    """Swap the rebuilt rows of ``buckets`` into the table at ``path``.
+def _touched(df: DataFrame, column: Column, buckets: int) -> list[int]:
+    """The distinct bucket numbers of ``df`` (at most ``buckets`` of them)."""
+    rows = bounded_collect(df.select(column.alias("b")).filter("b is not null").distinct(), buckets, "touched buckets")
+    return sorted(int(r["b"]) for r in rows)
 
-    ``rebuilt`` holds the complete new content of those buckets.  It is staged
-    first (the table cannot be read and overwritten by one job); every
-    bucket without rows gets a NULL-key placeholder so its old files go too.
-    """
-    staging = scratch_path(spark, "bucket-staging")
-    # One task per bucket, so each bucket is one file rather than one per task.
-    rebuilt.repartition(BUCKET_COL).write.mode("overwrite").partitionBy(BUCKET_COL).parquet(staging)
-    staged = spark.read.schema(rebuilt.schema).parquet(staging)
-    present = {int(r[0]) for r in staged.select(BUCKET_COL).distinct().collect()}
-    empty = [b for b in buckets if b not in present]
-    if empty:
-        fields = [f for f in staged.schema.fields if f.name != BUCKET_COL]
-        schema = StructType([*fields, StructField(BUCKET_COL, IntegerType())])
-        blanks = spark.createDataFrame([tuple([None] * len(fields)) + (b,) for b in empty], schema)
-        staged = staged.unionByName(blanks)
-    (
-        staged.select(*rebuilt.columns)
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy(BUCKET_COL)
-        .parquet(path)
-    )
-    remove_scratch(spark, staging)
 
-
-def upsert_rows(spark: SparkSession, path: str, rows: DataFrame, keys: list[str], n_buckets: int = DEFAULT_BUCKETS) -> None:
+def upsert_rows(spark: SparkSession, path: str, rows: DataFrame, keys: list[str], n_buckets: int | None = None) -> None:
     """Replace the rows of ``path`` whose ``keys`` appear in ``rows`` and insert the others.
 
-    ``rows`` must hold one row per key.  Creates the table on first use.
+    ``rows`` must hold one row per key.  Creates the table on first use, with ``n_buckets`` or as many
+    as its size asks for; a table that outgrows its buckets is cut into more by the next merge.
     Replaying the same ``rows`` leaves the same table.
     """
-    bucket = bucket_of(*keys, n_buckets=n_buckets)
-    new = rows.withColumn(BUCKET_COL, bucket).persist(StorageLevel.MEMORY_AND_DISK)
+    new = rows.persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        if not table_exists(spark, path):
-            new.repartition(BUCKET_COL).write.mode("overwrite").partitionBy(BUCKET_COL).parquet(path)
-            return
-        old = spark.read.parquet(path)
-        buckets = _touched(new, n_buckets)
-        if not buckets:
+        before = read_version(spark, path)
+        if before is None:
+            buckets = n_buckets or bucket_count(new.count())
+            change = Change(spark, path, buckets)
+            change.write("rows", new, bucket_of(*keys, buckets=buckets))
+            change.publish(None)
             return
-        kept = old.filter(F.col(BUCKET_COL).isin(buckets) & F.col(keys[0]).isNotNull()).join(
-            new.select(*keys), keys, "left_anti"
-        )
-        _replace_buckets(spark, path, kept.unionByName(new.select(*old.columns)), buckets, keys[0])
+        old = read_table(spark, path, version=before)
+        buckets = max(before.buckets, bucket_count(old.count()))
+        touched = None
+        if buckets == before.buckets:
+            touched = _touched(new, bucket_of(*keys, buckets=buckets), buckets)
+            if not touched:
+                return
+            old = read_table(spark, path, version=before, buckets=touched)
+        kept = old.drop(BUCKET_COL).join(new.select(*keys), keys, "left_anti")
+        change = Change(spark, path, buckets)
+        change.write("rows", kept.select(*new.columns).unionByName(new), bucket_of(*keys, buckets=buckets))
+        change.publish(before, touched)
     finally:
         new.unpersist()
 
 
+def read_rows(spark: SparkSession, path: str) -> DataFrame:
+    """The latest version of a table kept by ``upsert_rows``."""
+    return read_table(spark, path).drop(BUCKET_COL)
+
+
 # ---------------------------------------------------------------- household scores
 
 def score_members(versions: DataFrame, model: RuleModel) -> DataFrame:
@@ -136,74 +88,48 @@ def households_of(members: DataFrame) -> DataFrame:
     )
 
 
-def build_household_tables(
-    versions: DataFrame, model: RuleModel, members_path: str, households_path: str, n_buckets: int = DEFAULT_BUCKETS
-) -> None:
-    """Score every individual's latest version and write both tables from scratch.
+def household_scores(spark: SparkSession, path: str) -> DataFrame:
+    """``household_id, score`` in the latest version."""
+    return read_table(spark, path, HOUSEHOLDS).select("household_id", "score")
 
-    The members table is written last, so its presence means both exist.
-    """
-    members = score_members(versions, model).persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        write_bucketed(households_of(members), households_path, household_bucket(n_buckets))
-        write_bucketed(members, members_path, member_bucket(n_buckets))
-    finally:
-        members.unpersist()
-
-
-def merge_customer_versions(
-    spark: SparkSession,
-    versions: DataFrame,
-    model: RuleModel,
-    members_path: str,
-    households_path: str,
-    n_buckets: int = DEFAULT_BUCKETS,
-) -> int:
-    """Merge a batch of customer versions into the member and household tables.
-
-    Only individuals whose batch version is newer than the stored one (or
-    who are new) are rescored.  Their old and new buckets are rebuilt: the
-    members of those buckets with the changed rows replaced, and the
-    households recomputed from them, so a lowered score or a move to another
-    household is reflected and a household left empty disappears.
-    Households are written before members, so a batch interrupted between
-    the two writes is merged again in full by a rerun.  Returns the number
-    of rescored individuals.
+
+def merge_customer_versions(spark: SparkSession, versions: DataFrame, model: RuleModel, path: str, n_buckets: int | None = None) -> int:
+    """Merge a batch of customer versions into the member and household tables under ``path``.
+
+    The first batch creates them, with ``n_buckets`` or as many buckets as its size asks for.  Later
+    ones rescore only individuals whose batch version is newer than the stored one, or who are new.
+    The buckets of their old and new households are rebuilt, so a lowered score or a move to another
+    household is reflected and a household left empty disappears.  Returns the number of rescored
+    individuals.
     """
     batch = score_members(versions, model)
-    stored = spark.read.parquet(members_path)
-    previous = stored.filter(F.col("individual_id").isNotNull()).select(
-        "individual_id",
-        F.col("updated_at").alias("_old_at"),
-        F.col(BUCKET_COL).alias("_old_bucket"),
-    )
-    changed = (
-        batch.join(previous, "individual_id", "left")
-        .filter(F.col("_old_at").isNull() | (F.col("updated_at") > F.col("_old_at")))
-        .withColumn(BUCKET_COL, member_bucket(n_buckets))
-        .persist(StorageLevel.MEMORY_AND_DISK)
-    )
+    before = read_version(spark, path)
+    placed = F.coalesce(F.col("household_id"), F.col("individual_id"))
+    changed = batch
+    if before is not None:
+        stored = read_table(spark, path, MEMBERS, before)
+        previous = stored.select("individual_id", F.col("updated_at").alias("_old_at"), F.col(BUCKET_COL).alias("_old_bucket"))
+        newer = F.col("_old_at").isNull() | (F.col("updated_at") > F.col("_old_at"))
+        changed = batch.join(previous, "individual_id", "left").filter(newer)
+    changed = changed.persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        touched_rows = changed.select(BUCKET_COL).unionByName(
-            changed.filter(F.col("_old_bucket").isNotNull()).select(F.col("_old_bucket").alias(BUCKET_COL))
-        )
-        buckets = _touched(touched_rows, n_buckets)
-        if not buckets:
+        count, touched, members = changed.count(), None, changed.select(*MEMBER_COLUMNS)
+        if before is None:
+            buckets = n_buckets or bucket_count(count)
+        elif not count:
             return 0
-        n_changed = changed.count()
-        new_rows = changed.select(*MEMBER_COLUMNS, BUCKET_COL)
-        members = (
-            stored.filter(F.col(BUCKET_COL).isin(buckets) & F.col("individual_id").isNotNull())
-            .join(changed.select("individual_id"), "individual_id", "left_anti")
-            .unionByName(new_rows)
-        )
-        member_stage = scratch_path(spark, "member-staging")
-        members.write.mode("overwrite").parquet(member_stage)
-        rebuilt_members = spark.read.schema(members.schema).parquet(member_stage)
-        rebuilt_households = households_of(rebuilt_members).withColumn(BUCKET_COL, household_bucket(n_buckets))
-        _replace_buckets(spark, households_path, rebuilt_households, buckets, "household_id")
-        _replace_buckets(spark, members_path, rebuilt_members, buckets, "individual_id")
-        remove_scratch(spark, member_stage)
-        return n_changed
+        else:
+            buckets = max(before.buckets, bucket_count(stored.count()))
+            if buckets == before.buckets:
+                both = F.explode(F.array(bucket_of(placed, buckets=buckets), "_old_bucket"))
+                touched = _touched(changed, both, buckets)
+                stored = read_table(spark, path, MEMBERS, before, touched)
+            kept = stored.select(*MEMBER_COLUMNS).join(changed.select("individual_id"), "individual_id", "left_anti")
+            members = kept.unionByName(members)
+        change = Change(spark, path, buckets)
+        written = change.write(MEMBERS, members, bucket_of(placed, buckets=buckets))
+        change.write(HOUSEHOLDS, households_of(written), bucket_of("household_id", buckets=buckets))
+        change.publish(before, touched)
+        return count
     finally:
         changed.unpersist()

@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from propensia.config import check_country
 from propensia.operators.features import conform_schema as cast_to_schema, curate_features as narrow
+from propensia.operators.incremental import read_rows, upsert_rows
 from propensia.operators.split import split_summary as summarise_split
 from propensia.operators.targets import (
     label_responses as label_answers,
@@ -23,6 +24,7 @@ from propensia.session import scratch_path, table
 from propensia.sources.control import target_definition, target_names
 from propensia.sources.customers import current_rows
 from propensia.sources.survey import dedupe_survey_responses as dedupe
+from propensia.sources.versioned import read_version
 
 
 def load_base_table(spark: SparkSession, data_dir: str, country: str = "no") -> DataFrame:
@@ -149,27 +151,21 @@ def conform_schema(
     return report
 
 
-def merge_customer_versions(target: DataFrame, updates: DataFrame, key: str = "individual_id", version: str = "updated_at") -> DataFrame:
-    """Upsert ``updates`` into ``target``: a row wins only with a later version; new keys are inserted.
-
-    Both sides go through one aggregation on the key, so copies and a repeat
-    of the same batch change nothing.
-    """
-    return current_rows(target.unionByName(updates.select(*target.columns)), key, version)
-
-
-def merge_into_table(spark: SparkSession, path: str, updates: DataFrame, key: str = "individual_id") -> DataFrame:
-    """Merge ``updates`` into the Parquet table at ``path`` and replace it with the result.
+def merge_into_table(
+    spark: SparkSession, path: str, updates: DataFrame, key: str = "individual_id", version: str = "updated_at"
+) -> DataFrame:
+    """Merge row versions into the table under ``path`` and return the result; the first batch creates it.
 
-    The merged table is first written beside the target (a plain Parquet
-    folder cannot be read and overwritten in one job), then copied over the
-    target; a rerun with the same batch leaves the same table.
+    A stored row gives way only to a later version, and new keys are inserted, so copies and a repeat of
+    the same batch change nothing.  The new state replaces the old one in one step.
     """
-    merged = merge_customer_versions(spark.read.parquet(path), updates, key)
-    staging = scratch_path(spark, "merge-staging")
-    merged.write.mode("overwrite").parquet(staging)
-    spark.read.parquet(staging).write.mode("overwrite").parquet(path)
-    return spark.read.parquet(path)
+    latest = current_rows(updates, key, version)
+    if read_version(spark, path) is not None:
+        stored = read_rows(spark, path).select(key, F.col(version).alias("_stored"))
+        newer = F.col("_stored").isNull() | (F.col(version) > F.col("_stored"))
+        latest = latest.join(stored, key, "left").filter(newer).drop("_stored")
+    upsert_rows(spark, path, latest, [key])
+    return read_rows(spark, path)
 
 
 # Reference SQL (DuckDB, tables as views under their own names).

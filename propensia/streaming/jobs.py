@@ -1,7 +1,7 @@
 """Streaming jobs over arriving survey submissions and customer feature versions.
 
 Every job reads a folder of Parquet files as a stream (files are picked up
-in arrival order), keeps its result in a bucketed Parquet table through
+in arrival order), keeps its result in a versioned Parquet table through
 ``foreachBatch`` upserts and records its progress in a checkpoint folder:
 a restarted job resumes after the last committed micro-batch, and a
 micro-batch that is replayed after a failure rewrites the same rows, so no
@@ -30,13 +30,7 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 from pyspark.sql.types import StructType
 
 from propensia.functions.rule_model import RuleModel
-from propensia.operators.incremental import (
-    DEFAULT_BUCKETS,
-    build_household_tables,
-    merge_customer_versions,
-    read_bucketed,
-    upsert_rows,
-)
+from propensia.operators.incremental import household_scores, merge_customer_versions, read_rows, upsert_rows
 from propensia.session import table_exists
 from propensia.sources.control import TargetDefinition
 
@@ -92,7 +86,7 @@ def run_labelled_responses(
     target: TargetDefinition,
     country: str,
     paths: StreamPaths,
-    n_buckets: int = DEFAULT_BUCKETS,
+    n_buckets: int | None = None,
     available_now: bool = True,
 ) -> None:
     """Maintain the respondent class table at ``paths.output``."""
@@ -108,7 +102,7 @@ def run_labelled_responses(
 
 def labelled_table(spark: SparkSession, output: str) -> DataFrame:
     """Respondents whose answers all fall in one class, with that class."""
-    rows = read_bucketed(spark, output, "individual_id")
+    rows = read_rows(spark, output)
     return rows.filter(F.col("lowest") == F.col("highest")).select("individual_id", F.col("lowest").cast("int").alias("target"))
 
 
@@ -173,7 +167,7 @@ def wave_counts_stream(survey: DataFrame, target: TargetDefinition) -> DataFrame
 
 
 def run_wave_counts(
-    survey: DataFrame, target: TargetDefinition, paths: StreamPaths, n_buckets: int = 8, available_now: bool = True
+    survey: DataFrame, target: TargetDefinition, paths: StreamPaths, n_buckets: int | None = None, available_now: bool = True
 ) -> None:
     """Maintain the per-wave, per-channel counts table at ``paths.output``."""
     spark = survey.sparkSession
@@ -187,7 +181,7 @@ def run_wave_counts(
 
 
 def wave_counts_table(spark: SparkSession, output: str) -> DataFrame:
-    return read_bucketed(spark, output, "wave").select(
+    return read_rows(spark, output).select(
         "wave", "channel", F.col("responses").cast("long"), F.col("labelled").cast("long")
     )
 
@@ -195,30 +189,20 @@ def wave_counts_table(spark: SparkSession, output: str) -> DataFrame:
 # ---------------------------------------------------------------- household scores
 
 def run_household_scores(
-    versions: DataFrame,
-    model: RuleModel,
-    members_path: str,
-    households_path: str,
-    checkpoint: str,
-    n_buckets: int = DEFAULT_BUCKETS,
-    available_now: bool = True,
+    versions: DataFrame, model: RuleModel, paths: StreamPaths, n_buckets: int | None = None, available_now: bool = True
 ) -> None:
-    """Keep the household score table current as customer versions stream in.
+    """Keep the household scores at ``paths.output`` current as customer versions stream in.
 
-    The first micro-batch creates both tables; each later one is merged,
-    rescoring only individuals with a newer version.
+    Each micro-batch rescores only individuals with a newer version.
     """
     spark = versions.sparkSession
 
     def merge(batch: DataFrame, _batch_id: int) -> None:
-        if not (table_exists(spark, members_path) and table_exists(spark, households_path)):
-            build_household_tables(batch, model, members_path, households_path, n_buckets)
-            return
-        merge_customer_versions(spark, batch, model, members_path, households_path, n_buckets)
+        merge_customer_versions(spark, batch, model, paths.output, n_buckets)
 
-    writer = versions.writeStream.option("checkpointLocation", checkpoint).foreachBatch(merge)
+    writer = versions.writeStream.option("checkpointLocation", paths.checkpoint).foreachBatch(merge)
     _run(writer, available_now)
 
 
-def household_table(spark: SparkSession, households_path: str) -> DataFrame:
-    return read_bucketed(spark, households_path, "household_id").select("household_id", "score")
+def household_table(spark: SparkSession, output: str) -> DataFrame:
+    return household_scores(spark, output)

@@ -7,10 +7,10 @@ from pyspark.sql import functions as F
 
 from propensia.functions.rule_model import ENGAGEMENT_RULE
 from propensia.operators.incremental import (
-    build_household_tables,
+    household_scores,
     households_of,
     merge_customer_versions,
-    read_bucketed,
+    read_rows,
     score_members,
     upsert_rows,
 )
@@ -28,7 +28,7 @@ def full_recompute(spark, rows):
 
 
 def table(spark, path):
-    return {r[0]: r[1] for r in read_bucketed(spark, path, "household_id").select("household_id", "score").collect()}
+    return {r[0]: r[1] for r in household_scores(spark, path).collect()}
 
 
 def test_merge_matches_full_recompute(spark, scratch):
@@ -46,23 +46,23 @@ def test_merge_matches_full_recompute(spark, scratch):
         ("f", "h3", T0 + dt.timedelta(days=1), None, None, None),  # a new member
         ("f", "h3", T0 + dt.timedelta(days=1), None, None, None),  # and its copy
     ]
-    members, households = scratch("members"), scratch("households")
-    build_household_tables(rows_to_df(spark, initial), ENGAGEMENT_RULE, members, households, n_buckets=4)
+    households = scratch("households")
+    assert merge_customer_versions(spark, rows_to_df(spark, initial), ENGAGEMENT_RULE, households, n_buckets=4) == 5
     assert table(spark, households) == full_recompute(spark, initial)
-    changed = merge_customer_versions(spark, rows_to_df(spark, later), ENGAGEMENT_RULE, members, households, n_buckets=4)
+    changed = merge_customer_versions(spark, rows_to_df(spark, later), ENGAGEMENT_RULE, households)
     assert changed == 3
     expected = full_recompute(spark, initial + later)
     assert "h2" not in expected
     assert table(spark, households) == expected
-    again = merge_customer_versions(spark, rows_to_df(spark, later), ENGAGEMENT_RULE, members, households, n_buckets=4)
+    again = merge_customer_versions(spark, rows_to_df(spark, later), ENGAGEMENT_RULE, households)
     assert again == 0 and table(spark, households) == expected
 
 
 def test_emptied_bucket_is_cleared(spark, scratch):
-    members, households = scratch("members"), scratch("households")
-    build_household_tables(rows_to_df(spark, [("a", "h1", T0, 1, 1, 30)]), ENGAGEMENT_RULE, members, households, n_buckets=64)
+    households = scratch("households")
+    merge_customer_versions(spark, rows_to_df(spark, [("a", "h1", T0, 1, 1, 30)]), ENGAGEMENT_RULE, households, n_buckets=64)
     merge_customer_versions(
-        spark, rows_to_df(spark, [("a", None, T0 + dt.timedelta(days=1), 1, 1, 30)]), ENGAGEMENT_RULE, members, households, n_buckets=64
+        spark, rows_to_df(spark, [("a", None, T0 + dt.timedelta(days=1), 1, 1, 30)]), ENGAGEMENT_RULE, households
     )
     assert table(spark, households) == {}
 
@@ -74,7 +74,7 @@ def test_upsert_rows_replaces_and_inserts(spark, scratch):
     update = spark.createDataFrame([("w1", "web", 5), ("w2", "web", 1)], "wave string, channel string, n long")
     upsert_rows(spark, path, update, ["wave", "channel"], n_buckets=3)
     upsert_rows(spark, path, update, ["wave", "channel"], n_buckets=3)
-    got = sorted(tuple(r) for r in read_bucketed(spark, path, "wave").select("wave", "channel", "n").collect())
+    got = sorted(tuple(r) for r in read_rows(spark, path).select("wave", "channel", "n").collect())
     assert got == [("w1", "app", 2), ("w1", "web", 5), ("w2", "web", 1)]
 
 
@@ -101,4 +101,46 @@ def test_failed_read_leaves_the_table_alone(spark, scratch, monkeypatch):
     with pytest.raises(OSError):
         upsert_rows(spark, path, rows.limit(1), ["k"], n_buckets=3)
     monkeypatch.undo()
-    assert read_bucketed(spark, path, "k").count() == 8
+    assert read_rows(spark, path).count() == 8
+
+
+@pytest.mark.parametrize("step", ["members", "households", "publish"])
+def test_a_stop_at_any_point_leaves_the_version_before(spark, scratch, monkeypatch, step):
+    from propensia.sources.versioned import Change
+
+    path, later = scratch("households"), T0 + dt.timedelta(days=1)
+    first, second = [("a", "h1", T0, 1, 1, 30), ("b", "h2", T0, 5, 1, 30)], [("a", "h2", later, 9, 9, 30)]
+    merge_customer_versions(spark, rows_to_df(spark, first), ENGAGEMENT_RULE, path)
+    write, publish = Change.write, Change.publish
+
+    def stop(self, name, *rest):
+        if name == step:
+            raise OSError("stopped")
+        return write(self, name, *rest)
+
+    monkeypatch.setattr(Change, "write", stop)
+    if step == "publish":
+        monkeypatch.setattr(Change, "publish", lambda self, *rest: stop(self, step))
+    with pytest.raises(OSError):
+        merge_customer_versions(spark, rows_to_df(spark, second), ENGAGEMENT_RULE, path)
+    assert table(spark, path) == full_recompute(spark, first)
+    monkeypatch.setattr(Change, "write", write)
+    monkeypatch.setattr(Change, "publish", publish)
+    merge_customer_versions(spark, rows_to_df(spark, second), ENGAGEMENT_RULE, path)
+    assert table(spark, path) == full_recompute(spark, first + second)
+
+
+def test_buckets_split_as_the_table_grows(spark, scratch, monkeypatch):
+    from propensia.sources import versioned
+
+    monkeypatch.setattr(versioned, "ROWS_PER_BUCKET", 10)
+    path, rows, counts = scratch("grown"), [], []
+    for k in range(5):
+        # Half of all members share one household.
+        new = [(f"i{k}-{i}", "hot" if i % 2 else f"h{i}", T0, i, k, 30) for i in range(20)]
+        merge_customer_versions(spark, rows_to_df(spark, new), ENGAGEMENT_RULE, path)
+        rows += new
+        counts.append(versioned.read_version(spark, path).buckets)
+        assert table(spark, path) == full_recompute(spark, rows)
+    assert counts == sorted(counts) and counts[-1] == 8
+    assert versioned.read_version(spark, path).number == 5

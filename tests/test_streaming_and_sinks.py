@@ -68,15 +68,15 @@ def test_household_stream_retracts_superseded_scores(spark, scratch):
     schema = "individual_id string, household_id string, updated_at timestamp, n_orders long, n_support_contacts long, age int"
     first = [("a", "h1", T0, 30, 4, 20), ("b", "h1", T0, 0, 0, 70), ("c", "h2", T0, 2, 0, 30)]
     second = [("a", "h1", T0 + dt.timedelta(days=1), 0, 0, 90), ("c", "h3", T0 + dt.timedelta(days=1), 2, 0, 30), ("a", "h1", T0, 30, 4, 20)]
-    members, households, ckpt = scratch("m"), scratch("h"), scratch("ckpt")
+    paths = jobs.StreamPaths(scratch("h"), scratch("ckpt"))
     spark_schema = spark.createDataFrame([], schema).schema
 
     def run(folder):
         stream = jobs.read_stream(spark, folder, spark_schema, files_per_trigger=1)
-        jobs.run_household_scores(stream, ENGAGEMENT_RULE, members, households, ckpt, n_buckets=4)
+        jobs.run_household_scores(stream, ENGAGEMENT_RULE, paths, n_buckets=4)
 
     replay(spark, scratch, [first, second], schema, run)
-    got = {r[0]: r[1] for r in jobs.household_table(spark, households).collect()}
+    got = {r[0]: r[1] for r in jobs.household_table(spark, paths.output).collect()}
     everything = spark.createDataFrame(first + second, schema)
     want = {r[0]: r[1] for r in households_of(score_members(everything, ENGAGEMENT_RULE)).collect()}
     assert got == want and set(got) == {"h1", "h3"}
