@@ -12,7 +12,7 @@ from dataclasses import dataclass, field
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.pandas.types import to_arrow_schema
@@ -158,43 +158,36 @@ def train(texts: list[bytes], languages: list[str], settings: Settings) -> Langu
     return model
 
 
-def fit_language_model(labelled: DataFrame, text_col: str = "text", lang_col: str = "lang", settings: Settings | None = None) -> LanguageModel:
+def fit_language_model(labelled: DataFrame, text_col: str = "text", lang_col: str = "lang", settings: Settings | None = None) -> LanguageModel | None:
     """Train on at most ``texts_per_language`` texts of each language and a few stretches of each text.
 
-    The sample is chosen by a hash of the text.  Rows without language or text teach nothing.
+    The sample is chosen by a hash of the text, and equal texts of a language count once, so copies
+    crowd out no other text.  Stretches are cut before anything is shuffled.  Rows without language or
+    text teach nothing; None if there are no others.
     """
     settings = settings or Settings()
     known = labelled.select(F.col(lang_col).cast("string").alias("lang"), F.col(text_col).alias("text")).where("lang is not null and length(text) > 0")
-    counts = known.groupBy("lang").count()
-    share = F.pmod(F.xxhash64("text"), F.lit(1_000_000)) / 1_000_000
     places = F.sequence(F.lit(0), F.lit(settings.stretches_per_text - 1))
 
     def stretch(k: Column) -> Column:
         start = F.pmod(F.xxhash64("text", k), F.greatest(F.length("text") - settings.stretch, F.lit(1))) + 1
         return F.substring("text", start.cast("int"), F.lit(settings.stretch))
 
-    some = (
-        known.join(counts, "lang")
-        .where(share * F.col("count") < 2 * settings.texts_per_language)
-        .select("lang", F.xxhash64("text").alias("draw"), F.transform(places, stretch).alias("stretches"))
-    )
-    found: dict[str, list[list[str]]] = {}
-    for row in some.orderBy("draw").toLocalIterator():
-        own = found.setdefault(row.lang, [])
-        if len(own) < settings.texts_per_language:
-            own.append(row.stretches)
-    if not found:
-        raise ValueError("No row has both a text and a language")
-    pairs = [(s.encode(), lang) for lang, rows in sorted(found.items()) for r in rows for s in r]
-    return train([p[0] for p in pairs], [p[1] for p in pairs], settings)
-
-
-def identify_language(docs: DataFrame, model: LanguageModel, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+    once = known.select("lang", F.xxhash64("text").alias("draw"), F.transform(places, stretch).alias("stretches")).dropDuplicates(["lang", "draw"])
+    place = F.row_number().over(Window.partitionBy("lang").orderBy("draw"))
+    found = once.withColumn("place", place).where(F.col("place") <= settings.texts_per_language).orderBy("lang", "place")
+    pairs = [(s.encode(), row.lang) for row in found.toLocalIterator() for s in row.stretches]
+    return train([p[0] for p in pairs], [p[1] for p in pairs], settings) if pairs else None
+
+
+def identify_language(docs: DataFrame, model: LanguageModel | None, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """``<id_col>, lang_pred, score``: each whole text's language and its probability from 0 to 1.
 
     A null text, or one without any letter, gets ``und`` and 0.  Equal texts get equal answers;
-    a tie goes to the language that sorts first.
+    a tie goes to the language that sorts first.  Without a model, every text gets ``und``.
     """
+    if model is None:
+        return docs.select(id_col, F.lit(UNDETERMINED).alias("lang_pred"), F.lit(0.0).alias("score"))
     schema = T.StructType([docs.select(F.col(id_col).alias("id")).schema["id"], *T.StructType.fromDDL("lang_pred string, score double").fields])
     shared = docs.sparkSession.sparkContext.broadcast(model)
 

@@ -28,6 +28,9 @@ BLOCK, ISLANDS, POPULATION, GENERATIONS = 4096, 2, 5, 12
 #: How the byte-level vocabulary splits a text before it merges bytes.
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
+#: The one token that stands for its whole name, numbered after all others.
+END_OF_TEXT = "<|endoftext|>"
+
 Packing = tuple[list[list[int]], list[int]]
 
 
@@ -36,14 +39,14 @@ def load_encoder(folder: str) -> tiktoken.Encoding:
     """The byte-level vocabulary of ``byte_bpe_50k`` in the tokenizer folder."""
     with open(os.path.join(folder, "byte_bpe_50k.tiktoken"), "rb") as lines:
         ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
-    return tiktoken.Encoding("byte_bpe_50k", pat_str=PATTERN, mergeable_ranks=ranks, special_tokens={})
+    return tiktoken.Encoding("byte_bpe_50k", pat_str=PATTERN, mergeable_ranks=ranks, special_tokens={END_OF_TEXT: len(ranks)})
 
 
 def cut_pieces(docs: DataFrame, id_col: str, text_col: str, capacity: int, folder: str | None = None) -> DataFrame:
     """``id, piece, start, length, ids_crc32`` for the pieces of every document, each closed by id 0.
 
     Only documents over ``capacity`` ids are cut; their first piece takes what is left over
-    after full ones.  The names of special tokens in a text are ordinary text.
+    after full ones.  The name of the end token in a text becomes that token.
     """
     schema = T.StructType([docs.select(F.col(id_col).alias("id")).schema["id"], *T.StructType.fromDDL("piece int, start long, length long, ids_crc32 long").fields])
 
@@ -53,7 +56,7 @@ def cut_pieces(docs: DataFrame, id_col: str, text_col: str, capacity: int, folde
             for first_row, texts in slices(batch.column(1)):
                 rows = []
                 for row, text in enumerate(texts, first_row):
-                    ids = np.append(encoder.encode_to_numpy(text.decode("utf-8", "replace"), disallowed_special=()), 0).astype("<u4")
+                    ids = np.append(encoder.encode_to_numpy(text.decode("utf-8", "replace"), allowed_special="all"), 0).astype("<u4")
                     count = -(-len(ids) // capacity)
                     cuts = [0, *range(len(ids) - (count - 1) * capacity, len(ids) + 1, capacity)]
                     rows += [(row, k, a, b - a, zlib.crc32(ids[a:b].tobytes())) for k, (a, b) in enumerate(zip(cuts, cuts[1:], strict=False))]

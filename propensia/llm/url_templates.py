@@ -9,11 +9,6 @@ from pyspark.sql import functions as F
 
 from propensia.llm.text import materialise
 
-#: Levels of a path that get a branch of their own; deeper ones count as one.
-LEVELS = 6
-#: Where no label tells segments apart, more than NAMES different ones under one branch are values,
-#: except those that at least SHARED URLs have in common.
-NAMES, SHARED = 12, 12
 #: Weight of the wider template's purity, in labelled URLs.
 PRIOR = 4.0
 #: Standard errors by which a branch must differ from its siblings to stay apart.
@@ -47,28 +42,40 @@ def _shape(segment: Column) -> Column:
     return F.when(segment.rlike(r"^[0-9]+(\.[a-z]+)?$|^[0-9a-fA-F-]{16,}$"), F.lit("*")).otherwise(segment)
 
 
+def _usual_names(paths: DataFrame) -> DataFrame:
+    """``host, path`` with ``names``: its segments, or ``*`` for those that only one host has."""
+    parts = paths.select("host", "path", F.posexplode(F.split("path", "/")).alias("level", "part"))
+    common = parts.groupBy("part").agg((F.min("host") < F.max("host")).alias("common"))
+    name = F.when(F.col("common"), F.col("part")).otherwise(F.lit("*"))
+    named = parts.join(common, "part").groupBy("host", "path").agg(F.array_sort(F.collect_list(F.struct("level", name.alias("name")))).alias("names"))
+    return named.withColumn("names", F.col("names.name"))
+
+
 def path_templates(paths: DataFrame) -> DataFrame:
     """``host, path, template, labelled, blocked`` for distinct shaped paths with their label counts.
 
     Level by level, segments under a branch of a host become ``*`` if their share of blocked URLs
-    doesn't differ from that of their siblings.  Without any labels there, the rare ones among many
-    do.  A segment without labels beside labelled ones keeps its name, as the rules leave it out.
-    ``paths`` also has the number of ``urls`` of each.
+    doesn't differ from that of their siblings.  A segment without labels beside labelled ones keeps
+    its name, as the rules leave it out.  Under branches without any labels, a segment that other
+    hosts have too is a name and any other a value, however many siblings it has.
     """
-    tree, branch = materialise(paths.withColumns({"parts": F.split("path", "/", LEVELS), "template": F.lit("")}), "url-tree"), ["host", "template"]
-    for level in range(tree.agg(F.max(F.size("parts"))).first()[0] or 0):
-        here = tree.withColumn("part", F.get("parts", F.lit(level)))
-        children = here.where("part is not null").groupBy(*branch, "part").agg(F.sum("labelled").alias("n"), F.sum("blocked").alias("k"), F.sum("urls").alias("urls"))
-        parents = children.groupBy(*branch).agg(F.count("*").alias("names"), F.sum("n").alias("all_n"), F.sum("k").alias("all_k"))
-        rest, share = F.col("all_n") - F.col("n"), F.col("all_k") / F.col("all_n")
-        gap = F.abs(F.col("k") / F.col("n") - (F.col("all_k") - F.col("k")) / rest)
-        error = F.sqrt(share * (1 - share) * (1 / F.col("n") + 1 / rest))
-        similar = (F.col("n") > 0) & (rest > 0) & F.when((F.col("n") > 0) & (rest > 0), gap <= APART * error).otherwise(False)
-        rare = (F.col("all_n") == 0) & (F.col("names") > NAMES) & (F.col("urls") < SHARED)
-        named = children.join(parents, branch).select(*branch, "part", F.when(rare | similar, F.lit("*")).otherwise(F.col("part")).alias("name"))
+    tree, branch = paths.join(_usual_names(paths), ["host", "path"]).withColumns({"parts": F.split("path", "/"), "template": F.lit("")}), ["host", "template"]
+    tree = materialise(tree, "url-tree")
+    depth = tree.where("labelled > 0").agg(F.max(F.size("parts"))).first()[0] or 0
+    for level in range(depth):
+        here = tree.withColumns({"part": F.get("parts", F.lit(level)), "usual": F.get("names", F.lit(level))})
+        children = here.where("part is not null").groupBy(*branch, "part", "usual").agg(F.sum("labelled").alias("n"), F.sum("blocked").alias("k"))
+        parents = children.groupBy(*branch).agg(F.sum("n").alias("all_n"), F.sum("k").alias("all_k"))
+        rest, share = F.col("all_n") - F.col("n"), F.col("all_k") / F.nullif(F.col("all_n"), F.lit(0))
+        gap = F.abs(F.col("k") / F.nullif(F.col("n"), F.lit(0)) - (F.col("all_k") - F.col("k")) / F.nullif(rest, F.lit(0)))
+        error = F.sqrt(share * (1 - share) * (1 / F.nullif(F.col("n"), F.lit(0)) + 1 / F.nullif(rest, F.lit(0))))
+        name = F.when(F.col("all_n") == 0, F.col("usual")).when(gap <= APART * error, F.lit("*")).otherwise(F.col("part"))
+        named = children.join(parents, branch).select(*branch, "part", name.alias("name"))
         template = F.when(F.col("part").isNull(), F.col("template")).otherwise(F.concat_ws("/", "template", "name"))
-        tree = materialise(here.join(named, [*branch, "part"], "left").withColumn("template", template).drop("part", "name"), "url-tree")
-    return tree.select("host", "path", "template", "labelled", "blocked")
+        tree = materialise(here.join(named, [*branch, "part"], "left").withColumn("template", template).drop("part", "usual", "name"), "url-tree")
+    # No label lies deeper, so what is left of each path needs no look at its siblings.
+    below = F.slice("names", F.lit(depth + 1), F.greatest(F.size("names") - depth, F.lit(0)))
+    return tree.select("host", "path", F.concat_ws("/", "template", below).alias("template"), "labelled", "blocked")
 
 
 def blocked_share(templates: DataFrame) -> DataFrame:
@@ -101,7 +108,7 @@ def judge_urls(pages: DataFrame, rules: Sequence[Rule], id_col: str = "page_id",
     judged = materialise(pages.select(F.col(id_col).alias("id"), host_of(url).alias("host"), path_of(url).alias("path")).select("*", found.alias("found"), shaped.alias("shaped")), "urls")
     labelled = F.col("found").isNotNull().cast("long")
     blocked = F.coalesce(F.col("found.verdict") == "block", F.lit(False)).cast("long")
-    paths = judged.groupBy("host", F.col("shaped").alias("path")).agg(F.sum(labelled).alias("labelled"), F.sum(blocked).alias("blocked"), F.count("*").alias("urls"))
+    paths = judged.groupBy("host", F.col("shaped").alias("path")).agg(F.sum(labelled).alias("labelled"), F.sum(blocked).alias("blocked"))
     templates = path_templates(paths)
     known = templates.join(blocked_share(templates), ["host", "template"]).select("host", F.col("path").alias("shaped"), "template", "share")
     return judged.join(known, ["host", "shaped"], "left").select(

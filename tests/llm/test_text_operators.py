@@ -166,8 +166,7 @@ def test_language_model_on_unseen_texts(spark):
     got = {r.doc_id: (r.lang_pred, r.score) for r in identify_language(docs, model).collect()}
     assert sum(got[i][0] == k for i, (k, _) in enumerate(texts) if i % 3 == 1) >= 39
     assert got[900] == got[901] == ("und", 0.0) and got[902][0] == "aa"
-    with pytest.raises(ValueError):
-        fit_language_model(docs.where("lang is null"))
+    assert fit_language_model(docs.where("lang is null")) is None
 
 
 def test_language_gradients_equal_differences():
