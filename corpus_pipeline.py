@@ -30,7 +30,7 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, data_dir: str) ->
 
 def drop_boilerplate_lines(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Take out lines that many sites share, and documents that had nothing else."""
-    cleaned = remove_widespread_lines(docs).where(F.trim("text") != "")
+    cleaned = remove_widespread_lines(docs).where(F.col("text").rlike(r"[^\s\p{Z}]"))
     return cleaned.withColumn("n_chars", F.length("text").cast("long")) if "n_chars" in docs.columns else cleaned
 
 
