@@ -141,6 +141,8 @@ class Aligner:
 
 @functools.lru_cache(maxsize=1)
 def load_aligner(byte_file: str, piece_file: str) -> Aligner:
+    # Each task has one core; by default a tokenizer would start a thread for every core of the machine.
+    os.environ["TOKENIZERS_PARALLELISM"] = "false"
     return Aligner(byte_file, piece_file)
 
 
