@@ -209,8 +209,12 @@ class WordModel:
         return [self.context, self.weights, self.outcomes, self.bias]
 
     def pack(self, start: WordModel, seen: int, visits: np.ndarray) -> np.ndarray:
-        """Values to add up over tasks: parts by tokens seen, and what branches learnt by their visits."""
-        learnt = (self.branches - start.branches) * visits[:, None]
+        """Values to add up over tasks: parts by tokens seen, and what branches learnt by their visits.
+
+        What branches learnt is rounded to 12 binary digits, which makes it a third smaller to send.
+        """
+        learnt = np.ascontiguousarray((self.branches - start.branches) * visits[:, None], np.float32)
+        learnt = ((learnt.view(np.uint32) + np.uint32(1 << 11)) & np.uint32(0xFFFFF000)).view(np.float32)
         return np.concatenate([*(p.ravel() * np.float32(seen) for p in self.parts()), [seen], learnt.ravel(), visits]).astype(np.float32)
 
     def average(self, total: np.ndarray) -> WordModel:
@@ -328,13 +332,15 @@ def score_texts(docs: DataFrame, training: DataFrame, id_col: str = "doc_id", te
     words between ASCII white space, A-Z in lower case, and one end per text; a null text has
     the end only.  ``base_score`` sums log10((c + 0.1) / (N + 0.1 (V + 1))) over tokens, and
     ``score`` is the model's log10 probability, in which all unseen words of a class are one
-    outcome.  Ids must be unique.  Without any training text, every token is unseen.
+    outcome.  Ids must be unique.  Without any training row all tokens are one unseen outcome, which is sure.
     """
     learnt = training.select(F.col(text_col).alias("text"))
     counts = materialise(count_words(learnt), "word-counts")
     vocabulary = build_vocabulary(counts)
     if not len(vocabulary.hashes):
-        raise ValueError("There is no training text")
+        words = F.size(F.regexp_extract_all(F.coalesce(F.col(text_col), F.lit("")), F.lit(r"[^\x20\x09-\x0D]+"), F.lit(0)))
+        none, sure = F.lit(0).cast("long"), F.lit(0.0)
+        return docs.select(id_col, (words + 1).cast("long").alias("n_tokens"), none.alias("n_known"), none.alias("train_tokens"), sure.alias("base_score"), sure.alias("score"))
     shared = docs.sparkSession.sparkContext.broadcast((vocabulary, fit_word_model(learnt, vocabulary)))
     schema = T.StructType([docs.select(F.col(id_col).alias("id")).schema["id"], *T.StructType.fromDDL("n_tokens long, n_known long, base_score double, score double, rare array<struct<word long, outcome int, times int>>").fields])
 
