@@ -1,8 +1,9 @@
 """Approximate nearest neighbours by inner product in a hierarchical k-means tree.
 
-The tree is fitted on a bounded sample and holds every vector in one of its leaves.  A query
-visits leaves best bin first: a priority queue always opens the most promising branch.  How
-many leaves that takes is calibrated on the sample for a wanted recall.
+The tree is fitted on a bounded sample, has more leaves the more vectors there are, and holds
+every vector in one of them.  A query visits leaves best bin first: a priority queue always
+opens the most promising branch.  How many leaves that takes is calibrated on the sample for
+a wanted recall.  Vectors and the queries that look for them meet in one shuffle by leaf.
 """
 
 from __future__ import annotations
@@ -10,22 +11,26 @@ from __future__ import annotations
 import heapq
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass, field
+from itertools import groupby
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.pandas.types import to_arrow_schema
 
-from propensia.llm.text import materialise
-
-#: Vectors that the tree is fitted on, children of a branch, and vectors of the sample in a leaf.
-SAMPLE, CHILDREN, LEAF = 20_000, 8, 250
+#: The tree is fitted on a fifth of all vectors, but on so many at least (if there are) and at most.
+FEWEST, MOST = 20_000, 100_000
+#: Children of a branch, vectors that a leaf should hold at most, and vectors of the sample that it needs to be split.
+CHILDREN, LEAF, SPLIT = 8, 1_000, 20
 #: Queries of the sample that calibrate the visits.
 TRIALS = 200
-#: Vectors that are compared at a time.
+#: Queries that look for their leaves or are compared at a time.
 ROWS = 1024
+#: Vectors and queries of one leaf that one task compares; larger leaves are shared out.
+HELD, ASKED = 50_000, 200_000
 
 
 @dataclass
@@ -51,16 +56,23 @@ def nearest(points: np.ndarray, centres: np.ndarray) -> np.ndarray:
 
 
 class VectorTree:
-    """The tree, and how many leaves a query visits."""
+    """The tree, how many leaves a query visits, and how many vectors lie in each leaf.
+
+    It is fitted on distinct vectors, so that copies don't decide how far all others have to look.
+    """
 
-    def __init__(self, sample: np.ndarray, neighbours: int, recall: float, seed: int = 5) -> None:
-        self.leaves, self._draw, self.sample = 0, np.random.default_rng(seed), sample
+    def __init__(self, sample: np.ndarray, neighbours: int, recall: float, leaf: int = SPLIT, seed: int = 5) -> None:
+        self.leaves, self._draw, self._leaf = 0, np.random.default_rng(seed), leaf
         self.root = self._grow(sample)
-        self.sample_leaves = self.leaf_of(sample)
-        self.visits = self._calibrate(sample, neighbours, recall)
+        self.sizes = np.zeros(self.leaves, np.int64)
+        self.visits, self.crowds = self._calibrate(sample, neighbours, recall)
+        self.sample = sample[:: -(-len(sample) // FEWEST)]
+        own = self.leaf_of(self.sample)
+        self.sample = self.sample[np.argsort(own, kind="stable")]
+        self.bounds = np.searchsorted(np.sort(own), np.arange(self.leaves + 1))
 
     def _grow(self, points: np.ndarray) -> Node:
-        if len(points) > LEAF:
+        if len(points) > self._leaf:
             centres, own = k_means(points, CHILDREN, self._draw)
             sizes = np.bincount(own, minlength=len(centres))
             if sizes.max() < len(points):
@@ -82,13 +94,17 @@ class VectorTree:
         sink(self.root, np.arange(len(points)))
         return out
 
-    def best_leaves(self, query: np.ndarray, count: int) -> list[int]:
-        """The first leaves that a search by inner product with the centres opens."""
-        queue, order, found = [(0.0, 0, self.root)], 0, []
-        while queue and len(found) < count:
+    def best_leaves(self, query: np.ndarray, count: int, vectors: int = 0) -> list[int]:
+        """The first ``count`` leaves that a search by inner product with the centres opens.
+
+        It opens more until they hold ``vectors`` vectors or none is left.
+        """
+        queue, order, found, held = [(0.0, 0, self.root)], 0, [], 0
+        while queue and (len(found) < count or held < vectors):
             node = heapq.heappop(queue)[2]
             if node.leaf >= 0:
                 found.append(node.leaf)
+                held += self.sizes[node.leaf]
                 continue
             for score, child in zip((node.centres @ query).tolist(), node.children, strict=True):
                 order += 1
@@ -100,36 +116,55 @@ class VectorTree:
 
         One more is asked for, as the query itself may be in the sample, and rounding is allowed for.
         """
-        if len(self.sample) <= neighbours:
-            return np.full(len(queries), -np.inf)
-        out = np.empty(len(queries))
+        out = np.full(len(queries), -np.inf)
         for k, (query, leaves) in enumerate(zip(queries, visited, strict=True)):
-            there = np.zeros(self.leaves, bool)
-            there[leaves] = True
-            out[k] = np.partition(np.where(there[self.sample_leaves], self.sample @ query, -np.inf), -neighbours - 1)[-neighbours - 1]
-        return out - 1e-9 * np.abs(out) - 1e-12
-
-    def _calibrate(self, sample: np.ndarray, neighbours: int, recall: float) -> int:
-        """The fewest visits that find the wanted share of true neighbours within the sample."""
-        leaves, needed = self.sample_leaves, []
+            scores = np.concatenate([self.sample[self.bounds[leaf] : self.bounds[leaf + 1]] @ query for leaf in leaves])
+            if len(scores) > neighbours:
+                out[k] = with_slack(np.partition(scores, -neighbours - 1)[-neighbours - 1])
+        return out
+
+    def _calibrate(self, sample: np.ndarray, neighbours: int, recall: float) -> tuple[int, np.ndarray]:
+        """The fewest visits that find the wanted share of true neighbours within the sample.
+
+        Also the share of queries that then visit each leaf.
+        """
+        leaves, needed, paths = self.leaf_of(sample), [], []
         for row in self._draw.choice(len(sample), min(TRIALS, len(sample)), replace=False):
             scores = sample @ sample[row]
             scores[row] = -np.inf
-            rank = {leaf: k + 1 for k, leaf in enumerate(self.best_leaves(sample[row], self.leaves))}
+            paths.append(self.best_leaves(sample[row], self.leaves))
+            rank = {leaf: k + 1 for k, leaf in enumerate(paths[-1])}
             needed += [rank[leaf] for leaf in leaves[np.argsort(-scores)[: min(neighbours, len(sample) - 1)]].tolist()]
-        return int(np.quantile(needed, recall, method="higher")) if needed else self.leaves
+        visits = int(np.quantile(needed, recall, method="higher")) if needed else self.leaves
+        return visits, np.bincount(np.concatenate([p[:visits] for p in paths]), minlength=self.leaves) / len(paths)
+
+
+def with_slack(scores: np.ndarray | float) -> np.ndarray | float:
+    """Slightly smaller scores, so that rounding doesn't rule out a tie."""
+    return scores - 1e-9 * np.abs(scores) - 1e-12
 
 
 def usable(vectors: DataFrame, id_col: str, vector_col: str) -> DataFrame:
-    """``id, vector`` of rows whose vector has no null or non-finite component and isn't zero."""
+    """``id, vector, spread`` (a hash of the id) of rows whose id isn't null and whose vector has no null or
+    non-finite component and isn't zero."""
     fine = F.forall("vector", lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf"))) & F.exists("vector", lambda x: x != 0)
-    return vectors.select(F.col(id_col).alias("id"), F.col(vector_col).cast("array<double>").alias("vector")).where(F.col("vector").isNotNull() & fine)
+    rows = vectors.select(F.col(id_col).alias("id"), F.col(vector_col).cast("array<double>").alias("vector"))
+    return rows.where(F.col("id").isNotNull() & F.col("vector").isNotNull() & fine).withColumn("spread", F.xxhash64("id"))
 
 
 def _matrix(column: pa.Array) -> np.ndarray:
     return column.flatten().to_numpy(zero_copy_only=False).reshape(len(column), -1)
 
 
+def first_copies(ids: pa.Array, points: np.ndarray, count: int) -> np.ndarray:
+    """Rows of the ``count`` smallest ids of each distinct vector, in order."""
+    raw = np.ascontiguousarray(points + 0.0)
+    same = np.unique(raw.view(np.dtype((np.void, raw.strides[0]))).ravel(), return_inverse=True)[1].ravel()
+    order = np.lexsort((pc.rank(ids, tiebreaker="first").to_numpy(), same))
+    place = np.arange(len(order)) - np.searchsorted(same[order], same[order])
+    return np.sort(order[place < count])
+
+
 def nearest_vectors(
     vectors: DataFrame, queries: DataFrame, id_col: str = "vec_id", vector_col: str = "embedding", neighbours: int = 20, recall: float = 0.97
 ) -> DataFrame:
@@ -137,65 +172,121 @@ def nearest_vectors(
 
     Returns ``query_id, rank, <id_col>, score``.  Both tables have the same columns; a query isn't
     its own neighbour.  Ties go to the smaller id.  Scores are computed in double precision.
-    Vectors that are null, zero or hold null or non-finite components take no part.  All others
-    must have one length.  ``recall`` is the share of true neighbours aimed at.
+    Rows without an id and vectors that are null, zero or hold null or non-finite components take
+    no part.  All others must have one length.  ``recall`` is the share of true neighbours aimed at.
+    A query gets fewer neighbours only if there are no more.
+
+    Of equal vectors, only those with the smallest ids can be neighbours, so the others stay behind.
     """
+    numbers = np.dtype("f4" if vectors.schema[vector_col].dataType.elementType == T.FloatType() else "f8")
     vectors, queries = usable(vectors, id_col, vector_col), usable(queries, id_col, vector_col)
     id_field, count = vectors.schema["id"], vectors.count()
     result = T.StructType([T.StructField("query_id", id_field.dataType), T.StructField("id", id_field.dataType), T.StructField("score", T.DoubleType())])
-    share = F.pmod(F.xxhash64("id"), F.lit(1_000_000)) * (count / 1_000_000)
-    sample = [r.vector for r in vectors.where(share < SAMPLE).select("vector").toLocalIterator()]
-    if not sample:
-        sample = [r.vector for r in vectors.limit(SAMPLE).select("vector").collect()]
-    if not sample:
+    if not count:
         return vectors.sparkSession.createDataFrame([], result).select("query_id", F.lit(1).alias("rank"), F.col("id").alias(id_col), "score")
-    shared = vectors.sparkSession.sparkContext.broadcast(VectorTree(np.array(sample), neighbours, recall))
-    blocks = T.StructType([T.StructField("leaf", T.IntegerType()), T.StructField("ids", T.ArrayType(id_field.dataType)), T.StructField("packed", T.BinaryType())])
+    wanted = min(MOST, max(FEWEST, count // 5))
+    sample = vectors.where(F.pmod("spread", F.lit(1_000_000)) * (count / 1_000_000) < wanted).select("vector").toArrow()
+    sample = _matrix((sample if len(sample) else vectors.select("vector").limit(wanted).toArrow())["vector"].combine_chunks())
+    tree = VectorTree(np.unique(sample, axis=0), neighbours, recall, max(SPLIT, LEAF * len(sample) // count))
+    fitted = vectors.sparkSession.sparkContext.broadcast(tree)
+
+    def leaves_of(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            if batch.num_rows:
+                yield pa.record_batch([pa.array(fitted.value.leaf_of(_matrix(batch.column(0))))], names=["leaf"])
+
+    for row in vectors.select("vector").mapInArrow(leaves_of, "leaf int").groupBy("leaf").count().collect():
+        tree.sizes[row["leaf"]] = row["count"]
+    # Each leaf is a grid of cells: a vector lies in all cells of its row, a query looks in all of its column.
+    heights, widths = tree.sizes // HELD + 1, (tree.crowds * queries.count()).astype(np.int64) // ASKED + 1
+    corners = np.cumsum(heights * widths) - heights * widths
+    shared = vectors.sparkSession.sparkContext.broadcast((tree, heights, widths, corners))
+    cells = T.StructType([T.StructField("cell", T.LongType()), T.StructField("asked", T.BooleanType()), T.StructField("ids", T.ArrayType(id_field.dataType)), T.StructField("packed", T.BinaryType()), T.StructField("least", T.BinaryType())])
 
-    def into_blocks(search: bool) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
-        """Rows of up to ROWS vectors of one leaf: where each lies, or where each query looks.
+    def into_cells(search: bool) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+        """One row for each cell that some vectors lie in, or that some queries look in.
 
-        Behind a query's vector stands the least score that its neighbours have.
+        With the queries goes the least score that their neighbours have.
         """
 
         def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            tree, kinds = shared.value, to_arrow_schema(blocks)
-            for batch in batches:
+            (tree, heights, widths, corners), kinds = shared.value, to_arrow_schema(cells)
+            for batch in (b.slice(k, ROWS) for b in batches for k in range(0, b.num_rows, ROWS)) if search else batches:
                 if not batch.num_rows:
                     continue
-                points, ids = _matrix(batch.column(1)), batch.column(0)
+                ids, points, spread = batch.column(0), _matrix(batch.column(1)), batch.column(2).to_numpy()
+                least = np.zeros(len(points))
                 if search:
-                    found = [tree.best_leaves(p, tree.visits) for p in points]
-                    points = np.column_stack([points, tree.least_scores(points, found, neighbours)])
+                    found = [tree.best_leaves(p, tree.visits, neighbours + 1) for p in points]
+                    least = tree.least_scores(points, found, neighbours)
                     rows, leaves = np.repeat(np.arange(len(points)), [len(f) for f in found]), np.concatenate(found)
                 else:
-                    rows, leaves = np.arange(len(points)), tree.leaf_of(points)
-                for leaf in np.unique(leaves):
-                    own = rows[leaves == leaf]
-                    for k in range(0, len(own), ROWS):
-                        some = own[k : k + ROWS]
-                        yield pa.RecordBatch.from_pylist([{"leaf": int(leaf), "ids": ids.take(pa.array(some)).to_pylist(), "packed": points[some].tobytes()}], schema=kinds)
+                    rows = first_copies(ids, points, neighbours + 1)
+                    leaves = tree.leaf_of(points[rows])
+                times = (heights if search else widths)[leaves]
+                step = np.arange(times.sum()) - np.repeat(np.cumsum(times) - times, times)
+                rows, leaves = np.repeat(rows, times), np.repeat(leaves, times)
+                down, across = (step, spread[rows] % widths[leaves]) if search else (spread[rows] % heights[leaves], step)
+                cell = corners[leaves] + down * widths[leaves] + across
+                order = np.argsort(cell, kind="stable")
+                rows, cell = rows[order], cell[order]
+                starts = np.flatnonzero(np.diff(cell, prepend=-1))
+                ends = np.append(starts, len(cell))
+                columns = [
+                    pa.array(cell[starts]),
+                    pa.array(np.full(len(starts), search)),
+                    pa.ListArray.from_arrays(pa.array(ends.astype(np.int32)), ids.take(pa.array(rows))).cast(kinds.field(2).type),
+                    *(pa.array([values[a:b].tobytes() for a, b in zip(ends[:-1], ends[1:], strict=True)], pa.binary()) for values in (points[rows].astype(numbers), least[rows])),
+                ]
+                yield pa.record_batch(columns, schema=kinds)
 
         return run
 
+    def gathered(rows: list[tuple]) -> tuple[pa.Array, np.ndarray, np.ndarray]:
+        """Ids, vectors and least scores of some rows of one cell."""
+        ids = pa.concat_arrays([r[2].values for r in rows])
+        return ids, *(np.frombuffer(b"".join(r[k].as_py() for r in rows), kind).reshape(len(ids), -1).astype(float) for k, kind in ((3, numbers), (4, "f8")))
+
+    def best(held: tuple, rows: list[tuple]) -> pa.RecordBatch:
+        """The nearest vectors of a cell for some of its queries."""
+        (own, points, _), (asking, asked, floor) = held, gathered(rows)
+        names = pc.index_in(asking, value_set=own).to_numpy(zero_copy_only=False)
+        scores = asked @ points.T
+        itself = np.flatnonzero(~np.isnan(names.astype(float)))
+        scores[itself, names[itself].astype(int)] = -np.inf
+        last = max(0, len(own) - neighbours)
+        least = np.partition(scores, last, axis=1)[:, last] if last else np.full(len(asked), -np.inf)
+        q, v = np.nonzero((scores >= np.maximum(with_slack(np.maximum(least, -1e300)), floor[:, 0])[:, None]) & (scores > -np.inf))
+        # Summed alike for each pair, so that equal vectors have equal scores.
+        exact = np.concatenate([np.zeros(0), *((asked[q[k : k + HELD]] * points[v[k : k + HELD]]).sum(axis=1) for k in range(0, len(q), HELD))])
+        order = np.lexsort((pc.rank(own, tiebreaker="first").to_numpy()[v], -exact, q))
+        order = order[np.arange(len(q)) - np.searchsorted(q, q) < neighbours]
+        return pa.record_batch([asking.take(pa.array(q[order])), own.take(pa.array(v[order])), pa.array(exact[order])], schema=to_arrow_schema(result))
+
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """The nearest vectors of one block for each query of another."""
-        kinds = to_arrow_schema(result)
-        for batch in batches:
-            for row in batch.to_pylist():
-                own, other = np.array(row["ids"]), np.array(row["query_ids"])
-                asked = np.frombuffer(row["query_packed"]).reshape(len(other), -1)
-                scores = asked[:, :-1] @ np.frombuffer(row["packed"]).reshape(len(own), -1).T
-                scores[other[:, None] == own] = -np.inf
-                least = np.partition(scores, max(0, len(own) - neighbours), axis=1)[:, max(0, len(own) - neighbours)]
-                q, v = np.nonzero((scores >= np.maximum(least, asked[:, -1])[:, None]) & (scores > -np.inf))
-                order = np.lexsort((own[v], -scores[q, v], q))
-                q, v = q[order], v[order]
-                first = np.arange(len(q)) - np.searchsorted(q, q) < neighbours
-                yield pa.record_batch([pa.array(other[q[first]], kinds.field(0).type), pa.array(own[v[first]], kinds.field(1).type), pa.array(scores[q[first], v[first]])], schema=kinds)
-
-    held = vectors.mapInArrow(into_blocks(search=False), blocks)
-    asked = queries.mapInArrow(into_blocks(search=True), blocks).select("leaf", F.col("ids").alias("query_ids"), F.col("packed").alias("query_packed"))
-    close = held.join(asked, "leaf").select("ids", "packed", "query_ids", "query_packed").mapInArrow(compare, result)
+        """Vectors of a cell come first and stay; its queries pass by."""
+        for _, rows in groupby((r for b in batches for r in zip(*b.columns, strict=True)), key=lambda r: r[0].as_py()):
+            held, waiting, count = [], [], 0
+            for row in rows:
+                if not row[1].as_py():
+                    held.append(row)
+                    continue
+                if isinstance(held, list):
+                    if not held:
+                        break
+                    held = gathered(held)
+                    kept = first_copies(*held[:2], neighbours + 1)
+                    held = held[0].take(pa.array(kept)), *(part[kept] for part in held[1:])
+                waiting.append(row)
+                count += len(row[2])
+                if count >= ROWS:
+                    yield best(held, waiting)
+                    waiting, count = [], 0
+            if waiting:
+                yield best(held, waiting)
+
+    columns = ["id", "vector", "spread"]
+    met = vectors.select(columns).mapInArrow(into_cells(search=False), cells).unionByName(queries.select(columns).mapInArrow(into_cells(search=True), cells))
+    close = met.repartition("cell").sortWithinPartitions("cell", "asked").mapInArrow(compare, result)
     by_score = Window.partitionBy("query_id").orderBy(F.desc("score"), "id")
-    return materialise(close, "near-vectors").withColumn("rank", F.row_number().over(by_score)).where(F.col("rank") <= neighbours).select("query_id", "rank", F.col("id").alias(id_col), "score")
+    return close.withColumn("rank", F.row_number().over(by_score)).where(F.col("rank") <= neighbours).select("query_id", "rank", F.col("id").alias(id_col), "score")

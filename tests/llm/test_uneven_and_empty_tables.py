@@ -12,6 +12,7 @@ from propensia.llm import jobs
 from propensia.llm.language_id import Settings, fit_language_model, identify_language
 from propensia.llm.packing import pack_documents
 from propensia.llm.url_templates import judge_urls
+from propensia.llm.vector_tree import nearest_vectors
 from propensia.llm.word_model import score_texts
 
 DOCUMENTS = "doc_id long, text string, lang string, source string, n_chars long"
@@ -38,6 +39,26 @@ def test_packed_ids_equal_those_of_the_tokenizer(spark):
         assert (got[k].length, got[k].ids_crc32) == (len(ids), zlib.crc32(np.array(ids, "<u4").tobytes()))
 
 
+def test_queries_in_small_leaves_get_all_their_neighbours(spark):
+    """Nearly all vectors are copies of three; the rest lie alone or in small groups."""
+    draw = np.random.default_rng(8)
+    few, lone = draw.normal(size=(3, 8)), draw.normal(size=(90, 8)) * 3
+    points = np.concatenate([few[draw.integers(0, 3, 6000)], lone]).astype(np.float32).astype(float)
+    vectors = spark.createDataFrame([(i, p.tolist()) for i, p in enumerate(points)], "vec_id long, embedding array<float>")
+    asked = [0, 1, 2, *range(6000, 6090)]
+    found = {}
+    for r in nearest_vectors(vectors, vectors.where("vec_id < 3 or vec_id >= 6000")).collect():
+        found.setdefault(r.query_id, {})[r["rank"]] = r.vec_id
+    hits = 0
+    for q in asked:
+        scores = (points * points[q]).sum(axis=1)
+        scores[q] = -np.inf
+        right = np.lexsort((np.arange(len(points)), -scores))[:20]
+        assert sorted(found[q]) == list(range(1, 21))
+        hits += len(set(found[q].values()) & set(right.tolist()))
+    assert hits >= 0.9 * 20 * len(asked)
+
+
 @pytest.mark.parametrize("others", [0, 5, 20])
 def test_unlabelled_siblings_do_not_change_a_verdict(spark, others):
     rules = [("net", "/es/", "block"), ("net", "/es/b/c/d/e/f/good/", "allow"), ("com", "/", "allow")]
