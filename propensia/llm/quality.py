@@ -192,11 +192,12 @@ def _packed_features(docs: DataFrame) -> DataFrame:
     return docs.select("id", "text", "page", "good").mapInArrow(run, schema)
 
 
-def fit_quality_model(docs: DataFrame, labels: DataFrame, good: Column, id_col: str = "doc_id", text_col: str = "text", page_cols: tuple[str, ...] = ("source", "lang")) -> QualityModel:
-    """Train on at most LABELLED rows with a label and UNLABELLED without, chosen by a hash of the id.
+def fit_quality_model(docs: DataFrame, labels: DataFrame, good: Column, id_col: str = "doc_id", text_col: str = "text", page_cols: tuple[str, ...] = ("source", "lang"), unlabelled: int = UNLABELLED) -> QualityModel | None:
+    """Train on at most LABELLED rows with a label and ``unlabelled`` without, chosen by a hash of the id.
     Their features are computed in tasks; only those reach Spark's driver, where the views learn.
 
     ``good`` is a condition on the columns of ``labels``; where it is null, the row has no label.
+    Without labels of both kinds there is nothing to learn and no model.
     """
     known = labels.select(F.col(id_col).alias("label_id"), good.cast("int").alias("good")).where("good is not null").groupBy("label_id").agg(F.min("good").alias("good"))
     n_known, n_docs = known.count(), docs.count()
@@ -204,18 +205,18 @@ def fit_quality_model(docs: DataFrame, labels: DataFrame, good: Column, id_col:
     every = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"), _page(page_cols).alias("page"))
     wanted = known.where(F.pmod(F.xxhash64("label_id"), F.lit(1_000_000)) / 1_000_000 * n_known < LABELLED)
     some = every.join(wanted, F.col("id") == F.col("label_id")).select("id", "text", "page", "good")
-    others = every.where(share * n_docs < UNLABELLED).join(known, F.col("id") == F.col("label_id"), "left_anti").select("id", "text", "page", F.lit(None).cast("int").alias("good"))
+    others = every.where(share * n_docs < unlabelled).join(known, F.col("id") == F.col("label_id"), "left_anti").select("id", "text", "page", F.lit(None).cast("int").alias("good"))
     rows = sorted(_packed_features(some.unionByName(others)).collect(), key=lambda r: (r.id is not None, r.id))
     given = [r.good for r in rows]
     if len(set(given) - {None}) < 2:
-        raise ValueError("Labels of both kinds are needed")
+        return None
     return co_train([joined([r.words for r in rows]), joined([r.page for r in rows])], given)
 
 
-def score_quality(docs: DataFrame, model: QualityModel, id_col: str = "doc_id", text_col: str = "text", page_cols: tuple[str, ...] = ("source", "lang"), least: float = 0.5) -> DataFrame:
+def score_quality(docs: DataFrame, model: QualityModel | None, id_col: str = "doc_id", text_col: str = "text", page_cols: tuple[str, ...] = ("source", "lang"), least: float = 0.5) -> DataFrame:
     """``<id_col>, score, keep``: how probably each whole document is good, and whether that is ``least`` or more.
 
-    A null text is judged like an empty one.  Equal rows get equal scores.
+    A null text is judged like an empty one.  Equal rows get equal scores.  Without a model, every score is 0.5.
     """
     schema = T.StructType([docs.select(F.col(id_col).alias("id")).schema["id"], *T.StructType.fromDDL("score double, keep boolean").fields])
     shared = docs.sparkSession.sparkContext.broadcast(model)
@@ -224,7 +225,8 @@ def score_quality(docs: DataFrame, model: QualityModel, id_col: str = "doc_id",
         kinds = to_arrow_schema(schema)
         for batch in batches:
             for first, texts in slices(batch.column(1)):
-                p = shared.value.probability(texts, batch.column(2)[first : first + len(texts)].to_pylist())
+                pages = batch.column(2)[first : first + len(texts)].to_pylist()
+                p = shared.value.probability(texts, pages) if shared.value else np.full(len(texts), 0.5)
                 yield pa.record_batch([batch.column(0)[first : first + len(texts)], pa.array(p), pa.array(p >= least)], schema=kinds)
 
     return docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"), _page(page_cols).alias("page")).mapInArrow(run, schema).withColumnRenamed("id", id_col)

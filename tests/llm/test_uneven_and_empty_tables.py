@@ -5,12 +5,14 @@ import zlib
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 import corpus_pipeline
 from propensia.llm import jobs
 from propensia.llm.language_id import Settings, fit_language_model, identify_language
 from propensia.llm.packing import pack_documents
+from propensia.llm.quality import fit_quality_model, score_quality
 from propensia.llm.url_templates import judge_urls
 from propensia.llm.vector_tree import nearest_vectors
 from propensia.llm.word_model import score_texts
@@ -78,6 +80,15 @@ def test_empty_tables_and_tables_without_training_rows(spark):
     assert score_texts(none, none).count() == identify_language(none, fit_language_model(none)).count() == 0
 
 
+def test_quality_without_labels_of_both_kinds(spark):
+    docs = spark.createDataFrame([(1, "two words", None, "s", 9), (2, None, None, "s", 0)], DOCUMENTS)
+    labels = spark.createDataFrame([(1, 1)], "doc_id long, quality int")
+    for some in (labels, labels.limit(0)):
+        model = fit_quality_model(docs, some, F.col("quality") == 1)
+        assert {tuple(r) for r in score_quality(docs, model).collect()} == {(1, 0.5, True), (2, 0.5, True)}
+    assert score_quality(docs.limit(0), fit_quality_model(docs.limit(0), labels, F.col("quality") == 1)).count() == 0
+
+
 def test_every_pipeline_stage_takes_effect(spark, small_dir, scratch):
     docs = spark.read.parquet(os.path.join(small_dir, "documents.parquet"))
     for name, stage in corpus_pipeline.STAGES:
