@@ -121,6 +121,17 @@ def rank_by_value(df: DataFrame, value_col: str, id_col: str, n: int, rank_col:
     return out.drop("_vb", "_vs")
 
 
+def values_at_ranks(df: DataFrame, value_col: str, ranks: list[int]) -> dict[int, float]:
+    """The non-null values at some 0-based ranks in ascending order.  Only distinct values are ranked."""
+    counts = df.groupBy(F.col(value_col).cast("double").alias("_s")).agg(F.count(F.lit(1)).alias("_rows"))
+    n = counts.count()
+    bucketed = _bucket_columns(counts.withColumn("_id", F.lit("")), "_s", "_id", value_splits(counts, "_s", n), n).withColumn("_vs", F.lit(""))
+    below = rank_in_buckets(bucketed, [], ["_vb", "_vs"], [F.col("_s")], rank_col="_below", weight_col="_rows")
+    wanted = F.exists(F.array(*map(F.lit, ranks)), lambda r: (r >= F.col("_below")) & (r < F.col("_below") + F.col("_rows")))
+    found = below.filter(wanted).select("_s", "_below", "_rows").collect()
+    return {r: row["_s"] for row in found for r in ranks if row["_below"] <= r < row["_below"] + row["_rows"]}
+
+
 # ---------------------------------------------------------------- deciles
 
 def edge_positions(n: int, bins: int = N_DECILES) -> list[tuple[int, int, Fraction]]:
@@ -177,12 +188,13 @@ def assign_deciles(
 ) -> DecileResult:
     """Cut scores into equal-frequency bins from the table's own quantiles.
 
-    Edges are the linearly interpolated quantiles of the non-null scores.  If
-    two edges coincide, rows are ranked by ``(score, md5(id), id)`` and split
-    evenly by rank.  ``top_decile=10`` gives the best scores 10; 1 reverses
-    the numbering.  NULL scores get a NULL decile.  The scored input is
-    persisted so that edges and bins read the same values; every step is
-    deterministic, so a lost partition is recomputed identically.
+    Edges are the linearly interpolated quantiles of the non-null scores, found
+    from the number of rows of each distinct score.  If two edges coincide, rows
+    are ranked by ``(score, md5(id), id)`` and split evenly by rank.
+    ``top_decile=10`` gives the best scores 10; 1 reverses the numbering.  NULL
+    scores get a NULL decile.  The scored input is persisted so that edges and
+    bins read the same values; every step is deterministic, so a lost partition
+    is recomputed identically.
     """
     if top_decile not in (1, bins):
         raise ValueError(f"top_decile must be 1 or {bins}")
@@ -194,21 +206,19 @@ def assign_deciles(
     if n == 0:
         out = base.withColumn("decile", F.lit(None).cast("int"))
         return DecileResult(out, None, 0, False)
-    ranked = rank_by_value(valid.select(id_col, score_col), score_col, id_col, n, rank_col="_rank")
-    ranked = ranked.persist(StorageLevel.MEMORY_AND_DISK)
     positions = sorted({p for lo, hi, _ in edge_positions(n, bins) for p in (lo, hi)})
-    picked = ranked.filter(F.col("_rank").isin(positions)).select("_rank", score_col).collect()
-    values_at = {int(r["_rank"]): float(r[score_col]) for r in picked}
-    edges = interpolate_edges(values_at, n, bins)
+    edges = interpolate_edges(values_at_ranks(valid, score_col, positions), n, bins)
     tied = any(edges[i] == edges[i + 1] for i in range(bins))
+
+    def numbered(decile: Column) -> Column:
+        return (F.lit(bins + 1) - decile if top_decile == 1 else decile).cast("int")
+
     if tied:
-        decile = decile_from_rank(F.col("_rank"), n, bins)
+        ranked = rank_by_value(valid, score_col, id_col, n, rank_col="_rank")
+        out = ranked.withColumn("decile", numbered(decile_from_rank(F.col("_rank"), n, bins))).drop("_rank")
+        out = out.unionByName(base.filter(F.col(score_col).isNull()).withColumn("decile", F.lit(None).cast("int")))
     else:
-        decile = decile_from_edges(F.col(score_col), edges)
-    if top_decile == 1:
-        decile = F.lit(bins + 1) - decile
-    deciles = ranked.select(id_col, decile.cast("int").alias("decile"))
-    out = base.join(deciles, on=id_col, how="left")
+        out = base.withColumn("decile", F.when(F.col(score_col).isNotNull(), numbered(decile_from_edges(F.col(score_col), edges))))
     return DecileResult(out, edges, n, tied)
 
 
