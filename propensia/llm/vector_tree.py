@@ -1,14 +1,14 @@
 """Approximate nearest neighbours by inner product in a hierarchical k-means tree.
 
 The tree is fitted on a bounded sample, has more leaves the more vectors there are, and holds
-every vector in one of them.  A query visits leaves best bin first: a priority queue always
-opens the most promising branch.  How many leaves that takes is calibrated on the sample for
-a wanted recall.  Vectors and the queries that look for them meet in one shuffle by leaf.
+every vector in one of them.  A query visits the leaves whose centres have the largest inner product
+with it.  How many leaves that takes is calibrated on the sample for a wanted recall.  Neighbouring
+leaves lie on one shelf, so that a query which visits many is not copied for each.  Vectors and the
+queries that look for them meet in one shuffle by shelf.
 """
 
 from __future__ import annotations
 
-import heapq
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass, field
 from itertools import groupby
@@ -27,10 +27,14 @@ FEWEST, MOST = 20_000, 100_000
 CHILDREN, LEAF, SPLIT = 8, 1_000, 20
 #: Queries of the sample that calibrate the visits.
 TRIALS = 200
-#: Queries that look for their leaves or are compared at a time.
-ROWS = 1024
-#: Vectors and queries of one leaf that one task compares; larger leaves are shared out.
-HELD, ASKED = 50_000, 200_000
+#: Queries that look for their leaves at a time, scores that are held at a time, and bytes of vectors in a shuffled row.
+ROWS, SCORES, PACKED = 256, 1 << 22, 8192
+#: Shelves that the leaves of a query would fill.
+SHELVES = 32
+#: Vectors and queries of one shelf that one task compares; larger shelves are shared out.
+HELD, ASKED = 100_000, 200_000
+#: Below any score of two vectors.
+LOWEST = -1e300
 
 
 @dataclass
@@ -62,23 +66,29 @@ class VectorTree:
     """
 
     def __init__(self, sample: np.ndarray, neighbours: int, recall: float, leaf: int = SPLIT, seed: int = 5) -> None:
-        self.leaves, self._draw, self._leaf = 0, np.random.default_rng(seed), leaf
-        self.root = self._grow(sample)
-        self.sizes = np.zeros(self.leaves, np.int64)
-        self.visits, self.crowds = self._calibrate(sample, neighbours, recall)
+        self._draw, self._leaf, centres = np.random.default_rng(seed), leaf, []
+        self.root = self._grow(sample, centres)
+        self.centres = np.stack(centres)
+        self.visits, self.trials = self._calibrate(sample, neighbours, recall)
         self.sample = sample[:: -(-len(sample) // FEWEST)]
-        own = self.leaf_of(self.sample)
-        self.sample = self.sample[np.argsort(own, kind="stable")]
-        self.bounds = np.searchsorted(np.sort(own), np.arange(self.leaves + 1))
+        self.fill(np.bincount(self.leaf_of(sample), minlength=len(centres)))
 
-    def _grow(self, points: np.ndarray) -> Node:
+    def fill(self, sizes: np.ndarray) -> None:
+        """Deal leaves that hold so many vectors to shelves, in the order of the tree."""
+        self.sizes = sizes
+        most = min(HELD, int(sizes.sum() * self.visits / len(sizes)) // SHELVES) + 1
+        self.shelves = np.unique((np.cumsum(sizes) - sizes) // most, return_inverse=True)[1]
+        self.starts = np.flatnonzero(np.diff(self.shelves, prepend=-1))
+        self.places = self.shelves[self.leaf_of(self.sample)]
+
+    def _grow(self, points: np.ndarray, leaves: list[np.ndarray]) -> Node:
         if len(points) > self._leaf:
             centres, own = k_means(points, CHILDREN, self._draw)
             sizes = np.bincount(own, minlength=len(centres))
             if sizes.max() < len(points):
-                return Node(centres, [self._grow(points[own == c]) for c in range(len(centres))])
-        self.leaves += 1
-        return Node(leaf=self.leaves - 1)
+                return Node(centres, [self._grow(points[own == c], leaves) for c in range(len(centres))])
+        leaves.append(points.mean(axis=0))
+        return Node(leaf=len(leaves) - 1)
 
     def leaf_of(self, points: np.ndarray) -> np.ndarray:
         out = np.zeros(len(points), np.int32)
@@ -94,49 +104,40 @@ class VectorTree:
         sink(self.root, np.arange(len(points)))
         return out
 
-    def best_leaves(self, query: np.ndarray, count: int, vectors: int = 0) -> list[int]:
-        """The first ``count`` leaves that a search by inner product with the centres opens.
-
-        It opens more until they hold ``vectors`` vectors or none is left.
-        """
-        queue, order, found, held = [(0.0, 0, self.root)], 0, [], 0
-        while queue and (len(found) < count or held < vectors):
-            node = heapq.heappop(queue)[2]
-            if node.leaf >= 0:
-                found.append(node.leaf)
-                held += self.sizes[node.leaf]
-                continue
-            for score, child in zip((node.centres @ query).tolist(), node.children, strict=True):
-                order += 1
-                heapq.heappush(queue, (-score, order, child))
+    def best_leaves(self, queries: np.ndarray, vectors: int = 0) -> np.ndarray:
+        """Which leaves each query visits: more than the calibrated number only until they hold ``vectors`` vectors."""
+        scores = queries @ self.centres.T
+        found = scores >= np.partition(scores, -self.visits, axis=1)[:, [-self.visits]]
+        for k in np.flatnonzero(found @ self.sizes < vectors):
+            order = np.argsort(-scores[k], kind="stable")
+            found[k, order[: np.searchsorted(np.cumsum(self.sizes[order]), vectors) + 1]] = True
         return found
 
-    def least_scores(self, queries: np.ndarray, visited: list[list[int]], neighbours: int) -> np.ndarray:
-        """A score that enough vectors in each query's leaves reach, as so many of the sample there do.
+    def best_shelves(self, queries: np.ndarray, vectors: int = 0) -> np.ndarray:
+        """Which shelves hold the leaves that each query visits."""
+        return np.logical_or.reduceat(self.best_leaves(queries, vectors), self.starts, axis=1)
+
+    def least_scores(self, queries: np.ndarray, visited: np.ndarray, neighbours: int) -> np.ndarray:
+        """A score that enough vectors on each query's shelves reach, as so many of the sample there do.
 
         One more is asked for, as the query itself may be in the sample, and rounding is allowed for.
         """
-        out = np.full(len(queries), -np.inf)
-        for k, (query, leaves) in enumerate(zip(queries, visited, strict=True)):
-            scores = np.concatenate([self.sample[self.bounds[leaf] : self.bounds[leaf + 1]] @ query for leaf in leaves])
-            if len(scores) > neighbours:
-                out[k] = with_slack(np.partition(scores, -neighbours - 1)[-neighbours - 1])
-        return out
+        if len(self.sample) <= neighbours:
+            return np.full(len(queries), -np.inf)
+        scores = np.where(visited[:, self.places], queries @ self.sample.T, -np.inf)
+        return with_slack(np.maximum(np.partition(scores, -neighbours - 1, axis=1)[:, -neighbours - 1], LOWEST))
 
     def _calibrate(self, sample: np.ndarray, neighbours: int, recall: float) -> tuple[int, np.ndarray]:
-        """The fewest visits that find the wanted share of true neighbours within the sample.
-
-        Also the share of queries that then visit each leaf.
-        """
-        leaves, needed, paths = self.leaf_of(sample), [], []
-        for row in self._draw.choice(len(sample), min(TRIALS, len(sample)), replace=False):
+        """The fewest visits that find the wanted share of true neighbours within the sample, and the queries tried."""
+        leaves, needed = self.leaf_of(sample), []
+        rows = self._draw.choice(len(sample), min(TRIALS, len(sample)), replace=False)
+        for row in rows:
             scores = sample @ sample[row]
             scores[row] = -np.inf
-            paths.append(self.best_leaves(sample[row], self.leaves))
-            rank = {leaf: k + 1 for k, leaf in enumerate(paths[-1])}
-            needed += [rank[leaf] for leaf in leaves[np.argsort(-scores)[: min(neighbours, len(sample) - 1)]].tolist()]
-        visits = int(np.quantile(needed, recall, method="higher")) if needed else self.leaves
-        return visits, np.bincount(np.concatenate([p[:visits] for p in paths]), minlength=self.leaves) / len(paths)
+            rank = np.empty(len(self.centres), int)
+            rank[np.argsort(-(self.centres @ sample[row]), kind="stable")] = np.arange(1, len(rank) + 1)
+            needed += rank[leaves[np.argsort(-scores)[: min(neighbours, len(sample) - 1)]]].tolist()
+        return int(np.quantile(needed, recall, method="higher")) if needed else len(self.centres), sample[rows]
 
 
 def with_slack(scores: np.ndarray | float) -> np.ndarray | float:
@@ -195,10 +196,13 @@ def nearest_vectors(
             if batch.num_rows:
                 yield pa.record_batch([pa.array(fitted.value.leaf_of(_matrix(batch.column(0))))], names=["leaf"])
 
+    sizes = np.zeros(len(tree.centres), np.int64)
     for row in vectors.select("vector").mapInArrow(leaves_of, "leaf int").groupBy("leaf").count().collect():
-        tree.sizes[row["leaf"]] = row["count"]
-    # Each leaf is a grid of cells: a vector lies in all cells of its row, a query looks in all of its column.
-    heights, widths = tree.sizes // HELD + 1, (tree.crowds * queries.count()).astype(np.int64) // ASKED + 1
+        sizes[row["leaf"]] = row["count"]
+    tree.fill(sizes)
+    crowds = tree.best_shelves(tree.trials).mean(axis=0)
+    # Each shelf is a grid of cells: a vector lies in all cells of its row, a query looks in all of its column.
+    heights, widths = np.add.reduceat(sizes, tree.starts) // (2 * HELD) + 1, (crowds * queries.count()).astype(np.int64) // ASKED + 1
     corners = np.cumsum(heights * widths) - heights * widths
     shared = vectors.sparkSession.sparkContext.broadcast((tree, heights, widths, corners))
     cells = T.StructType([T.StructField("cell", T.LongType()), T.StructField("asked", T.BooleanType()), T.StructField("ids", T.ArrayType(id_field.dataType)), T.StructField("packed", T.BinaryType()), T.StructField("least", T.BinaryType())])
@@ -217,26 +221,28 @@ def nearest_vectors(
                 ids, points, spread = batch.column(0), _matrix(batch.column(1)), batch.column(2).to_numpy()
                 least = np.zeros(len(points))
                 if search:
-                    found = [tree.best_leaves(p, tree.visits, neighbours + 1) for p in points]
+                    found = tree.best_shelves(points, neighbours + 1)
                     least = tree.least_scores(points, found, neighbours)
-                    rows, leaves = np.repeat(np.arange(len(points)), [len(f) for f in found]), np.concatenate(found)
+                    rows, shelves = np.nonzero(found)
                 else:
                     rows = first_copies(ids, points, neighbours + 1)
-                    leaves = tree.leaf_of(points[rows])
-                times = (heights if search else widths)[leaves]
+                    shelves = tree.shelves[tree.leaf_of(points[rows])]
+                times = (heights if search else widths)[shelves]
                 step = np.arange(times.sum()) - np.repeat(np.cumsum(times) - times, times)
-                rows, leaves = np.repeat(rows, times), np.repeat(leaves, times)
-                down, across = (step, spread[rows] % widths[leaves]) if search else (spread[rows] % heights[leaves], step)
-                cell = corners[leaves] + down * widths[leaves] + across
+                rows, shelves = np.repeat(rows, times), np.repeat(shelves, times)
+                down, across = (step, spread[rows] % widths[shelves]) if search else (spread[rows] % heights[shelves], step)
+                cell = corners[shelves] + down * widths[shelves] + across
                 order = np.argsort(cell, kind="stable")
-                rows, cell = rows[order], cell[order]
-                starts = np.flatnonzero(np.diff(cell, prepend=-1))
+                rows, cell, points = rows[order], cell[order], points.astype(numbers)
+                # Short rows keep Arrow batches small, whose number of rows alone is limited.
+                place = np.arange(len(cell)) - np.searchsorted(cell, cell)
+                starts = np.flatnonzero(place % max(1, PACKED // points[0].nbytes) == 0)
                 ends = np.append(starts, len(cell))
                 columns = [
                     pa.array(cell[starts]),
                     pa.array(np.full(len(starts), search)),
                     pa.ListArray.from_arrays(pa.array(ends.astype(np.int32)), ids.take(pa.array(rows))).cast(kinds.field(2).type),
-                    *(pa.array([values[a:b].tobytes() for a, b in zip(ends[:-1], ends[1:], strict=True)], pa.binary()) for values in (points[rows].astype(numbers), least[rows])),
+                    *(pa.array([values[a:b].tobytes() for a, b in zip(ends[:-1], ends[1:], strict=True)], pa.binary()) for values in (points[rows], least[rows])),
                 ]
                 yield pa.record_batch(columns, schema=kinds)
 
@@ -247,21 +253,26 @@ def nearest_vectors(
         ids = pa.concat_arrays([r[2].values for r in rows])
         return ids, *(np.frombuffer(b"".join(r[k].as_py() for r in rows), kind).reshape(len(ids), -1).astype(float) for k, kind in ((3, numbers), (4, "f8")))
 
-    def best(held: tuple, rows: list[tuple]) -> pa.RecordBatch:
+    def best(held: tuple, rows: list[tuple]) -> Iterator[pa.RecordBatch]:
         """The nearest vectors of a cell for some of its queries."""
         (own, points, _), (asking, asked, floor) = held, gathered(rows)
-        names = pc.index_in(asking, value_set=own).to_numpy(zero_copy_only=False)
-        scores = asked @ points.T
-        itself = np.flatnonzero(~np.isnan(names.astype(float)))
-        scores[itself, names[itself].astype(int)] = -np.inf
-        last = max(0, len(own) - neighbours)
-        least = np.partition(scores, last, axis=1)[:, last] if last else np.full(len(asked), -np.inf)
-        q, v = np.nonzero((scores >= np.maximum(with_slack(np.maximum(least, -1e300)), floor[:, 0])[:, None]) & (scores > -np.inf))
-        # Summed alike for each pair, so that equal vectors have equal scores.
-        exact = np.concatenate([np.zeros(0), *((asked[q[k : k + HELD]] * points[v[k : k + HELD]]).sum(axis=1) for k in range(0, len(q), HELD))])
-        order = np.lexsort((pc.rank(own, tiebreaker="first").to_numpy()[v], -exact, q))
-        order = order[np.arange(len(q)) - np.searchsorted(q, q) < neighbours]
-        return pa.record_batch([asking.take(pa.array(q[order])), own.take(pa.array(v[order])), pa.array(exact[order])], schema=to_arrow_schema(result))
+        names, rank = pc.index_in(asking, value_set=own).to_numpy(zero_copy_only=False).astype(float), pc.rank(own, tiebreaker="first").to_numpy()
+        step = max(1, SCORES // len(own))
+        for k in range(0, len(asked), step):
+            ids, some, name = asking[k : k + step], asked[k : k + step], names[k : k + step]
+            scores = some @ points.T
+            itself = np.flatnonzero(~np.isnan(name))
+            scores[itself, name[itself].astype(int)] = -np.inf
+            near = scores >= np.maximum(floor[k : k + step], LOWEST)
+            many = np.flatnonzero(near.sum(axis=1) > 4 * neighbours)
+            if len(many):
+                near[many] &= scores[many] >= with_slack(np.maximum(np.partition(scores[many], -neighbours, axis=1)[:, [-neighbours]], LOWEST))
+            q, v = np.nonzero(near)
+            # Summed alike for each pair, so that equal vectors have equal scores.
+            exact = np.concatenate([np.zeros(0), *((some[q[i : i + HELD]] * points[v[i : i + HELD]]).sum(axis=1) for i in range(0, len(q), HELD))])
+            order = np.lexsort((rank[v], -exact, q))
+            order = order[np.arange(len(q)) - np.searchsorted(q, q) < neighbours]
+            yield pa.record_batch([ids.take(pa.array(q[order])), own.take(pa.array(v[order])), pa.array(exact[order])], schema=to_arrow_schema(result))
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """Vectors of a cell come first and stay; its queries pass by."""
@@ -280,10 +291,10 @@ def nearest_vectors(
                 waiting.append(row)
                 count += len(row[2])
                 if count >= ROWS:
-                    yield best(held, waiting)
+                    yield from best(held, waiting)
                     waiting, count = [], 0
             if waiting:
-                yield best(held, waiting)
+                yield from best(held, waiting)
 
     columns = ["id", "vector", "spread"]
     met = vectors.select(columns).mapInArrow(into_cells(search=False), cells).unionByName(queries.select(columns).mapInArrow(into_cells(search=True), cells))

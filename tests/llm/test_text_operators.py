@@ -15,7 +15,7 @@ from propensia.llm.quality import fit_quality_model, score_quality
 from propensia.llm.sharding import assign_shards
 from propensia.llm.text import split_words
 from propensia.llm.url_templates import judge_urls
-from propensia.llm.vector_tree import nearest_vectors
+from propensia.llm.vector_tree import VectorTree, nearest_vectors
 from propensia.llm.word_model import score_texts
 
 ODD = ["", None, " \n\t ", "x", "Ünï cödé", "a " * 20_000]
@@ -284,6 +284,14 @@ def test_nearest_vectors_reach_the_wanted_recall(spark):
     assert nearest_vectors(few, few).count() == 6
 
 
+def test_queries_that_visit_many_leaves_are_not_copied_for_each():
+    points = np.random.default_rng(3).normal(size=(4000, 32))
+    tree = VectorTree(points, 20, 0.97)
+    tree.fill(tree.sizes * 1000)
+    visited = tree.best_leaves(points[:50]).sum(axis=1)
+    assert visited.min() > 200 and tree.best_shelves(points[:50]).sum(axis=1).max() <= 80
+
+
 def test_empty_tables_give_empty_results(spark, empty):
     vectors = spark.createDataFrame([], "vec_id long, embedding array<float>")
     results = [similar_groups(empty), remove_widespread_lines(empty), assign_shards(empty), pack_documents(empty), nearest_vectors(vectors, vectors)]
