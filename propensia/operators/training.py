@@ -26,6 +26,7 @@ from propensia.operators.stages import ClassProbability
 
 FEATURES_COL = "_features"
 LR_PENALTIES = ("l2", "l1")
+ROWS_PER_TASK = 50_000
 
 
 def assembler(features: list[str]) -> VectorAssembler:
@@ -33,6 +34,15 @@ def assembler(features: list[str]) -> VectorAssembler:
     return VectorAssembler(inputCols=list(features), outputCol=FEATURES_COL, handleInvalid="keep")
 
 
+def in_few_tasks(rows: DataFrame) -> DataFrame:
+    """The same rows, read by one task for about every ``ROWS_PER_TASK`` of them.
+
+    A search runs thousands of short jobs over its training rows, which take as long as their tasks
+    take to start if the rows lie in many small partitions.  ``rows`` should be persisted.
+    """
+    return rows.coalesce(rows.count() // ROWS_PER_TASK + 1)
+
+
 def _fit(train: DataFrame, features: list[str], estimator) -> PipelineModel:
     pipeline = Pipeline(stages=[assembler(features), estimator, ClassProbability(probabilityCol="probability")])
     return pipeline.fit(train)
