@@ -198,8 +198,9 @@ def cross_validate(
 ) -> list[float | None]:
     """Mean held-out AUC of each candidate over the same stratified folds.
 
-    Fits run concurrently as separate Spark jobs; all held-out scores are then
-    ranked in one distributed AUC aggregation keyed by (candidate, fold).
+    Fits run concurrently as separate Spark jobs, each of which keeps its held-out
+    scores; all are then ranked in one distributed AUC aggregation keyed by
+    (candidate, fold), which reads them several times.
     """
     frame = train.select(*[col(c) for c in features], F.col("target").cast("int").alias("target"), F.col(fold_col)).persist(
         StorageLevel.MEMORY_AND_DISK
@@ -210,7 +211,9 @@ def cross_validate(
         i, k = task
         model = fit_candidate(frame.filter(F.col(fold_col) != k), features, candidates[i], seed)
         held = frame.filter(F.col(fold_col) == k)
-        return scored(model, held, ["target"]).select(F.lit(f"{i}:{k}").alias("_eval"), "score", "target")
+        part = scored(model, held, ["target"]).select(F.lit(f"{i}:{k}").alias("_eval"), "score", "target").persist(StorageLevel.MEMORY_AND_DISK)
+        part.count()
+        return part
 
     with ThreadPoolExecutor(max_workers=max(1, parallelism)) as pool:
         parts = list(pool.map(run, tasks))
@@ -223,7 +226,8 @@ def cross_validate(
         i = int(r["_eval"].split(":")[0])
         if r["auc"] is not None:
             per.setdefault(i, []).append(float(r["auc"]))
-    frame.unpersist()
+    for part in (*parts, frame):
+        part.unpersist()
     return [float(np.mean(per[i])) if len(per.get(i, [])) == folds else None for i in range(len(candidates))]
 
 

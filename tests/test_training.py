@@ -1,4 +1,6 @@
-"""Training rows are read by few tasks."""
+"""Training rows are read by few tasks, and a search ranks each held-out score once."""
+
+import numpy as np
 
 from propensia.operators import training
 
@@ -10,3 +12,14 @@ def test_rows_in_many_small_partitions_are_read_by_few_tasks(spark, monkeypatch)
     few = training.in_few_tasks(rows)
     assert few.rdd.getNumPartitions() == 4
     assert sorted(r.id for r in few.collect()) == list(range(1000))
+
+
+def test_search_prefers_the_candidate_that_learns_and_leaves_nothing_cached(spark):
+    draw = np.random.default_rng(4)
+    x = draw.normal(size=300)
+    rows = [(float(v), int(v + draw.normal() > 0), k % 3) for k, v in enumerate(x)]
+    train = spark.createDataFrame(rows, "x double, target int, fold int")
+    before = len(spark.sparkContext._jsc.getPersistentRDDs())
+    idle, able = training.cross_validate(train, ["x"], [training.LogisticCandidate(100.0, 1.0), training.LogisticCandidate(0.001, 0.0)])
+    assert idle == 0.5 and able > 0.7
+    assert len(spark.sparkContext._jsc.getPersistentRDDs()) <= before
