@@ -86,3 +86,27 @@ def test_approx_edges_count_every_score(spark):
     assert sum(r["individuals"] for r in out) == 1000
     edges = [r["upper_edge"] for r in sorted(out, key=lambda r: r["decile"])]
     assert edges == sorted(edges) and edges[-1] == 999.0
+
+
+def plan(df):
+    return df._jdf.queryExecution().toString()
+
+
+@pytest.mark.parametrize("splits", [[], [3.0, 8.0]])
+def test_sums_of_smaller_values_need_no_product_of_rows(spark, monkeypatch, splits):
+    monkeypatch.setattr(ranking, "value_splits", lambda *_: splits)
+    rows = [(g, float(v), v * 10 + len(g)) for g in ("a", "bb") for v in range(12)]
+    summed = ranking.sums_below(spark.createDataFrame(rows, "g string, v double, w int"), "v", {"w": "below"}, ("g",))
+    assert "Cartesian" not in plan(summed) and "NestedLoop" not in plan(summed)
+    assert {(r.g, r.v): r.below for r in summed.collect()} == {(g, v): sum(w for h, u, w in rows if h == g and u < v) for g, v, _ in rows}
+
+
+@pytest.mark.parametrize("splits", [[], [4.0, 9.0]])
+def test_later_values_are_found_in_one_pass(spark, monkeypatch, splits):
+    monkeypatch.setattr(ranking, "value_splits", lambda *_: splits)
+    known = {0: 5, 7: 6, 13: 8}
+    rows = spark.createDataFrame([(float(v), known.get(v)) for v in range(15)], "v double, c int")
+    filled = ranking.fill_across(rows, "v", ["c"], 15, "backward")
+    # A frame up to the last row is read anew for every row.
+    assert "unboundedfollowing" not in plan(filled).lower()
+    assert {int(r.v): r.c_next for r in filled.collect()} == {v: next((c for u, c in known.items() if u > v), None) for v in range(15)}
