@@ -23,3 +23,9 @@ def test_search_prefers_the_candidate_that_learns_and_leaves_nothing_cached(spar
     idle, able = training.cross_validate(train, ["x"], [training.LogisticCandidate(100.0, 1.0), training.LogisticCandidate(0.001, 0.0)])
     assert idle == 0.5 and able > 0.7
     assert len(spark.sparkContext._jsc.getPersistentRDDs()) <= before
+
+
+def test_small_jobs_have_no_more_tasks_than_cores(spark, monkeypatch):
+    rows = spark.range(1000).repartition(40).persist()
+    monkeypatch.setattr(training, "ROWS_PER_TASK", 10)
+    assert training.in_few_tasks(rows).rdd.getNumPartitions() == min(40, spark.sparkContext.defaultParallelism)
