@@ -1,8 +1,11 @@
 """Training rows are read by few tasks, and a search ranks each held-out score once."""
 
+import threading
+
 import numpy as np
 
 from propensia.operators import training
+from propensia.plans import training_jobs
 
 
 def test_rows_in_many_small_partitions_are_read_by_few_tasks(spark, monkeypatch):
@@ -29,3 +32,8 @@ def test_small_jobs_have_no_more_tasks_than_cores(spark, monkeypatch):
     rows = spark.range(1000).repartition(40).persist()
     monkeypatch.setattr(training, "ROWS_PER_TASK", 10)
     assert training.in_few_tasks(rows).rdd.getNumPartitions() == min(40, spark.sparkContext.defaultParallelism)
+
+
+def test_models_of_several_targets_are_trained_at_the_same_time():
+    both = threading.Barrier(2, timeout=30)
+    assert training_jobs._rows_of_runs(lambda name: (name, both.wait() >= 0), ["b", "a"]) == [("b", True), ("a", True)]
