@@ -28,7 +28,7 @@ CUTS = re.compile(r"(?<=[^ ])(?= \w)")
 #: Distinct pieces that a task remembers before it starts anew, and how many it tokenizes at a time.
 REMEMBERED, LEARNT = 1 << 18, 1 << 13
 #: Bytes of text that are aligned at a time; a longer text is aligned whole.
-ALIGNED = 1 << 20
+ALIGNED = 1 << 18
 TOKENS = "n_a long, n_b long, groups string, links array<struct<a: int, b: int>>"
 
 

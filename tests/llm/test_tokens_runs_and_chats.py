@@ -6,9 +6,11 @@ All texts and conversations are made up for the tests.
 import hashlib
 import os
 import random
+import tracemalloc
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 import sentencepiece
 from pyspark.sql import functions as F
@@ -17,7 +19,8 @@ from tokenizers import Tokenizer
 from propensia.llm import jobs
 from propensia.llm.chat_format import escape, format_conversations, read_turns, unescape
 from propensia.llm.periodic_runs import collapse_runs, find_runs, number_words
-from propensia.llm.token_alignment import byte_letters, count_links, rate_alignments
+from propensia.llm.text import slices
+from propensia.llm.token_alignment import ALIGNED, byte_letters, count_links, load_aligner, rate_alignments
 
 TEXTS = [
     None, "", " ", "  two  spaces \n\tand a tab ", "Héllo wörld 𓀀😀 日本語 text", "an <|endoftext|> and </s> inside", "the piece mark ▁ itself", "x" * 3000,
@@ -68,6 +71,19 @@ def test_alignment_equals_whole_text_tokenization(spark):
     assert rate_alignments(docs.limit(0)).count() == 0
 
 
+def test_alignment_of_many_texts_needs_little_memory():
+    folder = os.environ["TOKENIZER_DIR"]
+    aligner = load_aligner(f"{folder}/byte_bpe_50k.json", f"{folder}/piece_bpe_32k.model")
+    texts = pa.array(["a few short words that are often repeated " * 25] * 2000)
+    tracemalloc.start()
+    try:
+        for _, part in slices(texts, ALIGNED):
+            aligner.align([text.decode() for text in part])
+        assert tracemalloc.get_traced_memory()[1] < 16_000_000
+    finally:
+        tracemalloc.stop()
+
+
 def test_linked_pairs_are_counted_over_all_texts(spark):
     aligned = spark.createDataFrame([([(1, 5), (2, 5)],), ([(1, 5), (3, 6)],), ([],)], "links array<struct<a: int, b: int>>")
     assert {tuple(r) for r in count_links(aligned).collect()} == {(1, 5, 2, True), (2, 5, 1, False), (3, 6, 1, True)}
