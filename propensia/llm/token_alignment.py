@@ -50,25 +50,20 @@ class Vocabulary:
 class Pieces:
     """Tokens of one tokenizer in many pieces, each piece after the other."""
 
-    def __init__(self, vocabulary: Vocabulary, unseen: int) -> None:
-        self.vocabulary, self.unseen = vocabulary, unseen
+    def __init__(self, vocabulary: Vocabulary) -> None:
+        self.vocabulary = vocabulary
         self.ids, self.ends, self.counts = [np.zeros(0, np.int32)] * 3
 
-    def add(self, pieces: list[bytes], ids: list[list[int]], spans: Iterator[list[tuple[int, int]]], ascii_only: np.ndarray) -> list[bool]:
+    def add(self, pieces: list[bytes], ids: list[list[int]]) -> list[bool]:
         """Learn the tokens of more pieces, and tell which of these have the very bytes of their piece.
 
-        ``spans`` are the characters of each token, counted without the first ``unseen`` ones.  A
-        character of several bytes can be spread over tokens that all name the same span, and a token
-        for a single byte may have an empty one, so in pieces with such characters the bytes of the
-        tokens tell where they end.
+        The bytes of the tokens tell where they end, which holds for the pieces that they give back whole.
         """
         counts = np.fromiter(map(len, ids), np.int32, len(ids))
         flat = np.fromiter(chain.from_iterable(ids), np.int32, counts.sum())
         until = np.append(0, np.cumsum(self.vocabulary.lengths[flat]))
         first = np.cumsum(counts) - counts
         ends = until[1:] - np.repeat(until[first], counts)
-        characters = np.fromiter(chain.from_iterable(chain.from_iterable(spans)), np.int64, 2 * len(flat))[1::2]
-        ends = np.where(np.repeat(ascii_only, counts), characters + self.unseen, ends)
         self.ids, self.ends, self.counts = np.append(self.ids, flat), np.append(self.ends, ends.astype(np.int32)), np.append(self.counts, counts)
         whole = b"".join(map(self.vocabulary.tokens.__getitem__, flat.tolist()))
         return [whole[a:b] == piece for a, b, piece in zip(until[first].tolist(), until[first + counts].tolist(), pieces, strict=True)]
@@ -96,19 +91,17 @@ class Aligner:
     def forget(self) -> None:
         self.known: dict[str, int] = {}
         self.sizes, self.kept = np.zeros(0, np.int64), np.zeros(0, bool)
-        self.sides = [Pieces(v, unseen) for unseen, v in enumerate(self.vocabularies)]
+        self.sides = [Pieces(v) for v in self.vocabularies]
 
     def learn(self, pieces: list[str]) -> None:
         """Tokenize pieces that were not seen before; the space that begins each is B's own."""
-        a = self.a.encode_batch(pieces, add_special_tokens=False)
-        b = self.b.encode([piece[1:] for piece in pieces], return_type="offset_mapping", num_threads=1)
+        a = self.a.encode_batch_fast(pieces, add_special_tokens=False)
+        b = self.b.encode([piece[1:] for piece in pieces], num_threads=1)
         texts = [piece.encode() for piece in pieces]
         sizes = np.fromiter(map(len, texts), np.int64, len(texts))
-        ascii_only = sizes == np.fromiter(map(len, pieces), np.int64, len(pieces))
-        kept = self.sides[0].add(texts, [e.ids for e in a], (e.offsets for e in a), ascii_only)
-        also = self.sides[1].add(texts, [e["ids"] for e in b], (e["offsets"] for e in b), ascii_only)
+        kept = np.logical_and(self.sides[0].add(texts, [e.ids for e in a]), self.sides[1].add(texts, b))
         self.known.update(zip(pieces, range(len(self.known), len(self.known) + len(pieces)), strict=True))
-        self.sizes, self.kept = np.append(self.sizes, sizes), np.append(self.kept, np.logical_and(kept, also))
+        self.sizes, self.kept = np.append(self.sizes, sizes), np.append(self.kept, kept)
 
     def align(self, texts: list[str]) -> tuple[list[np.ndarray], list[str], np.ndarray, np.ndarray, np.ndarray]:
         """Numbers of tokens of each text, its groups, the tokens that end them, and each text's first link."""
