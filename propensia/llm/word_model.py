@@ -101,6 +101,19 @@ class WordTrees:
         row, at = spans(self.bounds[leaves], self.bounds[leaves + 1])
         return row, np.abs(self.paths[at]) - 1, np.sign(self.paths[at]).astype(np.float32)
 
+    def by_depth(self, leaves: np.ndarray) -> tuple[np.ndarray, list[int], np.ndarray, np.ndarray]:
+        """The leaves from long to short paths, and the branches above them level by level.
+
+        Returns that order, how many leaves have a branch at each depth, and the branches and sides
+        as in ``above``.  Those of one depth belong to the first leaves, so no index is needed.
+        """
+        low = self.bounds[leaves]
+        sizes = self.bounds[leaves + 1] - low
+        order = np.argsort(-sizes)
+        low, counts = low[order], (len(leaves) - np.cumsum(np.bincount(sizes))[:-1]).tolist()
+        paths = self.paths[np.concatenate([low[:0], *(low[:n] + depth for depth, n in enumerate(counts))])]
+        return order, counts, np.abs(paths) - 1, np.sign(paths).astype(np.float32)
+
 
 def spans(low: np.ndarray, high: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """All whole numbers from each ``low`` up to its ``high``, after the index of the pair."""
@@ -256,43 +269,74 @@ def pad(outcomes: np.ndarray, starts: np.ndarray) -> tuple[np.ndarray, np.ndarra
     return padded, places
 
 
-def contrast(model: WordModel, steps: list[np.ndarray], target: np.ndarray, around: np.ndarray, noise: np.ndarray, odds: np.ndarray, above: tuple[np.ndarray, np.ndarray, np.ndarray], visits: np.ndarray) -> None:
-    """One AdaGrad step that tells true tokens from noise words drawn by ``odds``, and sides of branches.
+def sure(x: np.ndarray) -> np.ndarray:
+    """The logistic function, in place."""
+    x *= np.float32(0.5)
+    np.tanh(x, out=x)
+    x += 1
+    x *= np.float32(0.5)
+    return x
 
-    ``around`` has a row for each distance, and ``above`` the branches above the tokens' leaves.
-    """
-    keys = around + np.arange(CONTEXT)[:, None] * (OUTCOMES + 1)
-    sums = (model.context * model.weights[:, None]).reshape(-1, SIZE).take(keys, axis=0).sum(axis=0)
-    shift, own, near = np.log(NOISE * odds), model.outcomes.take(target, axis=0), model.outcomes.take(noise, axis=0)
 
-    def sure(x: np.ndarray) -> np.ndarray:
-        return 1 / (1 + np.exp(-np.clip(x, -30, 30)))
+def add_rows(total: np.ndarray, at: np.ndarray, rows: np.ndarray) -> None:
+    """Add each row to the row of ``total`` that ``at`` names, two numbers at a time as a complex one."""
+    pairs = total.shape[1] // 2
+    places = (at[:, None] * pairs + np.arange(pairs)).ravel()
+    np.add.at(total.view(np.complex64).ravel(), places, rows.view(np.complex64).ravel())
+
 
-    true = 1 - sure(np.einsum("ij,ij->i", sums, own) + (model.bias - shift)[target])
-    false = -sure(sums @ near.T + (model.bias - shift)[noise])
+def with_steps(branches: np.ndarray) -> np.ndarray:
+    """Branches as ``contrast`` takes them, not visited yet."""
+    none = np.zeros((len(branches), 1), np.float32)
+    return np.column_stack([branches, none, np.full_like(branches, CAUTION), none])
+
+
+def contrast(model: WordModel, steps: list[np.ndarray], target: np.ndarray, around: np.ndarray, noise: np.ndarray, shift: np.ndarray, above: tuple[list[int], np.ndarray, np.ndarray], branches: np.ndarray) -> None:
+    """One AdaGrad step that tells true tokens from noise words, and sides of branches.
+
+    ``around`` has a row for each distance, ``shift`` the log of how often each outcome is expected among the
+    noise, and ``above`` the branches above the tokens' leaves by depth.  A row of ``branches`` has all that
+    a step reads and changes: the branch itself, a zero, its squared slopes so far and its visits.
+    """
+    nearby = model.context.take(around, axis=0)
+    sums = np.einsum("dij,dj->ij", nearby, model.weights)
+    own, near, bias = model.outcomes.take(target, axis=0), model.outcomes.take(noise, axis=0), model.bias - shift
+    true = 1 - sure(np.einsum("ij,ij->i", sums, own) + bias[target])
+    false = -sure(sums @ near.T + bias[noise])
     to_sums = true[:, None] * own + false @ near
-    row, branch, side = above
-    if len(row):
-        ahead, vectors = np.column_stack([sums, np.ones(len(sums), np.float32)]).take(row, axis=0), model.branches.take(branch, axis=0)
-        wrong = (side * sure(-side * np.einsum("ij,ij->i", ahead, vectors)))[:, None]
-        first = np.flatnonzero(np.diff(row, prepend=-1))
-        to_sums[row[first]] += np.add.reduceat(wrong * vectors[:, :SIZE], first, axis=0)
-        order = np.argsort(branch, kind="stable")
-        first = np.flatnonzero(np.diff(branch[order], prepend=-1))
-        found, slope = branch[order[first]], np.add.reduceat((wrong * ahead)[order], first, axis=0) / len(target)
-        steps[-1][found] += slope**2
-        model.branches[found] += RATE * slope / np.sqrt(steps[-1][found] + 1e-8)
-        visits[found] += np.diff(first, append=len(order))
-    by_key = np.zeros(CONTEXT * (OUTCOMES + 1) * SIZE, np.float32)
-    np.add.at(by_key, (keys[..., None] * SIZE + np.arange(SIZE)).ravel(), np.broadcast_to(to_sums, (CONTEXT, *to_sums.shape)).ravel())
-    by_key = by_key.reshape(CONTEXT, -1, SIZE)
-    hot = np.zeros((OUTCOMES, len(target)), np.float32)
-    hot[target, np.arange(len(target))] = true
-    to_outcomes, to_bias = hot @ sums, hot.sum(axis=1)
-    np.add.at(to_outcomes, noise, false.T @ sums)
-    np.add.at(to_bias, noise, false.sum(axis=0))
-    slopes = [(by_key * model.weights[:, None]).sum(axis=0), (by_key * model.context).sum(axis=1), to_outcomes, to_bias]
-    for part, slope, step in zip(model.parts(), slopes, steps[:-1], strict=True):
+    counts, branch, side = above
+    if counts:
+        ahead = np.zeros((len(sums), SIZE + 2), np.float32)
+        ahead[:, :SIZE], ahead[:, SIZE] = sums, 1
+        order = np.argsort(branch)
+        ranked = branch[order]
+        first = np.flatnonzero(np.diff(ranked, prepend=-1))
+        found, times, place = ranked[first], np.diff(first, append=len(order)), np.empty(len(order), np.int64)
+        place[order] = np.repeat(np.arange(len(found)), times)
+        held = branches.take(found, axis=0)
+        values, step = held[:, : SIZE + 2], held[:, SIZE + 2 :]
+        slopes, vectors = np.concatenate([ahead[:n] for n in counts]), values.take(place, axis=0)
+        wrong = (side * sure(-side * np.einsum("ij,ij->i", slopes, vectors)))[:, None]
+        slopes *= wrong
+        vectors *= wrong
+        for n, last in zip(counts, np.cumsum(counts).tolist(), strict=True):
+            to_sums[:n] += vectors[last - n : last, :SIZE]
+        slope = np.add.reduceat(slopes.take(order, axis=0).view(np.complex64), first, axis=0).view(np.float32)
+        slope /= len(target)
+        step += slope * slope
+        step[:, -1] += times
+        slope *= np.float32(RATE)
+        slope /= np.sqrt(step + np.float32(1e-8))
+        values += slope
+        branches[found] = held
+    by_key, to_outcomes = np.zeros((CONTEXT * (OUTCOMES + 1), SIZE), np.float32), np.zeros((OUTCOMES, SIZE), np.float32)
+    add_rows(by_key, (around + np.arange(CONTEXT)[:, None] * (OUTCOMES + 1)).ravel(), np.tile(to_sums, (CONTEXT, 1)))
+    to_context = np.einsum("dij,dj->ij", by_key.reshape(CONTEXT, -1, SIZE), model.weights)
+    add_rows(to_outcomes, target, true[:, None] * sums)
+    add_rows(to_outcomes, noise, false.T @ sums)
+    to_bias = (np.bincount(target, true, OUTCOMES) + np.bincount(noise, false.sum(axis=0), OUTCOMES)).astype(np.float32)
+    slopes = [to_context, np.einsum("dij,ij->dj", nearby, to_sums), to_outcomes, to_bias]
+    for part, slope, step in zip(model.parts(), slopes, steps, strict=True):
         slope /= len(target)
         step += slope**2
         part += RATE * slope / np.sqrt(step + 1e-8)
@@ -305,8 +349,8 @@ def fit_word_model(docs: DataFrame, vocabulary: Vocabulary) -> WordModel:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         known, part = shared.value, TaskContext.get().partitionId()
         model, draw, seen = WordModel.start(known), np.random.default_rng(part), 0
-        odds, visits = known.odds.astype(np.float32), np.zeros(len(model.branches), np.float32)
-        steps = [*(np.full_like(p, 1e-4) for p in model.parts()), np.full_like(model.branches, CAUTION)]
+        shift, steps = np.log(NOISE * known.odds).astype(np.float32), [np.full_like(p, 1e-4) for p in model.parts()]
+        branches = with_steps(model.branches)
         for batch in batches:
             for _, texts in slices(batch.column(0)):
                 hashes, classes, starts = tokens(split_words(texts))
@@ -314,9 +358,12 @@ def fit_word_model(docs: DataFrame, vocabulary: Vocabulary) -> WordModel:
                 padded, places = pad(outcomes, starts)
                 chosen = draw.permutation(len(places))
                 for k in range(0, len(chosen), BATCH):
-                    at, above = places[chosen[k : k + BATCH]], known.trees.above(leaves[chosen[k : k + BATCH]])
-                    contrast(model, steps, padded[at], padded[at - 1 - np.arange(CONTEXT)[:, None]], draw.choice(OUTCOMES, NOISE, p=known.odds), odds, above, visits)
+                    drawn = chosen[k : k + BATCH]
+                    order, *above = known.trees.by_depth(leaves[drawn])
+                    at = places[drawn[order]]
+                    contrast(model, steps, padded[at], padded[at - 1 - np.arange(CONTEXT)[:, None]], draw.choice(OUTCOMES, NOISE, p=known.odds), shift, above, branches)
                 seen += len(chosen)
+        model.branches, visits = branches[:, : SIZE + 1], branches[:, -1]
         if seen:
             yield from (pa.RecordBatch.from_pylist([row], schema=BLOCK_TYPES) for row in pack_blocks(model.pack(WordModel.start(known), seen, visits), part))
 

@@ -16,7 +16,7 @@ from propensia.llm.sharding import assign_shards
 from propensia.llm.text import split_words
 from propensia.llm.url_templates import judge_urls
 from propensia.llm.vector_tree import VectorTree, nearest_vectors
-from propensia.llm.word_model import score_texts
+from propensia.llm.word_model import BATCH, CAUTION, CONTEXT, NOISE, OUTCOMES, RATE, SIZE, WordModel, WordTrees, contrast, score_texts, with_steps
 
 ODD = ["", None, " \n\t ", "x", "Ünï cödé", "a " * 20_000]
 WORDS = [a + b for a in "bcdfghklmn" for b in ("a", "ei", "or", "un", "ist", "o", "ul", "em", "ar", "it")]
@@ -231,6 +231,40 @@ def test_word_model_tells_apart_rare_words_of_one_class(spark):
     assert known > other + 0.05, (known, other)
 
 
+def test_word_model_steps_along_the_slopes_of_the_plain_formula():
+    draw = np.random.default_rng(6)
+    trees = WordTrees.grow(np.repeat([0, 1, 2], [9, 4, 1]), draw.uniform(1, 9, 14))
+    shapes = [(OUTCOMES + 1, SIZE), (CONTEXT, SIZE), (OUTCOMES, SIZE), (OUTCOMES,), (len(trees.bias), SIZE + 1)]
+    start = [draw.normal(0, 0.5, shape).astype(np.float32) for shape in shapes]
+    order, *above = trees.by_depth(leaves := draw.integers(0, 14, BATCH // 8))
+    target, around, noise = draw.integers(0, 30, len(leaves)), draw.integers(0, 30, (CONTEXT, len(leaves))), draw.integers(0, 30, NOISE)
+    shift = draw.normal(size=OUTCOMES).astype(np.float32)
+    model, branches = WordModel(*(p.copy() for p in start)), with_steps(start[-1])
+    contrast(model, [np.full_like(p, 1e-4) for p in start[:-1]], target, around, noise, shift, above, branches)
+
+    context, weights, outcomes, bias, plain = (p.astype(np.float64) for p in start)
+    slopes, visits = [np.zeros(shape) for shape in shapes], np.zeros(len(plain))
+    for t, leaf in enumerate(leaves[order]):
+        sums = (context[around[:, t]] * weights).sum(axis=0)
+        to_sums = np.zeros(SIZE)
+        for outcome, true in [(target[t], 1), *((n, 0) for n in noise)]:
+            wrong = true - 1 / (1 + np.exp(shift[outcome] - bias[outcome] - sums @ outcomes[outcome]))
+            to_sums += wrong * outcomes[outcome]
+            slopes[2][outcome] += wrong * sums
+            slopes[3][outcome] += wrong
+        for branch, side in zip(*trees.above(np.array([leaf]))[1:], strict=True):
+            wrong = side / (1 + np.exp(side * (np.append(sums, 1) @ plain[branch])))
+            to_sums += wrong * plain[branch, :SIZE]
+            slopes[4][branch] += wrong * np.append(sums, 1)
+            visits[branch] += 1
+        np.add.at(slopes[0], around[:, t], to_sums * weights)
+        slopes[1] += context[around[:, t]] * to_sums
+    assert (branches[:, -1] == visits).all() and visits.any()
+    for part, before, slope, begun in zip([*model.parts(), branches[:, : SIZE + 1]], start, slopes, [1e-4] * 4 + [CAUTION], strict=True):
+        slope /= len(leaves)
+        np.testing.assert_allclose(part, before + RATE * slope / np.sqrt(begun + slope**2 + 1e-8), atol=1e-4)
+
+
 def test_quality_on_documents_without_a_label(spark):
     draw = np.random.default_rng(5)
     texts = [prose(draw, 60) if i % 3 else " | ".join(draw.choice(WORDS, 40)) + " $$$" for i in range(300)] + ODD
